@@ -126,3 +126,125 @@ BROADCAST_TOTAL_SENT_SQL = _TARGETED_CTE + "select * from per_brand"
 TOTAL_SENT_ALL_BRANDS_SQL = _TARGETED_CTE + """
 select cast((select sum(total_enviados) from per_brand) as bigint) as suma_marcas,
        cast((select count(distinct internal_customer_id) from targeted) as bigint) as distintos"""
+
+_L = BROADCAST_LEADS_CTE
+
+BROADCAST_KPIS_SQL = _TARGETED_CTE.replace("with s as", "with s0 as (select 1),\ns as", 1) + "," + \
+    _L.strip()[len("with "):].replace("s as (select * from brand_settings where broadcast_event is not null),", "", 1) + """
+select cast(count(*) as bigint) as total,
+  cast(coalesce(sum(respondio_agente), 0) as bigint) as respondio,
+  case when count(*) > 0 then sum(respondio_agente) * 100.0 / count(*) else 0.0 end as pct_respondio,
+  cast(count(*) - coalesce(sum(respondio_agente), 0) as bigint) as no_comercial,
+  case when count(*) > 0 then (count(*) - sum(respondio_agente)) * 100.0 / count(*) else 0.0 end as pct_no_comercial,
+  cast(count(*) filter (where minutos_habiles_respuesta_todos is null) as bigint) as sin_respuesta,
+  case when count(*) > 0 then count(*) filter (where minutos_habiles_respuesta_todos is null) * 100.0 / count(*)
+       else 0.0 end as pct_sin_respuesta,
+  coalesce(avg(minutos_habiles_respuesta_todos / 60.0), 0.0) as media_h,
+  coalesce(median(minutos_habiles_respuesta_todos / 60.0), 0.0) as mediana_h,
+  (select cast(sum(total_enviados) as bigint) from per_brand) as total_enviados,
+  case when (select sum(total_enviados) from per_brand) > 0
+       then count(*) * 100.0 / (select sum(total_enviados) from per_brand) else 0.0 end as pct_aceptados
+from leads"""
+
+BRAND_RESPONSE_SQL = _L + """
+select dataset, cast(count(*) as bigint) as total, cast(sum(respondio_agente) as bigint) as respondio,
+  cast(count(*) - sum(respondio_agente) as bigint) as no_respondio,
+  sum(respondio_agente) * 100.0 / count(*) as pct_resp
+from leads group by dataset"""
+
+BRAND_RESPONSE_LONG_SQL = _L + """
+select dataset, 'Con respuesta' as estado, cast(sum(respondio_agente) as bigint) as count from leads group by dataset
+union all
+select dataset, 'Sin respuesta', cast(count(*) - sum(respondio_agente) as bigint) from leads group by dataset"""
+
+BRAND_BUCKETS_SQL = _L + """
+select dataset, bucket_respuesta,
+  cast(case bucket_respuesta when '< 30 min' then 1 when '30-60 min' then 2 when '1-2 horas' then 3
+       when '2-4 horas' then 4 when '> 4 horas' then 5 when 'Sin respuesta' then 6 end as integer) as ord,
+  cast(count(*) as bigint) as count,
+  count(*) * 100.0 / sum(count(*)) over (partition by dataset) as pct
+from leads group by dataset, bucket_respuesta"""
+
+_RESPONDED = f"""responded as (
+  select * from leads where respondio_agente = 1
+    and not coalesce(agente_respuesta in ({_EXCLUDED}), false))"""
+
+AGENT_TOP_RESPONSES_SQL = _L + "," + _RESPONDED + """
+select agente_respuesta, cast(count(*) as bigint) as n from responded where agente_respuesta is not null
+group by agente_respuesta order by n desc, agente_respuesta asc limit 15"""
+
+AGENT_RESPONSE_TIME_SQL = _L + "," + _RESPONDED + """
+select agente_respuesta as agente, cast(count(*) as bigint) as n, avg(minutos_habiles_respuesta) as avg_min,
+  avg(minutos_habiles_respuesta) / 60.0 as avg_h
+from responded where minutos_habiles_respuesta is not null and agente_respuesta is not null
+group by agente_respuesta order by n desc, agente asc limit 15"""
+
+AGENT_SUMMARY_SQL = _L + "," + _RESPONDED + """
+select agente_respuesta as agente, cast(count(*) as bigint) as respuestas,
+  round_even(avg(minutos_habiles_respuesta / 60.0), 1) as tiempo_prom_h
+from responded where agente_respuesta is not null group by agente_respuesta"""
+
+NO_RESPONSE_KPIS_SQL = _L + """
+select cast(count(*) filter (where respondio_agente = 0) as bigint) as sin_respuesta,
+  case when count(*) > 0 then count(*) filter (where respondio_agente = 0) * 100.0 / count(*) else 0.0 end as pct,
+  (select dataset from leads where respondio_agente = 0 group by dataset
+   order by count(*) desc, dataset asc limit 1) as marca_top
+from leads"""
+
+NO_RESPONSE_BY_BRAND_SQL = _L + """
+select dataset, cast(count(*) filter (where respondio_agente = 0) as bigint) as sin_respuesta,
+  cast(count(*) as bigint) as total,
+  count(*) filter (where respondio_agente = 0) * 100.0 / count(*) as pct
+from leads group by dataset having count(*) filter (where respondio_agente = 0) > 0"""
+
+NO_RESPONSE_BY_AGENT_SQL = _L + """
+select agente_asignado, cast(count(*) as bigint) as n from leads
+where respondio_agente = 0 and agente_asignado is not null
+group by agente_asignado order by n desc, agente_asignado asc limit 15"""
+
+NO_RESPONSE_BY_ATTITUDE_SQL = _L + """
+select actitud_preaprobacion, cast(count(*) as bigint) as n from leads
+where respondio_agente = 0 and actitud_preaprobacion is not null group by actitud_preaprobacion"""
+
+ATTITUDE_DISTRIBUTION_SQL = _L + """
+select actitud_preaprobacion, cast(count(*) as bigint) as n from leads
+where actitud_preaprobacion is not null group by actitud_preaprobacion"""
+
+OBJECTION_DISTRIBUTION_SQL = _L + """
+select objecion_preaprobacion, cast(count(*) as bigint) as n from leads
+where objecion_preaprobacion is not null group by objecion_preaprobacion"""
+
+BUCKETS_BY_WEEKDAY_SQL = _L + """
+select dia_semana_difusion, bucket_respuesta, cast(count(*) as bigint) as n,
+  count(*) * 100.0 / sum(count(*)) over (partition by dia_semana_difusion) as pct
+from leads group by dia_semana_difusion, bucket_respuesta"""
+
+BROADCAST_DAILY_SQL = _L + """
+select dataset, cast(fecha_difusion as date) as fecha, cast(count(*) as bigint) as leads,
+  cast(sum(respondio_agente) as bigint) as respondio,
+  cast(median(minutos_habiles_respuesta_todos) as double) as mediana_min
+from leads group by dataset, cast(fecha_difusion as date)"""
+
+NO_RESPONSE_LIST_EXPORT_SQL = _L + """
+select dataset, internal_customer_id, apellido, telefono, agente_asignado, fecha_difusion,
+  actitud_preaprobacion, objecion_preaprobacion
+from leads where respondio_agente = 0"""
+
+BROADCAST_DETAIL_EXPORT_SQL = _L + """
+select dataset, internal_customer_id, apellido, telefono, agente_asignado, etapa_funnel, fecha_difusion,
+  fecha_primera_respuesta, agente_respuesta, respondio_agente,
+  round_even(minutos_habiles_respuesta / 60.0, 2) as horas_habiles, bucket_respuesta,
+  actitud_preaprobacion, objecion_preaprobacion,
+  cast(count(*) over () as bigint) as shown, (select cast(count(*) as bigint) from leads) as total
+from leads"""
+
+SALES_AFTER_BROADCAST_SQL = _L + """,
+sold as (
+  select l.dataset, l.internal_customer_id, l.respondio_agente,
+    exists (select 1 from erp_sales v where v.dataset = l.dataset and v.cio_matching = l.internal_customer_id
+            and v.fecha >= cast(l.fecha_difusion as date)) as vendido
+  from leads l)
+select dataset, respondio_agente, cast(count(*) as bigint) as leads,
+  cast(count(*) filter (where vendido) as bigint) as vendidos,
+  count(*) filter (where vendido) * 100.0 / count(*) as pct
+from sold group by dataset, respondio_agente"""
