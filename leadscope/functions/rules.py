@@ -116,13 +116,15 @@ def rule_list_case(key: Column, rules: Sequence[ModelRule]) -> Column:
 
 
 def model_from_rules(model: Column | str, brand: Column | str,
-                     rules_by_brand: Mapping[str, Iterable[ModelRule]]) -> Column:
+                     rules_by_brand: Mapping[str, Iterable[ModelRule]],
+                     key: Column | None = None) -> Column:
     """Canonical model: ``k = upper(trim(model))`` run through the brand's rule list.
 
     ``rules_by_brand`` maps a brand to its ordered rules.  Rows of brands
-    without rules get null.  The key is computed once and shared by all rules.
+    without rules get null.  Pass ``key`` (an already projected
+    ``upper_trim(model)`` column) so the normalisation runs once per row.
     """
-    key = upper_trim(model)
+    key = upper_trim(model) if key is None else key
     b = _col(brand)
     expr = None
     for name in sorted(rules_by_brand):
