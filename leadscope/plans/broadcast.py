@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ..functions.json import json_field, parse_payload
 from ..functions.rules import response_bucket
@@ -38,6 +39,15 @@ LEAD_COLUMNS = ["dataset", "internal_customer_id", "apellido", "telefono", "agen
                 "actitud_preaprobacion", "etapa_funnel"]
 
 
+_S, _T, _I, _L = StringType(), TimestampNTZType(), IntegerType(), LongType()
+LEADS_SCHEMA = StructType([StructField(n, t) for n, t in [
+    ("dataset", _S), ("internal_customer_id", _S), ("apellido", _S), ("telefono", _S),
+    ("agente_asignado", _S), ("fecha_difusion", _T), ("dia_semana_difusion", _S),
+    ("fecha_primera_respuesta", _T), ("agente_respuesta", _S), ("respondio_agente", _I),
+    ("minutos_habiles_respuesta", _L), ("minutos_habiles_respuesta_todos", _L), ("bucket_respuesta", _S),
+    ("objecion_preaprobacion", _S), ("actitud_preaprobacion", _S), ("etapa_funnel", _S)]])
+
+
 def since_instant(since: str | datetime) -> Column:
     """UTC instant literal of a start bound."""
     return F.lit(str(since)).cast("timestamp")
@@ -210,12 +220,31 @@ def _inputs(spark: SparkSession, base: str):
             tables.brand_settings(spark, base))
 
 
-def broadcast_leads_job(spark: SparkSession, base: str, since=DEFAULT_SINCE,
-                        excluded_agents: Sequence[str] = DEFAULT_EXCLUDED_AGENTS) -> DataFrame:
+def broadcast_leads_frame(spark: SparkSession, base: str, since=DEFAULT_SINCE,
+                          excluded_agents: Sequence[str] = DEFAULT_EXCLUDED_AGENTS) -> DataFrame:
+    """Lazy broadcast lead rows of every broadcasting brand in ``base``."""
     events, profiles, settings = _inputs(spark, base)
     return broadcast_leads(events, profiles, settings, since, excluded_agents)
 
 
+def broadcast_leads_job(spark: SparkSession, base: str, since=DEFAULT_SINCE,
+                        excluded_agents: Sequence[str] = DEFAULT_EXCLUDED_AGENTS,
+                        out: str | None = None) -> DataFrame:
+    """All brands in one job: brands whose inputs fail to open are left out (see
+    ``brand_load_errors``), the rest run; fails only when none loads.  The
+    result is written partitioned by dataset and returned from the written table."""
+    from ..session import work_dir
+    from ..sources.brands import check_brand_inputs, require_some_loaded
+    events, profiles, settings = _inputs(spark, base)
+    status = check_brand_inputs(spark, base, brand_specs(settings)).collect()
+    loaded = require_some_loaded(status)
+    leads = broadcast_leads(events, profiles, settings.where(F.col("dataset").isin(loaded)), since,
+                            excluded_agents)
+    out = out or work_dir(spark, "broadcast_leads")
+    leads.write.mode("errorifexists").partitionBy("dataset").parquet(out)
+    return spark.read.schema(LEADS_SCHEMA).parquet(out).select(*LEAD_COLUMNS)
+
+
 def accepted_customers_job(spark: SparkSession, base: str) -> DataFrame:
     return accepted_customers(tables.lead_profiles(spark, base), tables.brand_settings(spark, base))
 

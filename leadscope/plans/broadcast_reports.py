@@ -231,7 +231,7 @@ def sales_after_broadcast(leads: DataFrame, sales: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _leads(spark: SparkSession, base: str) -> DataFrame:
-    return bc.broadcast_leads_job(spark, base)
+    return bc.broadcast_leads_frame(spark, base)
 
 
 def broadcast_kpis_job(spark, base):

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.json import parse_payload
 from .schemas import CRM_EVENTS, ERP_SALES, LEAD_PROFILES, MAIL_DELIVERIES
-from .store import append_new, read_or_empty
+from .store import append_new, read_or_empty, rebalanced
 
 
 def _with_fields(schema: StructType, *extra: StructField) -> StructType:
@@ -75,7 +75,7 @@ def ingest_profiles(spark: SparkSession, source, table: str) -> DataFrame:
     stored = read_or_empty(spark, table, LEAD_PROFILES)
     known = stored.select("dataset", _row_id(cols).alias("_row"))
     new = batch.join(known, ["dataset", "_row"], "left_anti").drop("_row")
-    new.write.mode("append").partitionBy("dataset").parquet(table)
+    rebalanced(new, ["dataset"]).write.mode("append").partitionBy("dataset").parquet(table)
     return read_or_empty(spark, table, LEAD_PROFILES).select(*cols)
 
 

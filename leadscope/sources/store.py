@@ -68,9 +68,10 @@ class SnapshotTable:
         tag = f"{version:08d}-{uuid.uuid4().hex[:12]}"
         path = os.path.join(self.root, "snapshots", tag)
         new = build(self.read()).select(*self.schema.fieldNames())
-        writer = new.write.mode("errorifexists")
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+            writer = rebalanced(new, self.partition_by).write.mode("errorifexists").partitionBy(*self.partition_by)
+        else:
+            writer = new.write.mode("errorifexists")
         writer.parquet(path)
         record = self.spark.createDataFrame([(version, path, batch_id)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(os.path.join(self.root, "_commits", tag))
@@ -95,7 +96,17 @@ def append_new(batch: DataFrame, table_path: str, keys: Sequence[str], partition
     spark = batch.sparkSession
     stored = read_or_empty(spark, table_path, schema).select(*partition_by, *keys)
     new = batch.join(stored, list(partition_by) + list(keys), "left_anti")
-    new.write.mode("append").partitionBy(*partition_by).parquet(table_path)
+    rebalanced(new, partition_by).write.mode("append").partitionBy(*partition_by).parquet(table_path)
+
+
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The REBALANCE hint lets AQE split a very large output partition over
+    several tasks and merge small ones, so each folder gets few files and no
+    single task writes a hot partition alone.
+    """
+    return df.hint("rebalance", *partition_by)
 
 
 def with_utc_date(df: DataFrame, ts: str, name: str = "date") -> DataFrame:

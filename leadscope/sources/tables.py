@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import use_utc
 from .schemas import SCHEMAS
 
 
@@ -20,7 +21,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one project table with its declared schema."""
+    """Read one project table with its declared schema.
+
+    Pins the session time zone to UTC: instants are stored in UTC and every
+    local wall clock is derived from a named zone.
+    """
+    use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
@@ -50,3 +56,14 @@ def brand_settings(spark: SparkSession, base: str) -> DataFrame:
 
 def model_rules(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "model_rules")
+
+
+def stream_location(path: str) -> tuple[str, str | None]:
+    """Folder and file-name glob for a file-stream source reading ``path``.
+
+    A file source watches a folder; a single local file is read through its
+    parent folder with a file-name filter.
+    """
+    if "://" not in path and os.path.isfile(path):
+        return os.path.dirname(path), os.path.basename(path)
+    return path, None
