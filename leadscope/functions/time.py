@@ -67,52 +67,54 @@ class BusinessCalendar:
             raise ValueError("need 0 <= open_minute <= close_minute <= 1440")
 
 
-def _iso_weekday(day_number: Column) -> Column:
-    # Day 0 (1970-01-01) was a Thursday (ISO 4).
-    return F.pmod(day_number + F.lit(3), F.lit(7)) + F.lit(1)
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _is_workday(day_number: Column, cal: BusinessCalendar) -> Column:
-    return _iso_weekday(day_number).isin(sorted(cal.weekdays))
+def _sql_weekday(day: str) -> str:
+    # Day 0 (1970-01-01) was a Thursday (ISO 4).
+    return f"(pmod({day} + 3, 7) + 1)"
 
 
-def _count_workdays(first: Column, last: Column, cal: BusinessCalendar) -> Column:
+def _sql_count_workdays(first: str, last: str, cal: "BusinessCalendar") -> str:
     """Working days in [first, last] (0 when last < first), one term per weekday."""
-    span = last - first
-    start_wd = _iso_weekday(first)
-    total = F.lit(0).cast("long")
-    for wd in sorted(cal.weekdays):
-        offset = F.pmod(F.lit(wd) - start_wd, F.lit(7))
-        total = total + F.greatest(F.lit(0).cast("long"), F.floor((span - offset) / F.lit(7)) + F.lit(1))
-    return total
-
-
-def business_minutes(start: Column | str, end: Column | str,
-                     calendar: BusinessCalendar | None = None) -> Column:
-    """Business minutes between two local wall clocks (TIMESTAMP_NTZ).
+    terms = [f"greatest(0L, floor(({last} - {first} - pmod({wd} - {_sql_weekday(first)}, 7)) / 7) + 1)"
+             for wd in sorted(cal.weekdays)]
+    return "(" + " + ".join(terms) + ")"
+
+
+def _sql_minutes(a: str, b: str, cal: "BusinessCalendar") -> str:
+    """SQL text of the closed form for NTZ wall-clock expressions a and b."""
+    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    ma = f"floor(timestampdiff(SECOND, {epoch}, {a}) / 60)"
+    mb = f"floor(timestampdiff(SECOND, {epoch}, {b}) / 60)"
+    da = f"floor(timestampdiff(SECOND, {epoch}, {a}) / 86400)"
+    db = f"floor(timestampdiff(SECOND, {epoch}, {b}) / 86400)"
+    o, c = cal.open_minute, cal.close_minute
+    days = sorted(cal.weekdays)
+    work = lambda d: f"{_sql_weekday(d)} in ({', '.join(map(str, days))})"
+    same_day = f"greatest(0L, least({mb}, {da} * 1440 + {c}) - greatest({ma}, {da} * 1440 + {o}))"
+    first_day = f"if({work(da)}, greatest(0L, {da} * 1440 + {c} - greatest({ma}, {da} * 1440 + {o})), 0L)"
+    last_day = f"if({work(db)}, greatest(0L, least({mb}, {db} * 1440 + {c}) - ({db} * 1440 + {o})), 0L)"
+    middle = f"{c - o}L * {_sql_count_workdays(f'({da} + 1)', f'({db} - 1)', cal)}"
+    return (f"cast(case when {a} is null or {b} is null or {db} < {da} "
+            f"or {_sql_count_workdays(da, db, cal)} = 0 then null "
+            f"when {da} = {db} then {same_day} "
+            f"else {first_day} + {middle} + {last_day} end as bigint)")
+
+
+def business_minutes(start: str, end: str, calendar: BusinessCalendar | None = None) -> Column:
+    """Business minutes between two local wall-clock columns (TIMESTAMP_NTZ, names).
 
     For every working date d from date(start) to date(end): minute boundaries
     crossed from max(start, d open) to min(end, d close), at least 0; summed.
-    Null when end is null or no working date lies in the range.
+    Null when either end is null or no working date lies in the range.  The
+    expression is generated as SQL text (one call into the JVM) and is
+    evaluated row by row without arrays; valid for instants after 1970.
     """
-    cal = calendar or BusinessCalendar()
-    a, b = _col(start), _col(end)
-    sa, sb = _epoch_seconds(a), _epoch_seconds(b)
-    ma, mb = F.floor(sa / F.lit(60)), F.floor(sb / F.lit(60))
-    da, db = F.floor(sa / F.lit(86400)), F.floor(sb / F.lit(86400))
-    open_a = da * F.lit(1440) + F.lit(cal.open_minute)
-    close_a = da * F.lit(1440) + F.lit(cal.close_minute)
-    open_b = db * F.lit(1440) + F.lit(cal.open_minute)
-    close_b = db * F.lit(1440) + F.lit(cal.close_minute)
-    zero = F.lit(0).cast("long")
-    day_len = F.lit(cal.close_minute - cal.open_minute).cast("long")
-
-    same_day = F.greatest(zero, F.least(mb, close_a) - F.greatest(ma, open_a))
-    first_day = F.when(_is_workday(da, cal), F.greatest(zero, close_a - F.greatest(ma, open_a))).otherwise(zero)
-    last_day = F.when(_is_workday(db, cal), F.greatest(zero, F.least(mb, close_b) - open_b)).otherwise(zero)
-    middle = day_len * _count_workdays(da + F.lit(1), db - F.lit(1), cal)
-    workdays = _count_workdays(da, db, cal)
-
-    return (F.when(b.isNull() | a.isNull() | (db < da) | (workdays == 0), F.lit(None).cast("long"))
-            .when(da == db, same_day.cast("long"))
-            .otherwise((first_day + middle + last_day).cast("long")))
+    return F.expr(_sql_minutes(_q(start), _q(end), calendar or BusinessCalendar()))
+
+
+def with_business_minutes(df, start: str, end: str, out: str, calendar: BusinessCalendar | None = None):
+    """Add column ``out`` = business minutes from column ``start`` to column ``end``."""
+    return df.withColumn(out, business_minutes(start, end, calendar))

@@ -28,7 +28,7 @@ MAX_HEAVY_KEYS = 10_000
 def heavy_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int,
                sample_fraction: float = 0.01, seed: int = 17,
                max_salt: int = 1024) -> DataFrame:
-    """Keys whose estimated row count exceeds ``rows_per_task``, with a salt count.
+    """Keys whose estimated row count exceeds ``rows_per_task``, with a salt count (None if none).
 
     Estimated from a Bernoulli sample; a key missed or over-estimated only
     changes the work split, never the result.  At most MAX_HEAVY_KEYS keys (the
@@ -41,6 +41,8 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int,
            .orderBy(F.col("est").desc(), *[F.col(k) for k in keys])
            .limit(MAX_HEAVY_KEYS))
     rows = est.collect()
+    if not rows:
+        return None
     data = [tuple(r[k] for k in keys) + (int(min(max_salt, max(2, math.ceil(r["est"] / rows_per_task)))),)
             for r in rows]
     schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys) + ", _salts int"
@@ -69,8 +71,9 @@ def first_after_anchor(events: DataFrame, keys: Sequence[str], ts: str, tiebreak
         *keys, F.col(ts).alias("_ts"), F.col(tiebreak).alias("_tb"),
         *[F.col(c) for c in carried], *[cond.alias(f"_is_{name}") for name, cond in flags.items()])
 
-    if rows_per_task:
-        heavy = F.broadcast(heavy_keys(cand, keys, rows_per_task, sample_fraction))
+    heavy = heavy_keys(cand, keys, rows_per_task, sample_fraction) if rows_per_task else None
+    if heavy is not None:
+        heavy = F.broadcast(heavy)
         cand = (cand.join(heavy, keys, "left")
                 .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                             .otherwise(F.pmod(F.xxhash64("_tb"), F.col("_salts")).cast("int")))

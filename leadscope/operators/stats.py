@@ -19,17 +19,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "median") -> DataFrame:
-    """Exact median (mean of the two middle values) of non-null ``value`` per group.
+def median_from_counts(counts: DataFrame, value: str, count: str, by: Sequence[str] = (),
+                       out: str = "median") -> DataFrame:
+    """Exact median per group from (group, value, count) rows with distinct values.
 
-    Groups whose values are all null are absent; join back to keep them.
+    Rows with a null value are ignored; groups with no non-null value are absent.
     """
     by = list(by)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.where(F.col(value).isNotNull())
     w_order = Window.partitionBy(*by).orderBy(value) if by else Window.orderBy(value)
     w_all = Window.partitionBy(*by) if by else Window.partitionBy()
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(w_order.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_n", F.sum("_c").over(w_all)))
+    ranked = (counts.withColumn("_cum", F.sum(count).over(w_order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_n", F.sum(count).over(w_all)))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     agg = ranked.groupBy(*by).agg(
@@ -38,6 +39,16 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "
     return agg.select(*by, ((F.col("_lo") + F.col("_hi")) / 2.0).cast("double").alias(out))
 
 
+def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "median") -> DataFrame:
+    """Exact median (mean of the two middle values) of non-null ``value`` per group.
+
+    Groups whose values are all null are absent; join back to keep them.
+    """
+    by = list(by)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    return median_from_counts(counts, value, "_c", by, out)
+
+
 def distinct_count_approx(df: DataFrame, by: Sequence[str], value: str, out: str = "n_aprox",
                           rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct non-null ``value`` per group, exact for small groups.

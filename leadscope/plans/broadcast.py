@@ -19,11 +19,13 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from ..functions.json import json_field, parse_payload
 from ..functions.rules import response_bucket
 from ..functions.text import lower_trim
-from ..functions.time import BusinessCalendar, business_minutes, wall_clock, weekday_name
+from ..functions.time import (BusinessCalendar, business_minutes, wall_clock, weekday_name,
+                              with_business_minutes)
 from ..operators.asof import first_after_anchor
 from ..operators.relational import latest_by_key
 from ..sources import tables
 from ..sources.brands import brand_specs, broadcast_brands
+from ..sources.schemas import BRAND_SETTINGS
 
 KEYS = ["dataset", "internal_customer_id"]
 REPLY_EVENT = "chat_outbound_message_sent"
@@ -53,50 +55,68 @@ def since_instant(since: str | datetime) -> Column:
     return F.lit(str(since)).cast("timestamp")
 
 
-def _settings_small(settings: DataFrame) -> DataFrame:
-    """Settings of broadcasting brands, checked to be configuration-sized."""
-    brand_specs(settings)  # bounded read: raises when the table is not configuration
-    return F.broadcast(broadcast_brands(settings))
+class BroadcastConfig:
+    """Settings of the broadcasting brands, read once.
 
+    ``frame`` is a local relation built from the collected rows, so joining
+    it is a broadcast hash join that never rescans the settings table.
+    """
 
-def _event_names(settings: DataFrame) -> list[str]:
-    return sorted({s.broadcast_event for s in brand_specs(settings) if s.broadcast_event})
+    def __init__(self, settings: DataFrame):
+        if isinstance(settings, BroadcastConfig):
+            self.specs, self.frame = settings.specs, settings.frame
+            return
+        self.specs = [s for s in brand_specs(settings) if s.broadcast_event]
+        rows = [tuple(getattr(s, f) for f in BRAND_SETTINGS.fieldNames()) for s in self.specs]
+        self.frame = F.broadcast(settings.sparkSession.createDataFrame(rows, BRAND_SETTINGS))
 
+    @property
+    def event_names(self) -> list[str]:
+        return sorted({s.broadcast_event for s in self.specs})
 
-def accepted_customers(profiles: DataFrame, settings: DataFrame) -> DataFrame:
-    """Distinct (dataset, customer) with an accepted promo in any saved version."""
-    s = _settings_small(settings).select("dataset", "promo_value", "requires_accepted_flag")
-    p = profiles.select(*KEYS, "promo", "promo_aceptada").join(s, "dataset")
-    accepted = (lower_trim("promo") == F.col("promo_value")) & (
+    def cols(self, *names: str) -> DataFrame:
+        return self.frame.select("dataset", *names)
+
+
+def _cfg(settings) -> BroadcastConfig:
+    return settings if isinstance(settings, BroadcastConfig) else BroadcastConfig(settings)
+
+
+def _accepted_flag() -> Column:
+    return (lower_trim("promo") == F.col("promo_value")) & (
         ~F.col("requires_accepted_flag") | (lower_trim("promo_aceptada") == F.lit("true")))
-    return p.where(accepted).select(*KEYS).distinct()
 
 
-def _broadcast_events(events: DataFrame, settings: DataFrame, since) -> DataFrame:
+def accepted_customers(profiles: DataFrame, settings) -> DataFrame:
+    """Distinct (dataset, customer) with an accepted promo in any saved version."""
+    cfg = _cfg(settings)
+    p = profiles.select(*KEYS, "promo", "promo_aceptada").join(
+        cfg.cols("promo_value", "requires_accepted_flag"), "dataset")
+    return p.where(_accepted_flag()).select(*KEYS).distinct()
+
+
+def _broadcast_events(events: DataFrame, cfg: BroadcastConfig, since) -> DataFrame:
     """Events since the start that are a brand's broadcast or a chat reply, with brand settings."""
-    names = _event_names(settings) + [REPLY_EVENT]
-    s = _settings_small(settings).select("dataset", "broadcast_event", "broadcast_zone")
+    names = cfg.event_names + [REPLY_EVENT]
     return (events.where((F.col("timestamp") >= since_instant(since)) & F.col("name").isin(names))
-            .join(s, "dataset"))
+            .join(cfg.cols("broadcast_event", "broadcast_zone"), "dataset"))
 
 
-def first_broadcast(events: DataFrame, settings: DataFrame, since=DEFAULT_SINCE,
-                    zone: str | None = None) -> DataFrame:
+def first_broadcast(events: DataFrame, settings, since=DEFAULT_SINCE, zone: str | None = None) -> DataFrame:
     """Earliest broadcast instant per (dataset, customer) since ``since``, UTC and local."""
-    s = _settings_small(settings).select("dataset", "broadcast_event", "broadcast_zone")
-    names = _event_names(settings)
-    first = (events.where((F.col("timestamp") >= since_instant(since)) & F.col("name").isin(names))
-             .select(*KEYS, "name", "timestamp").join(s, "dataset")
+    cfg = _cfg(settings)
+    first = (events.where((F.col("timestamp") >= since_instant(since)) & F.col("name").isin(cfg.event_names))
+             .select(*KEYS, "name", "timestamp").join(cfg.cols("broadcast_event"), "dataset")
              .where(F.col("name") == F.col("broadcast_event"))
              .groupBy(*KEYS).agg(F.min("timestamp").alias("ts_difusion_utc")))
     z = F.lit(zone) if zone else F.col("broadcast_zone")
-    return (first.join(s.select("dataset", "broadcast_zone"), "dataset")
+    return (first.join(cfg.cols("broadcast_zone"), "dataset")
             .select(*KEYS, "ts_difusion_utc", wall_clock("ts_difusion_utc", z).alias("ts_difusion_local")))
 
 
-def _replies(events: DataFrame, settings: DataFrame, since, excluded_agents: Sequence[str],
+def _replies(events: DataFrame, cfg: BroadcastConfig, since, excluded_agents: Sequence[str],
              rows_per_task: int | None) -> DataFrame:
-    ev = _broadcast_events(events, settings, since)
+    ev = _broadcast_events(events, cfg, since)
     is_reply = F.col("name") == F.lit(REPLY_EVENT)
     ev = ev.withColumn("agent", F.when(is_reply, json_field(parse_payload("data"), "agent_name")))
     commercial = F.col("agent").isNotNull() & ~F.col("agent").isin(list(excluded_agents))
@@ -108,46 +128,45 @@ def _replies(events: DataFrame, settings: DataFrame, since, excluded_agents: Seq
         rows_per_task=rows_per_task)
 
 
-def first_reply_after_broadcast(events: DataFrame, settings: DataFrame, since=DEFAULT_SINCE,
+def first_reply_after_broadcast(events: DataFrame, settings, since=DEFAULT_SINCE,
                                 excluded_agents: Sequence[str] = DEFAULT_EXCLUDED_AGENTS,
                                 rows_per_task: int | None = 2_000_000) -> DataFrame:
     """First reply strictly after the first broadcast: commercial (with agent) and by anyone."""
-    r = _replies(events, settings, since, excluded_agents, rows_per_task)
+    r = _replies(events, _cfg(settings), since, excluded_agents, rows_per_task)
     return r.select(*KEYS, F.col("anchor").alias("anchor_utc"),
                     F.col("commercial.ts").alias("first_commercial_utc"),
                     F.col("commercial.agent").alias("agente"),
                     F.col("any.ts").alias("first_any_utc"))
 
 
-def business_minutes_to_any_reply(events: DataFrame, settings: DataFrame, since=DEFAULT_SINCE,
+def business_minutes_to_any_reply(events: DataFrame, settings, since=DEFAULT_SINCE,
                                   calendar: BusinessCalendar | None = None, zone: str | None = None,
                                   rows_per_task: int | None = 2_000_000) -> DataFrame:
     """Business minutes from first broadcast to the first reply by anyone, local wall clocks."""
-    r = _replies(events, settings, since, (), rows_per_task)
-    s = _settings_small(settings).select("dataset", "broadcast_zone")
+    cfg = _cfg(settings)
+    r = _replies(events, cfg, since, (), rows_per_task)
     z = F.lit(zone) if zone else F.col("broadcast_zone")
-    out = r.join(s, "dataset").select(
+    out = r.join(cfg.cols("broadcast_zone"), "dataset").select(
         *KEYS, wall_clock("anchor", z).alias("desde"), wall_clock(F.col("any.ts"), z).alias("hasta"))
     return out.withColumn("minutos", business_minutes("desde", "hasta", calendar))
 
 
-def _latest_attributes(profiles: DataFrame, settings: DataFrame) -> DataFrame:
+_ATTRS = ["last_name", "id", "agente_asignado", "etapa_funnel", "actitud_preaprobacion",
+          "objecion_preaprobacion"]
+
+
+def _latest_attributes(profiles: DataFrame, cfg: BroadcastConfig) -> DataFrame:
     """Accepted customers with their latest profile version, in one aggregation."""
-    s = _settings_small(settings).select("dataset", "promo_value", "requires_accepted_flag",
-                                         "has_attitude", "has_objection")
-    accepted = (lower_trim("promo") == F.col("promo_value")) & (
-        ~F.col("requires_accepted_flag") | (lower_trim("promo_aceptada") == F.lit("true")))
-    attrs = ["last_name", "id", "agente_asignado", "etapa_funnel", "actitud_preaprobacion",
-             "objecion_preaprobacion"]
-    p = (profiles.select(*KEYS, "_created_at", "promo", "promo_aceptada", *attrs).join(s, "dataset")
-         .select(*KEYS, "_created_at", *attrs, F.coalesce(accepted, F.lit(False)).alias("_acc")))
+    p = (profiles.select(*KEYS, "_created_at", "promo", "promo_aceptada", *_ATTRS)
+         .join(cfg.cols("promo_value", "requires_accepted_flag"), "dataset")
+         .select(*KEYS, "_created_at", *_ATTRS, F.coalesce(_accepted_flag(), F.lit(False)).alias("_acc")))
     latest = p.groupBy(*KEYS).agg(
         F.max("_acc").alias("_acc"),
-        F.max(F.struct("_created_at", *attrs)).alias("_v"))
-    return latest.where("_acc").select(*KEYS, *[F.col(f"_v.{a}").alias(a) for a in attrs])
+        F.max(F.struct("_created_at", *_ATTRS)).alias("_v"))
+    return latest.where("_acc").select(*KEYS, *[F.col(f"_v.{a}").alias(a) for a in _ATTRS])
 
 
-def broadcast_leads(events: DataFrame, profiles: DataFrame, settings: DataFrame,
+def broadcast_leads(events: DataFrame, profiles: DataFrame, settings,
                     since=DEFAULT_SINCE,
                     excluded_agents: Sequence[str] = DEFAULT_EXCLUDED_AGENTS,
                     calendar: BusinessCalendar | None = None,
@@ -156,41 +175,43 @@ def broadcast_leads(events: DataFrame, profiles: DataFrame, settings: DataFrame,
 
     Minutes are null when no working day lies between broadcast and reply, so a
     weekend-only reply keeps ``respondio_agente = 1`` with bucket 'Sin respuesta'.
+    Plan: one aggregation over profiles (accepted flag and latest version), one
+    forward as-of join over events; both come out hash-partitioned by the
+    customer key, so joining them adds no shuffle.
     """
-    replies = _replies(events, settings, since, excluded_agents, rows_per_task)
-    latest = _latest_attributes(profiles, settings)
-    s = _settings_small(settings).select("dataset", "broadcast_zone", "has_attitude", "has_objection")
+    cfg = _cfg(settings)
+    replies = _replies(events, cfg, since, excluded_agents, rows_per_task)
+    latest = _latest_attributes(profiles, cfg)
     z = F.col("broadcast_zone")
-    joined = replies.join(latest, KEYS).join(s, "dataset")
-    local_anchor = wall_clock("anchor", z)
-    local_commercial = wall_clock(F.col("commercial.ts"), z)
-    local_any = wall_clock(F.col("any.ts"), z)
+    joined = replies.join(latest, KEYS).join(cfg.cols("broadcast_zone", "has_attitude", "has_objection"),
+                                             "dataset")
     out = joined.select(
         *KEYS,
         F.col("last_name").alias("apellido"),
         F.col("id").alias("telefono"),
         "agente_asignado",
-        local_anchor.alias("fecha_difusion"),
-        weekday_name(local_anchor).alias("dia_semana_difusion"),
-        local_commercial.alias("fecha_primera_respuesta"),
+        wall_clock("anchor", z).alias("fecha_difusion"),
+        wall_clock(F.col("commercial.ts"), z).alias("fecha_primera_respuesta"),
+        wall_clock(F.col("any.ts"), z).alias("_any_local"),
         F.col("commercial.agent").alias("agente_respuesta"),
         F.when(F.col("commercial").isNotNull(), 1).otherwise(0).cast("int").alias("respondio_agente"),
-        business_minutes(local_anchor, local_commercial, calendar).alias("minutos_habiles_respuesta"),
-        business_minutes(local_anchor, local_any, calendar).alias("_min_any"),
         F.when(F.col("has_objection"), F.col("objecion_preaprobacion")).alias("objecion_preaprobacion"),
         F.when(F.col("has_attitude"), F.col("actitud_preaprobacion")).alias("actitud_preaprobacion"),
         "etapa_funnel")
-    out = (out.withColumn("minutos_habiles_respuesta_todos",
-                          F.coalesce("minutos_habiles_respuesta", "_min_any"))
+    out = with_business_minutes(out, "fecha_difusion", "fecha_primera_respuesta", "minutos_habiles_respuesta",
+                                calendar)
+    out = with_business_minutes(out, "fecha_difusion", "_any_local", "_min_any", calendar)
+    out = (out.withColumn("dia_semana_difusion", weekday_name("fecha_difusion"))
+           .withColumn("minutos_habiles_respuesta_todos", F.coalesce("minutos_habiles_respuesta", "_min_any"))
            .withColumn("bucket_respuesta", response_bucket("minutos_habiles_respuesta")))
     return out.select(*LEAD_COLUMNS)
 
 
-def targeted_customers(profiles: DataFrame, events: DataFrame, settings: DataFrame,
+def targeted_customers(profiles: DataFrame, events: DataFrame, settings,
                        since=DEFAULT_SINCE) -> DataFrame:
     """Distinct (dataset, customer) targeted by the promo: tagged in a profile
     version (any date) or with a failed promo template since ``since``."""
-    s = _settings_small(settings).select("dataset", "promo_value")
+    s = _cfg(settings).cols("promo_value")
     tagged = (profiles.select(*KEYS, "promo").join(s, "dataset")
               .where(lower_trim("promo") == F.col("promo_value")).select(*KEYS))
     failed = (events.where((F.col("name") == F.lit(FAILED_TEMPLATE_EVENT)) &
@@ -201,12 +222,13 @@ def targeted_customers(profiles: DataFrame, events: DataFrame, settings: DataFra
     return tagged.unionByName(failed).distinct()
 
 
-def total_sent(profiles: DataFrame, events: DataFrame, settings: DataFrame,
+def total_sent(profiles: DataFrame, events: DataFrame, settings,
                since=DEFAULT_SINCE) -> DataFrame:
     """Per broadcasting brand: distinct promo-targeted customers (0 when none)."""
-    counts = targeted_customers(profiles, events, settings, since).groupBy("dataset") \
+    cfg = _cfg(settings)
+    counts = targeted_customers(profiles, events, cfg, since).groupBy("dataset") \
         .agg(F.count(F.lit(1)).alias("n"))
-    s = _settings_small(settings).select("dataset")
+    s = cfg.cols()
     return (s.join(counts, "dataset", "left")
             .select("dataset", F.coalesce("n", F.lit(0)).cast("long").alias("total_enviados")))
 

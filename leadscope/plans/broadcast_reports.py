@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import BUCKET_ORDER, bucket_ord
-from ..operators.relational import pct, value_counts, with_shown_total, filter_in
-from ..operators.stats import distinct_count_approx, exact_median
+from ..operators.relational import filter_in, pct, share_of, value_counts, with_shown_total
+from ..operators.stats import distinct_count_approx, median_from_counts
 from ..session import work_dir
 from ..sources import sinks, tables
 from . import broadcast as bc
@@ -34,15 +34,26 @@ def _count():
     return F.count(F.lit(1))
 
 
+def _minutes_histogram(leads: DataFrame, by=()) -> DataFrame:
+    """Leads per group and value of minutes to any reply (null included), with replies.
+
+    Every headline number and exact median below derives from this small
+    table, so the lead rows are read once.
+    """
+    m = "minutos_habiles_respuesta_todos"
+    return leads.groupBy(*by, m).agg(_count().alias("_c"), F.sum("respondio_agente").cast("long").alias("_r"))
+
+
 def broadcast_kpis(leads: DataFrame, sent: DataFrame) -> DataFrame:
     """Headline numbers: leads, replies, no reply, mean/median hours, accepted share of sent."""
-    m = F.col("minutos_habiles_respuesta_todos")
-    head = leads.agg(
-        _count().alias("total"),
-        F.coalesce(F.sum("respondio_agente"), F.lit(0)).cast("long").alias("respondio"),
-        F.count_if(m.isNull()).alias("sin_respuesta"),
-        F.avg(m / 60.0).alias("_mean"))
-    med = exact_median(leads, "minutos_habiles_respuesta_todos", out="_median_min")
+    m = "minutos_habiles_respuesta_todos"
+    hist = _minutes_histogram(leads)
+    head = hist.agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("total"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("respondio"),
+        F.coalesce(F.sum(F.when(F.col(m).isNull(), F.col("_c"))), F.lit(0)).cast("long").alias("sin_respuesta"),
+        (F.sum(F.col(m) * F.col("_c")) / F.sum(F.when(F.col(m).isNotNull(), F.col("_c"))) / 60.0).alias("_mean"))
+    med = median_from_counts(hist, m, "_c", out="_median_min")
     total_sent = sent.agg(F.coalesce(F.sum("total_enviados"), F.lit(0)).cast("long").alias("total_enviados"))
     total = F.col("total")
     return (head.join(med, how="left").join(total_sent, how="left")
@@ -83,10 +94,8 @@ def brand_response_long(leads: DataFrame) -> DataFrame:
 def brand_buckets(leads: DataFrame) -> DataFrame:
     """Bucket counts per brand with share of the brand's leads and bucket order."""
     g = leads.groupBy("dataset", "bucket_respuesta").agg(_count().alias("count"))
-    totals = leads.groupBy("dataset").agg(_count().alias("_n"))
-    return (g.join(totals, "dataset")
-            .select("dataset", "bucket_respuesta", bucket_ord("bucket_respuesta").alias("ord"), "count",
-                    pct(F.col("count"), F.col("_n")).alias("pct")))
+    return share_of(g, "count", ["dataset"]).select(
+        "dataset", "bucket_respuesta", bucket_ord("bucket_respuesta").alias("ord"), "count", "pct")
 
 
 def agent_top_responses(leads: DataFrame, excluded_agents: Sequence[str] = bc.DEFAULT_EXCLUDED_AGENTS,
@@ -116,10 +125,11 @@ def agent_summary(leads: DataFrame, excluded_agents: Sequence[str] = bc.DEFAULT_
 
 def no_response_kpis(leads: DataFrame) -> DataFrame:
     """Leads without commercial reply, their share, and the brand with most of them."""
-    none = leads.where(F.col("respondio_agente") == 0)
-    head = leads.agg(_count().alias("_n"), F.count_if(F.col("respondio_agente") == 0).alias("sin_respuesta"))
-    top = (none.groupBy("dataset").agg(_count().alias("_c"))
-           .orderBy(F.col("_c").desc(), F.col("dataset").asc()).limit(1)
+    per_brand = leads.groupBy("dataset").agg(_count().alias("_n"),
+                                             F.count_if(F.col("respondio_agente") == 0).alias("_s"))
+    head = per_brand.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"),
+                         F.coalesce(F.sum("_s"), F.lit(0)).cast("long").alias("sin_respuesta"))
+    top = (per_brand.where(F.col("_s") > 0).orderBy(F.col("_s").desc(), F.col("dataset").asc()).limit(1)
            .select(F.col("dataset").alias("marca_top")))
     return head.join(top, how="left").select(
         "sin_respuesta", pct(F.col("sin_respuesta"), F.col("_n")).alias("pct"), "marca_top")
@@ -154,19 +164,16 @@ def objection_distribution(leads: DataFrame) -> DataFrame:
 def buckets_by_weekday(leads: DataFrame) -> DataFrame:
     """Bucket counts per broadcast weekday with share of that weekday's leads."""
     g = leads.groupBy("dia_semana_difusion", "bucket_respuesta").agg(_count().alias("n"))
-    totals = leads.groupBy("dia_semana_difusion").agg(_count().alias("_d"))
-    return g.join(totals, "dia_semana_difusion", "left").select(
-        "dia_semana_difusion", "bucket_respuesta", "n", pct(F.col("n"), F.col("_d")).alias("pct"))
+    return share_of(g, "n", ["dia_semana_difusion"])
 
 
 def broadcast_daily(leads: DataFrame) -> DataFrame:
     """Per brand and local broadcast date: leads, commercial replies, exact median minutes."""
-    d = leads.withColumn("fecha", F.to_date("fecha_difusion"))
-    g = d.groupBy("dataset", "fecha").agg(_count().alias("leads"),
-                                          F.sum("respondio_agente").cast("long").alias("respondio"))
-    med = exact_median(d, "minutos_habiles_respuesta_todos", ["dataset", "fecha"], out="mediana_min")
-    return g.join(med, ["dataset", "fecha"], "left").select("dataset", "fecha", "leads", "respondio",
-                                                            "mediana_min")
+    day = ["dataset", "fecha"]
+    hist = _minutes_histogram(leads.withColumn("fecha", F.to_date("fecha_difusion")), day)
+    g = hist.groupBy(*day).agg(F.sum("_c").cast("long").alias("leads"), F.sum("_r").cast("long").alias("respondio"))
+    med = median_from_counts(hist, "minutos_habiles_respuesta_todos", "_c", day, out="mediana_min")
+    return g.join(med, day, "left").select(*day, "leads", "respondio", "mediana_min")
 
 
 def reply_minutes_quantiles_approx(leads: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -106,19 +106,23 @@ def check_brand_inputs(spark: SparkSession, base: str, specs: list[BrandSpec],
     (missing path, unreadable footer, missing columns) can be isolated per
     brand; a data error inside a file surfaces when the job runs.
     """
-    rows = []
-    for spec in specs:
-        error = None
-        for table in tables:
-            path = brand_source_path(base, table, spec.dataset, per_brand_layout)
+    rows, opened = [], {}
+
+    def open_error(table: str, path: str) -> str | None:
+        if path not in opened:
             try:
                 cols = set(spark.read.parquet(path).columns)
                 missing = [c for c in _REQUIRED[table] if c not in cols]
-                if missing:
-                    error = f"{table}: missing columns {', '.join(missing)}"
-                    break
+                opened[path] = f"{table}: missing columns {', '.join(missing)}" if missing else None
             except Exception as exc:  # the error text is the result
-                error = f"{table}: {type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
+                opened[path] = f"{table}: {type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
+        return opened[path]
+
+    for spec in specs:
+        error = None
+        for table in tables:
+            error = open_error(table, brand_source_path(base, table, spec.dataset, per_brand_layout))
+            if error:
                 break
         rows.append((spec.brand, spec.dataset, error is None, error))
     return spark.createDataFrame(rows, "brand string, dataset string, loaded boolean, error string")
