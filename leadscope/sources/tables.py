@@ -61,7 +61,8 @@ def model_rules(spark: SparkSession, base: str) -> DataFrame:
 def stream_location(path: str) -> tuple[str, str | None]:
     """Folder and file-name glob for a file-stream source reading ``path``.
 
-    A file source watches a folder; a single local file is read through its
+    A file source watches a folder (files in sub-folders included, so each
+    arrival may be its own folder); a single local file is read through its
     parent folder with a file-name filter.
     """
     if "://" not in path and os.path.isfile(path):

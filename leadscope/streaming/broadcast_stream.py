@@ -30,6 +30,8 @@ def start_broadcast_leads_stream(spark: SparkSession, events_source: str, store:
     folder, name_glob = stream_location(events_source)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
+    else:
+        reader = reader.option("recursiveFileLookup", True)
     stream = reader.parquet(folder)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:

@@ -64,6 +64,8 @@ def run_to_end(spark: SparkSession, source: str, root: str, checkpoint: str,
     folder, name_glob = stream_location(source)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
+    else:
+        reader = reader.option("recursiveFileLookup", True)
     q = (reader.parquet(folder).writeStream.foreachBatch(merge_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).queryName(name).start())
     q.awaitTermination()
