@@ -18,25 +18,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def median_from_counts(counts: DataFrame, value: str, count: str, by: Sequence[str] = (),
-                       out: str = "median") -> DataFrame:
+                       out: str = "median", extra: dict | None = None) -> DataFrame:
     """Exact median per group from (group, value, count) rows with distinct values.
 
-    Rows with a null value are ignored; groups with no non-null value are absent.
+    Rows with a null value count for ``extra`` aggregates (Columns over the
+    count rows) but not for the median, which is null for a group without
+    non-null values.  One window pass plus one aggregation.
     """
     by = list(by)
-    counts = counts.where(F.col(value).isNotNull())
-    w_order = Window.partitionBy(*by).orderBy(value) if by else Window.orderBy(value)
+    present = F.when(F.col(value).isNotNull(), F.col(count)).otherwise(F.lit(0))
+    w_order = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_first()) if by else \
+        Window.orderBy(F.col(value).asc_nulls_first())
     w_all = Window.partitionBy(*by) if by else Window.partitionBy()
-    ranked = (counts.withColumn("_cum", F.sum(count).over(w_order.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_n", F.sum(count).over(w_all)))
+    ranked = (counts.withColumn("_cum", F.sum(present).over(w_order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_n", F.sum(present).over(w_all)))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
+    valid = F.col(value).isNotNull()
+    extra = extra or {}
     agg = ranked.groupBy(*by).agg(
-        F.min(F.when(F.col("_cum") >= lo, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= hi, F.col(value))).alias("_hi"))
-    return agg.select(*by, ((F.col("_lo") + F.col("_hi")) / 2.0).cast("double").alias(out))
+        F.min(F.when(valid & (F.col("_cum") >= lo), F.col(value))).alias("_lo"),
+        F.min(F.when(valid & (F.col("_cum") >= hi), F.col(value))).alias("_hi"),
+        *[c.alias(n) for n, c in extra.items()])
+    return agg.select(*by, ((F.col("_lo") + F.col("_hi")) / 2.0).cast("double").alias(out), *extra)
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "median") -> DataFrame:
@@ -49,6 +57,10 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "
     return median_from_counts(counts, value, "_c", by, out)
 
 
+# Largest list of small groups joined by broadcast in the exact recount.
+MAX_BROADCAST_GROUPS = 200_000
+
+
 def distinct_count_approx(df: DataFrame, by: Sequence[str], value: str, out: str = "n_aprox",
                           rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct non-null ``value`` per group, exact for small groups.
@@ -57,8 +69,13 @@ def distinct_count_approx(df: DataFrame, by: Sequence[str], value: str, out: str
     margin covers the sketch error); only their rows take part in the recount.
     """
     by = list(by)
-    est = df.groupBy(*by).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    checkpoint_root(df.sparkSession)
+    # One row per group, written once to the shared checkpoint folder: the
+    # size check and the final join both read it instead of re-scanning df.
+    est = df.groupBy(*by).agg(F.approx_count_distinct(value, rsd).alias("_est")).checkpoint()
     small = est.where(F.col("_est") < F.lit(2 * exact_below)).select(*by)
+    if small.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS:
+        small = F.broadcast(small)  # bounded: rows of large groups are not shuffled for the recount
     exact = (df.join(small, by, "left_semi").where(F.col(value).isNotNull())
              .select(*by, value).distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("_exact")))
     return (est.join(exact, by, "left")

@@ -208,9 +208,10 @@ def broadcast_leads(events: DataFrame, profiles: DataFrame, settings,
 
 
 def targeted_customers(profiles: DataFrame, events: DataFrame, settings,
-                       since=DEFAULT_SINCE) -> DataFrame:
-    """Distinct (dataset, customer) targeted by the promo: tagged in a profile
-    version (any date) or with a failed promo template since ``since``."""
+                       since=DEFAULT_SINCE, distinct: bool = True) -> DataFrame:
+    """(dataset, customer) targeted by the promo: tagged in a profile version
+    (any date) or with a failed promo template since ``since``.  With
+    ``distinct=False`` repeats are kept (for sketches that ignore them)."""
     s = _cfg(settings).cols("promo_value")
     tagged = (profiles.select(*KEYS, "promo").join(s, "dataset")
               .where(lower_trim("promo") == F.col("promo_value")).select(*KEYS))
@@ -219,7 +220,8 @@ def targeted_customers(profiles: DataFrame, events: DataFrame, settings,
               .select(*KEYS, "data").join(s, "dataset")
               .where(json_field(parse_payload("data"), "message_template") == F.col("promo_value"))
               .select(*KEYS))
-    return tagged.unionByName(failed).distinct()
+    both = tagged.unionByName(failed)
+    return both.distinct() if distinct else both
 
 
 def total_sent(profiles: DataFrame, events: DataFrame, settings,

@@ -46,17 +46,17 @@ def _minutes_histogram(leads: DataFrame, by=()) -> DataFrame:
 
 def broadcast_kpis(leads: DataFrame, sent: DataFrame) -> DataFrame:
     """Headline numbers: leads, replies, no reply, mean/median hours, accepted share of sent."""
-    m = "minutos_habiles_respuesta_todos"
-    hist = _minutes_histogram(leads)
-    head = hist.agg(
-        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("total"),
-        F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("respondio"),
-        F.coalesce(F.sum(F.when(F.col(m).isNull(), F.col("_c"))), F.lit(0)).cast("long").alias("sin_respuesta"),
-        (F.sum(F.col(m) * F.col("_c")) / F.sum(F.when(F.col(m).isNotNull(), F.col("_c"))) / 60.0).alias("_mean"))
-    med = median_from_counts(hist, m, "_c", out="_median_min")
+    m = F.col("minutos_habiles_respuesta_todos")
+    c = F.col("_c")
+    head = median_from_counts(_minutes_histogram(leads), "minutos_habiles_respuesta_todos", "_c",
+                              out="_median_min", extra={
+                                  "total": F.coalesce(F.sum(c), F.lit(0)).cast("long"),
+                                  "respondio": F.coalesce(F.sum("_r"), F.lit(0)).cast("long"),
+                                  "sin_respuesta": F.coalesce(F.sum(F.when(m.isNull(), c)), F.lit(0)).cast("long"),
+                                  "_mean": F.sum(m * c) / F.sum(F.when(m.isNotNull(), c)) / 60.0})
     total_sent = sent.agg(F.coalesce(F.sum("total_enviados"), F.lit(0)).cast("long").alias("total_enviados"))
     total = F.col("total")
-    return (head.join(med, how="left").join(total_sent, how="left")
+    return (head.join(total_sent, how="inner")
             .select(total, "respondio",
                     pct(F.col("respondio"), total).alias("pct_respondio"),
                     (total - F.col("respondio")).alias("no_comercial"),
@@ -171,9 +171,9 @@ def broadcast_daily(leads: DataFrame) -> DataFrame:
     """Per brand and local broadcast date: leads, commercial replies, exact median minutes."""
     day = ["dataset", "fecha"]
     hist = _minutes_histogram(leads.withColumn("fecha", F.to_date("fecha_difusion")), day)
-    g = hist.groupBy(*day).agg(F.sum("_c").cast("long").alias("leads"), F.sum("_r").cast("long").alias("respondio"))
-    med = median_from_counts(hist, "minutos_habiles_respuesta_todos", "_c", day, out="mediana_min")
-    return g.join(med, day, "left").select(*day, "leads", "respondio", "mediana_min")
+    out = median_from_counts(hist, "minutos_habiles_respuesta_todos", "_c", day, out="mediana_min", extra={
+        "leads": F.sum("_c").cast("long"), "respondio": F.sum("_r").cast("long")})
+    return out.select(*day, "leads", "respondio", "mediana_min")
 
 
 def reply_minutes_quantiles_approx(leads: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -308,7 +308,7 @@ def reply_minutes_quantiles_approx_job(spark, base):
 def total_sent_approx_job(spark, base, since=bc.DEFAULT_SINCE):
     settings = tables.brand_settings(spark, base)
     targeted = bc.targeted_customers(tables.lead_profiles(spark, base), tables.crm_events(spark, base),
-                                     settings, since)
+                                     settings, since, distinct=False)
     return total_sent_approx(targeted, settings)
 
 

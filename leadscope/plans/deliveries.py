@@ -25,11 +25,19 @@ def clean_deliveries(raw: DataFrame) -> DataFrame:
 
 
 def deliveries_recent(deliveries: DataFrame, dataset: str = DEFAULT_DATASET, as_of=DEFAULT_AS_OF,
-                      days: int = DEFAULT_DAYS, k: int | None = DEFAULT_CUT) -> DataFrame:
-    """Newest events of one brand with created_at >= as_of - days x 24 h, cut to k, with UTC date."""
+                      days: int = DEFAULT_DAYS, k: int | None = DEFAULT_CUT,
+                      deduplicate: bool = True) -> DataFrame:
+    """Newest events of one brand with created_at >= as_of - days x 24 h, cut to k, with UTC date.
+
+    Rows repeating a delivery_id are exact copies, so the brand and time
+    filters run first (pushed into the scan) and only the kept rows are
+    deduplicated; pass ``deduplicate=False`` for an already loaded table.
+    """
     since = datetime.fromisoformat(str(as_of)) - timedelta(days=days)
     rows = deliveries.where((F.col("dataset") == dataset) &
                             (F.col("created_at") >= F.lit(str(since)).cast("timestamp")))
+    if deduplicate:
+        rows = clean_deliveries(rows)
     ordered = rows.orderBy(F.col("created_at").desc(), F.col("delivery_id").asc())
     cut = ordered.limit(k) if k is not None else ordered
     cols = MAIL_DELIVERIES.fieldNames()
@@ -78,7 +86,7 @@ def deliveries_ingest_job(spark: SparkSession, base: str, table: str | None = No
 
 
 def _recent(spark, base, **kw):
-    return deliveries_recent(clean_deliveries(tables.mail_deliveries(spark, base)), **kw)
+    return deliveries_recent(tables.mail_deliveries(spark, base), **kw)
 
 
 def deliveries_recent_job(spark, base, **kw):

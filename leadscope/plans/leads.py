@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import (LEAD_CLASS_ORDER, display_name, lead_class, model_from_rules,
                                raw_model_label)
 from ..functions.text import upper_trim
-from ..functions.time import local_midnight_utc
+from ..functions.time import local_midnight_utc, wall_clock
 from ..operators.relational import drill, exclusive_running_sum, pct
 from ..sources import tables
 from ..sources.brands import brand_specs, load_rules
@@ -76,33 +76,40 @@ def lead_panorama(profiles: DataFrame, settings: DataFrame, rules: DataFrame,
 
 
 def class_counts(panorama: DataFrame) -> DataFrame:
-    """Seven rows (class, ord, n) in report order, zeros included, from one aggregate."""
+    """Seven rows (clasificacion, ord, n, total, total_sin_call_center) in report order,
+    zeros included, from one aggregate."""
     counts = panorama.agg(*[F.count_if(F.col("clasificacion") == c).alias(f"c{i}")
                             for i, c in enumerate(LEAD_CLASS_ORDER, start=1)])
+    total = " + ".join(f"c{i}" for i in range(1, len(LEAD_CLASS_ORDER) + 1))
+    call_centre = LEAD_CLASS_ORDER.index("Call center") + 1
     stack = ", ".join(f"'{c}', {i}, c{i}" for i, c in enumerate(LEAD_CLASS_ORDER, start=1))
-    return counts.selectExpr(f"stack({len(LEAD_CLASS_ORDER)}, {stack}) as (clasificacion, ord, n)") \
-        .select("clasificacion", F.col("ord").cast("int"), F.col("n").cast("long"))
+    return counts.selectExpr(f"stack({len(LEAD_CLASS_ORDER)}, {stack}) as (clasificacion, ord, n)",
+                             f"{total} as total", f"{total} - c{call_centre} as total_sin_call_center") \
+        .select("clasificacion", F.col("ord").cast("int"), F.col("n").cast("long"),
+                F.col("total").cast("long"), F.col("total_sin_call_center").cast("long"))
 
 
 def lead_kpis(panorama: DataFrame) -> DataFrame:
     """Per class: n, pct of total, total and total without call centre."""
     c = class_counts(panorama)
-    totals = c.agg(F.sum("n").cast("long").alias("total"),
-                   F.sum(F.when(F.col("clasificacion") == "Call center", 0).otherwise(F.col("n")))
-                   .cast("long").alias("total_sin_call_center"))
-    return c.join(totals, how="inner").select(
-        "clasificacion", "ord", "n", pct(F.col("n"), F.col("total")).alias("pct"), "total",
-        "total_sin_call_center")
+    return c.select("clasificacion", "ord", "n", pct(F.col("n"), F.col("total")).alias("pct"), "total",
+                    "total_sin_call_center")
 
 
 def lead_waterfall(panorama: DataFrame) -> DataFrame:
-    """Waterfall bars: class values on a running base, then a Total bar."""
-    c = class_counts(panorama).select(F.col("clasificacion").alias("label"), "ord", F.col("n").alias("value"))
-    bars = exclusive_running_sum(c, "value", "ord").withColumn("top", F.col("base") + F.col("value"))
-    total = c.agg(F.sum("value").cast("long").alias("value")).select(
-        F.lit("Total").alias("label"), F.lit(len(LEAD_CLASS_ORDER) + 1).cast("int").alias("ord"), "value",
-        F.lit(0).cast("long").alias("base"), F.col("value").alias("top"))
-    return bars.select("label", "ord", "value", "base", "top").unionByName(total)
+    """Waterfall bars: class values on a running base, then a Total bar (one scan)."""
+    c = class_counts(panorama)
+    rows = c.select(F.col("clasificacion").alias("label"), "ord", F.col("n").alias("value"), "total")
+    total_row = F.struct(F.lit("Total").alias("label"), F.lit(len(LEAD_CLASS_ORDER) + 1).alias("ord"),
+                         F.col("total").alias("value"), F.col("total").alias("total"))
+    with_total = rows.select(F.explode(F.array(
+        F.struct("label", "ord", "value", "total"),
+        F.when(F.col("ord") == 1, total_row))).alias("r")).where(F.col("r").isNotNull()).select("r.*")
+    bars = exclusive_running_sum(with_total, "value", "ord")
+    return bars.select("label", F.col("ord").cast("int"), "value",
+                       F.when(F.col("label") == "Total", F.lit(0).cast("long")).otherwise(F.col("base")).alias("base"),
+                       F.when(F.col("label") == "Total", F.col("value"))
+                       .otherwise(F.col("base") + F.col("value")).alias("top"))
 
 
 def _drilled(panorama: DataFrame, cls: str, model: str | None, seller: str | None) -> DataFrame:
@@ -173,23 +180,27 @@ def lead_classes_all_brands(profiles: DataFrame, settings: DataFrame, start=DEFA
 
 def lead_classes_by_preset(profiles: DataFrame, settings: DataFrame, dataset: str = DEFAULT_DATASET,
                            as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Class counts of one brand for each named period relative to ``as_of``, zeros included."""
+    """Class counts of one brand for each named period relative to ``as_of``, zeros included.
+
+    Rows are first counted per class and local day (presets are whole local
+    days, so day membership equals the instant bounds); only those counts are
+    spread over the presets containing their day.
+    """
     t = as_date(as_of)
     spec = _spec_for(settings, dataset)
     bounds = {p: period_bounds(p, t) for p in PRESETS}
-    periods = F.array(*[F.struct(F.lit(p).alias("preset"), F.lit(a).alias("desde"), F.lit(b).alias("hasta"),
-                                 local_midnight_utc(F.lit(a), spec.lead_zone).alias("lo"),
-                                 local_midnight_utc(F.lit(b + timedelta(days=1)), spec.lead_zone).alias("hi"))
-                        for p, (a, b) in bounds.items()])
-    lo_all = min(a for a, _ in bounds.values())
-    hi_all = max(b for _, b in bounds.values())
-    lo, hi = _utc_bounds(lo_all, hi_all, spec.lead_zone)
+    lo, hi = _utc_bounds(min(a for a, _ in bounds.values()), max(b for _, b in bounds.values()), spec.lead_zone)
     rows = profiles.where((F.col("dataset") == dataset) & (F.col("_created_at") >= lo) &
                           (F.col("_created_at") < hi) & F.col("gochat_users_ns").isNotNull())
-    ts = F.col("_created_at")
-    hits = rows.select(lead_class("etapa_funnel", "clasificacion_de_lead").alias("clasificacion"),
-                       F.explode(F.filter(periods, lambda p: (ts >= p["lo"]) & (ts < p["hi"]))).alias("p"))
-    counts = hits.groupBy(F.col("p.preset").alias("preset"), "clasificacion").agg(F.count(F.lit(1)).alias("n"))
+    per_day = rows.groupBy(lead_class("etapa_funnel", "clasificacion_de_lead").alias("clasificacion"),
+                           F.to_date(wall_clock("_created_at", spec.lead_zone)).alias("_day")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    periods = F.array(*[F.struct(F.lit(p).alias("preset"), F.lit(a).alias("desde"), F.lit(b).alias("hasta"))
+                        for p, (a, b) in bounds.items()])
+    day = F.col("_day")
+    hits = per_day.select("clasificacion", "_n", F.explode(
+        F.filter(periods, lambda p: (day >= p["desde"]) & (day <= p["hasta"]))).alias("p"))
+    counts = hits.groupBy(F.col("p.preset").alias("preset"), "clasificacion").agg(F.sum("_n").alias("n"))
     spark = profiles.sparkSession
     grid = spark.createDataFrame(
         [(p, a, b, c) for p, (a, b) in bounds.items() for c in LEAD_CLASS_ORDER],

@@ -109,8 +109,8 @@ def daily_report_refresh(spark: SparkSession, base: str, as_of=date(2026, 3, 31)
 
     datasets = [s.dataset for s in specs]
     folders = fo.current_folders(tables.crm_folders(spark, base))
-    deliveries = dl.clean_deliveries(tables.mail_deliveries(spark, base))
-    sales = sa.clean_sales(tables.erp_sales(spark, base))
+    deliveries = tables.mail_deliveries(spark, base)
+    sales = tables.erp_sales(spark, base)
     as_of_instant = f"{t + timedelta(days=1)} 00:00:00"
     per_brand = {
         "folder_kpis": lambda: _per_brand(datasets, lambda d: fo.folder_kpis(fo.folders_recent(folders, d, t))),

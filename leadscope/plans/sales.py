@@ -25,11 +25,17 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 
 
 def sales_recent(sales: DataFrame, dataset: str = DEFAULT_DATASET, as_of=DEFAULT_AS_OF,
-                 days: int = DEFAULT_DAYS) -> DataFrame:
-    """Sales of one brand with fecha >= as_of - days (no upper bound), newest first."""
+                 days: int = DEFAULT_DAYS, deduplicate: bool = True) -> DataFrame:
+    """Sales of one brand with fecha >= as_of - days (no upper bound), newest first.
+
+    Rows repeating a documento are exact copies, so filters run first (pushed
+    into the scan) and only kept rows are deduplicated.
+    """
     since = as_date(as_of) - timedelta(days=days)
-    return (sales.where((F.col("dataset") == dataset) & (F.col("fecha") >= F.lit(since)))
-            .orderBy(F.col("fecha").desc(), F.col("documento").asc()))
+    rows = sales.where((F.col("dataset") == dataset) & (F.col("fecha") >= F.lit(since)))
+    if deduplicate:
+        rows = clean_sales(rows)
+    return rows.orderBy(F.col("fecha").desc(), F.col("documento").asc())
 
 
 def sales_kpis(recent: DataFrame) -> DataFrame:
@@ -91,7 +97,7 @@ def sales_ingest_job(spark: SparkSession, base: str, table: str | None = None) -
 
 
 def _recent(spark, base, **kw):
-    return sales_recent(clean_sales(tables.erp_sales(spark, base)), **kw)
+    return sales_recent(tables.erp_sales(spark, base), **kw)
 
 
 def sales_recent_job(spark, base, **kw):
