@@ -26,8 +26,7 @@ def json_valid(c: Column | str) -> Column:
 
 def json_field(variant: Column, field: str) -> Column:
     """Top-level field of a parsed payload as text, scalars only."""
-    path = f"$.{field}"
-    kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-    text = F.try_variant_get(variant, path, "string")
+    sub = F.try_variant_get(variant, f"$.{field}", "variant")
+    kind = F.schema_of_variant(sub)
     return F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(None).cast("string")) \
-        .otherwise(text)
+        .otherwise(F.try_variant_get(sub, "$", "string"))

@@ -76,6 +76,12 @@ def display_name(first: Column | str, last: Column | str, chat_name: Column | st
     return F.coalesce(F.nullif(full, F.lit("")), _col(chat_name), F.lit(missing))
 
 
+def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:
+    """Replace labels through a dictionary; labels not in it become null."""
+    pairs = [F.lit(x) for kv in mapping.items() for x in kv]
+    return F.create_map(*pairs)[_col(c)] if pairs else F.lit(None).cast("string")
+
+
 def raw_model_label(model: Column | str, missing: str = "Sin modelo") -> Column:
     """Model without rules: trimmed raw text (case kept), or a constant when blank."""
     return F.coalesce(F.nullif(trim_ws(_col(model)), F.lit("")), F.lit(missing))

@@ -135,3 +135,41 @@ def require_some_loaded(status_rows: list) -> list[str]:
         raise RuntimeError("no brand input could be loaded: " +
                            "; ".join(f"{r['brand']}: {r['error']}" for r in status_rows))
     return ok
+
+
+def with_optional(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add each missing column as a typed null (a brand may lack optional attributes)."""
+    for name, kind in columns.items():
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast(kind))
+    return df
+
+
+def union_brands(frames: dict[str, DataFrame], tag: str = "dataset") -> DataFrame:
+    """Stack per-brand frames into one, tagging rows with their brand; missing columns become null."""
+    if not frames:
+        raise ValueError("no brand frames to stack")
+    tagged = [df.withColumn(tag, F.lit(name)) if tag not in df.columns else df for name, df in frames.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def load_brand_tables(spark: SparkSession, base: str, specs: list[BrandSpec], table: str,
+                      per_brand_layout: bool = False, optional: dict[str, str] | None = None):
+    """Read one table for every brand whose inputs open; returns (stacked rows, status rows).
+
+    In the shared layout the table is read once and filtered per brand by its
+    ``dataset`` column; in the per-brand layout each brand's folder is read and
+    tagged.  Fails only when no brand loads.
+    """
+    status = check_brand_inputs(spark, base, specs, (table,), per_brand_layout).collect()
+    ok = require_some_loaded(status)
+    if per_brand_layout:
+        frames = {d: spark.read.parquet(brand_source_path(base, table, d, True)) for d in ok}
+        rows = union_brands(frames)
+    else:
+        rows = spark.read.parquet(table_path(base, table)).where(F.col("dataset").isin(ok))
+    return with_optional(rows, optional or {}), spark.createDataFrame(
+        status, "brand string, dataset string, loaded boolean, error string")

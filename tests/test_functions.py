@@ -147,3 +147,11 @@ def test_period_presets_example():
     assert period_bounds("semana_pasada", t) == (date(2026, 5, 4), date(2026, 5, 10))
     assert period_bounds("mes_pasado", date(2026, 1, 15)) == (date(2025, 12, 1), date(2025, 12, 31))
     assert len(PRESETS) == 14
+
+
+def test_recode_unmapped_is_null(spark):
+    from leadscope.functions.rules import recode
+    df = spark.createDataFrame([("respondio",), ("no_respondio",), ("x",)], "k string")
+    got = [r[0] for r in df.select(recode("k", {"respondio": "Con respuesta", "no_respondio": "Sin respuesta"}))
+           .collect()]
+    assert got == ["Con respuesta", "Sin respuesta", None]

@@ -131,3 +131,17 @@ def test_brand_load_errors_isolates_missing_inputs(spark, small, scratch):
     status = {r.dataset: r for r in refresh.brand_load_errors(spark, scratch, per_brand_layout=True).collect()}
     assert status["lot_aurora"].loaded and status["lot_aurora"].error is None
     assert not status["lot_boreal"].loaded and "crm_events" in status["lot_boreal"].error
+
+
+def test_union_brands_and_optional_columns(spark, small, scratch):
+    from leadscope.sources.brands import brand_specs, load_brand_tables, union_brands, with_optional
+    a = spark.createDataFrame([("x", "pos")], "internal_customer_id string, actitud_preaprobacion string")
+    b = spark.createDataFrame([("y",)], "internal_customer_id string")
+    out = with_optional(union_brands({"lot_a": a, "lot_b": b}), {"objecion_preaprobacion": "string"})
+    got = sorted(tuple(r) for r in out.select("dataset", "internal_customer_id", "actitud_preaprobacion",
+                                              "objecion_preaprobacion").collect())
+    assert got == [("lot_a", "x", "pos", None), ("lot_b", "y", None, None)]
+    specs = brand_specs(tables.brand_settings(spark, small))
+    rows, status = load_brand_tables(spark, small, specs, "crm_events")
+    assert rows.count() == tables.crm_events(spark, small).count()
+    assert status.where("loaded").count() == len(specs)
