@@ -293,3 +293,13 @@ def business_minutes_to_any_reply_job(spark: SparkSession, base: str, since=DEFA
 def total_sent_job(spark: SparkSession, base: str, since=DEFAULT_SINCE) -> DataFrame:
     events, profiles, settings = _inputs(spark, base)
     return total_sent(profiles, events, settings, since)
+
+
+def anchor_campaigns(events: DataFrame, settings, since=DEFAULT_SINCE) -> DataFrame:
+    """Campaign field of each customer's first broadcast (ties on time: smallest event_id)."""
+    cfg = _cfg(settings)
+    first = (events.where((F.col("timestamp") >= since_instant(since)) & F.col("name").isin(cfg.event_names))
+             .select(*KEYS, "name", "timestamp", "event_id", "data").join(cfg.cols("broadcast_event"), "dataset")
+             .where(F.col("name") == F.col("broadcast_event"))
+             .groupBy(*KEYS).agg(F.min(F.struct("timestamp", "event_id", "data")).alias("_first")))
+    return first.select(*KEYS, json_field(parse_payload(F.col("_first.data")), "campaign").alias("campaign"))

@@ -215,6 +215,25 @@ def broadcast_detail(leads: DataFrame, buckets: Sequence[str] | None = None,
     return with_shown_total(kept.select(*DETAIL_COLUMNS), leads)
 
 
+def campaign_response(leads: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per brand and campaign of the first broadcast: leads, commercial replies,
+    reply percentage and exact median business minutes to any reply."""
+    by = ["dataset", "campaign"]
+    tagged = leads.join(campaigns, ["dataset", "internal_customer_id"], "left")
+    out = median_from_counts(_minutes_histogram(tagged, by), "minutos_habiles_respuesta_todos", "_c", by,
+                             out="mediana_min", extra={"leads": F.sum("_c").cast("long"),
+                                                       "respondio": F.sum("_r").cast("long")})
+    return out.select(*by, "leads", "respondio", pct(F.col("respondio"), F.col("leads")).alias("pct_resp"),
+                      "mediana_min")
+
+
+def agent_reply_hours(leads: DataFrame) -> DataFrame:
+    """First commercial replies per agent and local hour of day (0..23)."""
+    r = leads.where(F.col("agente_respuesta").isNotNull())
+    return r.groupBy("agente_respuesta", F.hour("fecha_primera_respuesta").alias("hora")) \
+        .agg(_count().alias("n"))
+
+
 def sales_after_broadcast(leads: DataFrame, sales: DataFrame) -> DataFrame:
     """Per brand and reply flag: leads, leads later matched to a sale, share sold.
 
@@ -319,6 +338,15 @@ def total_sent_all_brands_job(spark, base, since=bc.DEFAULT_SINCE):
     return total_sent_all_brands(targeted, bc.total_sent(profiles, events, settings, since))
 
 
+def broadcast_campaign_response_job(spark, base):
+    return campaign_response(_leads(spark, base), bc.anchor_campaigns(tables.crm_events(spark, base),
+                                                                      tables.brand_settings(spark, base)))
+
+
+def agent_reply_hours_job(spark, base):
+    return agent_reply_hours(_leads(spark, base))
+
+
 def sales_after_broadcast_job(spark, base):
     return sales_after_broadcast(_leads(spark, base), tables.erp_sales(spark, base))
 

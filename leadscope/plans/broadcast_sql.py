@@ -248,3 +248,18 @@ select dataset, respondio_agente, cast(count(*) as bigint) as leads,
   cast(count(*) filter (where vendido) as bigint) as vendidos,
   count(*) filter (where vendido) * 100.0 / count(*) as pct
 from sold group by dataset, respondio_agente"""
+
+BROADCAST_CAMPAIGN_RESPONSE_SQL = _L + f""",
+first_bc as (
+  select dataset, internal_customer_id,
+    first({_json_scalar('data', 'campaign')} order by timestamp, event_id) as campaign
+  from ev where name = broadcast_event group by dataset, internal_customer_id)
+select l.dataset, f.campaign, cast(count(*) as bigint) as leads, cast(sum(l.respondio_agente) as bigint) as respondio,
+  sum(l.respondio_agente) * 100.0 / count(*) as pct_resp,
+  cast(median(l.minutos_habiles_respuesta_todos) as double) as mediana_min
+from leads l left join first_bc f using (dataset, internal_customer_id)
+group by l.dataset, f.campaign"""
+
+AGENT_REPLY_HOURS_SQL = _L + """
+select agente_respuesta, cast(hour(fecha_primera_respuesta) as integer) as hora, cast(count(*) as bigint) as n
+from leads where agente_respuesta is not null group by all"""

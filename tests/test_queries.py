@@ -46,6 +46,9 @@ PAIRS = {
                                 broadcast_sql.BROADCAST_DETAIL_EXPORT_SQL),
     "sales_after_broadcast": (broadcast_reports.sales_after_broadcast_job,
                               broadcast_sql.SALES_AFTER_BROADCAST_SQL),
+    "broadcast_campaign_response": (broadcast_reports.broadcast_campaign_response_job,
+                                    broadcast_sql.BROADCAST_CAMPAIGN_RESPONSE_SQL),
+    "agent_reply_hours": (broadcast_reports.agent_reply_hours_job, broadcast_sql.AGENT_REPLY_HOURS_SQL),
     "broadcast_leads_upsert": (broadcast_store.broadcast_leads_upsert_job, broadcast_sql.BROADCAST_LEADS_SQL),
     "deliveries_ingest": (deliveries.deliveries_ingest_job, deliveries_sql.DELIVERIES_INGEST_SQL),
     "deliveries_recent": (deliveries.deliveries_recent_job, deliveries_sql.DELIVERIES_RECENT_SQL),
@@ -89,7 +92,7 @@ PAIRS = {
     "sales_drill": (sales.sales_drill_job, sales_sql.SALES_DRILL_SQL),
 }
 
-ODD = ["broadcast_leads", "first_reply_after_broadcast", "broadcast_total_sent", "broadcast_kpis",
+ODD = ["broadcast_campaign_response", "broadcast_leads", "first_reply_after_broadcast", "broadcast_total_sent", "broadcast_kpis",
        "lead_panorama", "lead_kpis", "model_text_mapping", "folders_dedup_upsert", "folders_recent",
        "delivery_kpis", "top_campaigns", "sales_days_histogram", "latest_profiles", "event_payload_fields",
        "events_ingest", "customer_identity_groups", "broadcast_daily", "agent_summary"]
