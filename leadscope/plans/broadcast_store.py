@@ -1,41 +1,48 @@
 """Stored broadcast lead table kept current by merging new input.
 
 New crm_events rows (and, optionally, new profile versions) are appended to
-stored history tables, idempotently by event id / row content.  Only the
-customers touched by the new rows are recomputed, from their full history,
-and their rows replace the stored ones.  Because every lead is recomputed
-from all rows received so far, repeated and late events (older timestamps)
-give the same table as if they had arrived in time.  Each merge is committed
-with its batch id, so a repeated batch, or a rerun after a stop, changes
-nothing twice.
+stored history tables, idempotently by event id / row content.  Histories and
+the lead table are partitioned by dataset and a hash bucket of the customer.
+A merge recomputes, from full history, every customer of the buckets the new
+rows touch and replaces exactly those lead partitions (dynamic partition
+overwrite); untouched partitions are not read or rewritten.  Because leads
+are a deterministic function of all rows received so far, repeated and late
+events (older timestamps) give the same table as if they had arrived in
+time, and a merge stopped half way is completed by its rerun.  A batch log
+records finished merges, so a repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from ..functions.time import BusinessCalendar
+from ..session import checkpoint_root
 from ..sources.ingest import _row_id
 from ..sources.schemas import CRM_EVENTS, LEAD_PROFILES
-from ..sources.store import SnapshotTable, append_new, read_or_empty, rebalanced
+from ..sources.store import append_new, read_or_empty, rebalanced
 from . import broadcast as bc
 
 KEYS = bc.KEYS
 LEADS_SCHEMA = bc.LEADS_SCHEMA
 _EVENTS_STORED = StructType(list(CRM_EVENTS.fields) + [StructField("bucket", IntegerType())])
 _PROFILES_STORED = StructType(list(LEAD_PROFILES.fields) + [StructField("bucket", IntegerType())])
-# Histories are partitioned by dataset and a hash bucket of the customer: a
-# merge recomputes whole customers, so it reads only the buckets it touches.
-HISTORY_BUCKETS = 32
+_LEADS_STORED = StructType(list(LEADS_SCHEMA.fields) + [StructField("bucket", IntegerType())])
+_BATCH_LOG_SCHEMA = "batch_id string"
+# Customer hash buckets per dataset; a merge reads and rewrites only the
+# buckets its rows touch, so more buckets mean smaller merges.
+DEFAULT_BUCKETS = 64
 
 
-def customer_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("internal_customer_id"), F.lit(HISTORY_BUCKETS)).cast("int"))
+def customer_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64("internal_customer_id"), F.lit(buckets)).cast("int"))
 
 
 class BroadcastLeadStore:
@@ -47,34 +54,53 @@ class BroadcastLeadStore:
 
     def __init__(self, spark: SparkSession, root: str, settings: DataFrame, since=bc.DEFAULT_SINCE,
                  excluded_agents: Sequence[str] = bc.DEFAULT_EXCLUDED_AGENTS,
-                 calendar: BusinessCalendar | None = None, static_profiles: DataFrame | None = None):
+                 calendar: BusinessCalendar | None = None, static_profiles: DataFrame | None = None,
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
+        self.buckets = buckets
+        checkpoint_root(spark)
         self.settings = settings
         self.since, self.excluded, self.calendar = since, tuple(excluded_agents), calendar
         self.events_path = os.path.join(root, "event_history")
         self.profiles_path = os.path.join(root, "profile_history")
         self.static_profiles = static_profiles
-        self.leads = SnapshotTable(spark, os.path.join(root, "leads"), LEADS_SCHEMA, partition_by=["dataset"])
+        self.leads_path = os.path.join(root, "leads")
+        self.log_path = os.path.join(root, "_batches")
 
-    def _events(self, affected: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The stored lead table."""
+        return read_or_empty(self.spark, self.leads_path, _LEADS_STORED).select(*LEADS_SCHEMA.fieldNames())
+
+    def processed_batches(self) -> set[str]:
+        try:
+            log = self.spark.read.schema(_BATCH_LOG_SCHEMA).option("recursiveFileLookup", True).json(self.log_path)
+            return {r.batch_id for r in log.collect()}
+        except AnalysisException:
+            return set()
+
+    def _log(self, batch_id: str) -> None:
+        self.spark.createDataFrame([(batch_id,)], _BATCH_LOG_SCHEMA).coalesce(1).write.json(
+            os.path.join(self.log_path, uuid.uuid4().hex))
+
+    def _events(self, touched: DataFrame) -> DataFrame:
         stored = read_or_empty(self.spark, self.events_path, _EVENTS_STORED)
-        return stored.join(affected, ["dataset", "bucket", "internal_customer_id"], "left_semi") \
-            .select(*CRM_EVENTS.fieldNames())
+        return stored.join(touched, ["dataset", "bucket"], "left_semi").select(*CRM_EVENTS.fieldNames())
 
-    def _profiles(self, affected: DataFrame) -> DataFrame:
+    def _profiles(self, touched: DataFrame) -> DataFrame:
         if self.static_profiles is not None:
-            return self.static_profiles.join(affected.drop("bucket"), KEYS, "left_semi")
+            static = customer_bucket(self.static_profiles, self.buckets)
+            return static.join(touched, ["dataset", "bucket"], "left_semi").select(*LEAD_PROFILES.fieldNames())
         stored = read_or_empty(self.spark, self.profiles_path, _PROFILES_STORED)
-        return stored.join(affected, ["dataset", "bucket", "internal_customer_id"], "left_semi") \
-            .select(*LEAD_PROFILES.fieldNames())
+        return stored.join(touched, ["dataset", "bucket"], "left_semi").select(*LEAD_PROFILES.fieldNames())
 
     def _append_events(self, events: DataFrame) -> None:
-        batch = customer_bucket(events.select(*CRM_EVENTS.fieldNames()).dropDuplicates(["event_id"]))
+        batch = customer_bucket(events.select(*CRM_EVENTS.fieldNames()).dropDuplicates(["event_id"]), self.buckets)
         append_new(batch, self.events_path, ["event_id"], ["dataset", "bucket"], _EVENTS_STORED)
 
     def _append_profiles(self, profiles: DataFrame) -> None:
         cols = LEAD_PROFILES.fieldNames()
-        batch = customer_bucket(profiles.select(*cols).withColumn("_row", _row_id(cols)).dropDuplicates(["_row"]))
+        batch = customer_bucket(profiles.select(*cols).withColumn("_row", _row_id(cols)).dropDuplicates(["_row"]),
+                                self.buckets)
         stored = read_or_empty(self.spark, self.profiles_path, _PROFILES_STORED)
         known = stored.select("dataset", "bucket", _row_id(cols).alias("_row"))
         new = batch.join(known, ["dataset", "bucket", "_row"], "left_anti").drop("_row")
@@ -84,39 +110,27 @@ class BroadcastLeadStore:
     def apply(self, batch_id: str, events: DataFrame | None = None,
               profiles: DataFrame | None = None) -> DataFrame:
         """Merge one batch of new rows; returns the stored lead table."""
-        if batch_id in self.leads.processed_batches():
-            return self.leads.read()
-        touched = []
+        if batch_id in self.processed_batches():
+            return self.read()
+        touched_keys = []
         if events is not None:
-            events = events.persist()
             self._append_events(events)
-            touched.append(events.select(*KEYS))
+            touched_keys.append(events.select("dataset", "internal_customer_id"))
         if profiles is not None:
-            profiles = profiles.persist()
             self._append_profiles(profiles)
-            touched.append(profiles.select(*KEYS))
-        if not touched:
-            return self.leads.read()
-        affected = touched[0]
-        for t in touched[1:]:
-            affected = affected.unionByName(t)
-        affected = customer_bucket(affected.distinct()).persist()
-        hist_events = self._events(affected)
-        hist_profiles = self._profiles(affected)
-        fresh = bc.broadcast_leads(hist_events, hist_profiles, self.settings, self.since, self.excluded,
-                                   self.calendar)
-
-        def build(current: DataFrame) -> DataFrame:
-            kept = current.join(affected.drop("bucket"), KEYS, "left_anti")
-            return kept.unionByName(fresh.select(*LEADS_SCHEMA.fieldNames()))
-
-        try:
-            return self.leads.merge(batch_id, build)
-        finally:
-            affected.unpersist()
-            for df in (events, profiles):
-                if df is not None:
-                    df.unpersist()
+            touched_keys.append(profiles.select("dataset", "internal_customer_id"))
+        if touched_keys:
+            keys = touched_keys[0]
+            for t in touched_keys[1:]:
+                keys = keys.unionByName(t)
+            touched = customer_bucket(keys, self.buckets).select("dataset", "bucket").distinct().checkpoint()
+            fresh = bc.broadcast_leads(self._events(touched), self._profiles(touched), self.settings,
+                                       self.since, self.excluded, self.calendar)
+            out = customer_bucket(fresh, self.buckets).select(*_LEADS_STORED.fieldNames())
+            (rebalanced(out, ["dataset", "bucket"]).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "bucket").parquet(self.leads_path))
+        self._log(batch_id)
+        return self.read()
 
 
 # ---------------------------------------------------------------------------

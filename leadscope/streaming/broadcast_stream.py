@@ -47,7 +47,7 @@ def run_to_end(spark: SparkSession, events_source: str, store: BroadcastLeadStor
     """Consume everything available, then return the stored lead table."""
     q = start_broadcast_leads_stream(spark, events_source, store, checkpoint, True, max_files_per_trigger)
     q.awaitTermination()
-    return store.leads.read()
+    return store.read()
 
 
 def stream_paths(root: str) -> tuple[str, str]:
