@@ -4,30 +4,29 @@ New crm_events rows (and, optionally, new profile versions) are appended to
 stored history tables, idempotently by event id / row content.  Histories and
 the lead table are partitioned by dataset and a hash bucket of the customer.
 A merge recomputes, from full history, every customer of the buckets the new
-rows touch and replaces exactly those lead partitions (dynamic partition
-overwrite); untouched partitions are not read or rewritten.  Because leads
-are a deterministic function of all rows received so far, repeated and late
-events (older timestamps) give the same table as if they had arrived in
-time, and a merge stopped half way is completed by its rerun.  A batch log
-records finished merges, so a repeated batch changes nothing.
+rows touch (history reads are pruned to those partitions) and commits a new
+snapshot of the lead table: recomputed buckets plus the untouched rows of the
+previous snapshot.  Nothing already written is modified or removed.  Because
+leads are a deterministic function of all rows received so far, repeated and
+late events (older timestamps) give the same table as if they had arrived in
+time; a merge stopped before its commit is redone by its rerun, and a
+committed batch id is never applied twice.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.time import BusinessCalendar
 from ..session import checkpoint_root
 from ..sources.ingest import _row_id
 from ..sources.schemas import CRM_EVENTS, LEAD_PROFILES
-from ..sources.store import append_new, read_or_empty, rebalanced
+from ..sources.store import SnapshotTable, append_new, read_or_empty, rebalanced
 from . import broadcast as bc
 
 KEYS = bc.KEYS
@@ -35,7 +34,6 @@ LEADS_SCHEMA = bc.LEADS_SCHEMA
 _EVENTS_STORED = StructType(list(CRM_EVENTS.fields) + [StructField("bucket", IntegerType())])
 _PROFILES_STORED = StructType(list(LEAD_PROFILES.fields) + [StructField("bucket", IntegerType())])
 _LEADS_STORED = StructType(list(LEADS_SCHEMA.fields) + [StructField("bucket", IntegerType())])
-_BATCH_LOG_SCHEMA = "batch_id string"
 # Customer hash buckets per dataset; a merge reads and rewrites only the
 # buckets its rows touch, so more buckets mean smaller merges.
 DEFAULT_BUCKETS = 64
@@ -64,23 +62,12 @@ class BroadcastLeadStore:
         self.events_path = os.path.join(root, "event_history")
         self.profiles_path = os.path.join(root, "profile_history")
         self.static_profiles = static_profiles
-        self.leads_path = os.path.join(root, "leads")
-        self.log_path = os.path.join(root, "_batches")
+        self.leads = SnapshotTable(spark, os.path.join(root, "leads"), _LEADS_STORED,
+                                   partition_by=["dataset", "bucket"])
 
     def read(self) -> DataFrame:
         """The stored lead table."""
-        return read_or_empty(self.spark, self.leads_path, _LEADS_STORED).select(*LEADS_SCHEMA.fieldNames())
-
-    def processed_batches(self) -> set[str]:
-        try:
-            log = self.spark.read.schema(_BATCH_LOG_SCHEMA).option("recursiveFileLookup", True).json(self.log_path)
-            return {r.batch_id for r in log.collect()}
-        except AnalysisException:
-            return set()
-
-    def _log(self, batch_id: str) -> None:
-        self.spark.createDataFrame([(batch_id,)], _BATCH_LOG_SCHEMA).coalesce(1).write.json(
-            os.path.join(self.log_path, uuid.uuid4().hex))
+        return self.leads.read().select(*LEADS_SCHEMA.fieldNames())
 
     def _events(self, touched: DataFrame) -> DataFrame:
         stored = read_or_empty(self.spark, self.events_path, _EVENTS_STORED)
@@ -110,7 +97,7 @@ class BroadcastLeadStore:
     def apply(self, batch_id: str, events: DataFrame | None = None,
               profiles: DataFrame | None = None) -> DataFrame:
         """Merge one batch of new rows; returns the stored lead table."""
-        if batch_id in self.processed_batches():
+        if batch_id in self.leads.processed_batches():
             return self.read()
         touched_keys = []
         if events is not None:
@@ -119,17 +106,20 @@ class BroadcastLeadStore:
         if profiles is not None:
             self._append_profiles(profiles)
             touched_keys.append(profiles.select("dataset", "internal_customer_id"))
-        if touched_keys:
-            keys = touched_keys[0]
-            for t in touched_keys[1:]:
-                keys = keys.unionByName(t)
-            touched = customer_bucket(keys, self.buckets).select("dataset", "bucket").distinct().checkpoint()
-            fresh = bc.broadcast_leads(self._events(touched), self._profiles(touched), self.settings,
-                                       self.since, self.excluded, self.calendar)
-            out = customer_bucket(fresh, self.buckets).select(*_LEADS_STORED.fieldNames())
-            (rebalanced(out, ["dataset", "bucket"]).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "bucket").parquet(self.leads_path))
-        self._log(batch_id)
+        if not touched_keys:
+            return self.read()
+        keys = touched_keys[0]
+        for t in touched_keys[1:]:
+            keys = keys.unionByName(t)
+        touched = customer_bucket(keys, self.buckets).select("dataset", "bucket").distinct().checkpoint()
+        fresh = bc.broadcast_leads(self._events(touched), self._profiles(touched), self.settings,
+                                   self.since, self.excluded, self.calendar)
+        fresh = customer_bucket(fresh, self.buckets).select(*_LEADS_STORED.fieldNames())
+
+        def build(current: DataFrame) -> DataFrame:
+            return current.join(touched, ["dataset", "bucket"], "left_anti").unionByName(fresh)
+
+        self.leads.merge(batch_id, build)
         return self.read()
 
 

@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows as CSV part files with a header row, UTF-8, no index column.
 
+    The target folder must not exist yet: an export never replaces files.
+
     Each task writes its own part file, so the export never funnels all rows
     through one task; readers concatenate the parts (each has a header).
     """

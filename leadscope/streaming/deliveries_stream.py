@@ -4,24 +4,24 @@ Every micro-batch appends its unseen deliveries to a stored delivery table
 (partitioned by dataset and UTC date, one row per delivery_id) and recounts
 only the (dataset, date) partitions it touched, which partition pruning
 reads alone.  Counts per (dataset, date, metric) are distinct delivery ids,
-null metric kept as its own group.  The recount replaces exactly those days
-in the count table (dynamic partition overwrite); counts are a function of
-the stored deliveries, so restarts and repeated deliveries never double
-count, and a batch log makes a replayed micro-batch a no-op.
+null metric kept as its own group.  The recount replaces those days in a new
+committed snapshot of the count table (nothing written is modified); counts
+are a function of the stored deliveries, so restarts and repeated deliveries
+never double count, and a committed micro-batch is never applied twice.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
+
+from ..session import checkpoint_root
 
 from ..sources.schemas import MAIL_DELIVERIES
-from ..sources.store import append_new, read_or_empty, rebalanced
+from ..sources.store import SnapshotTable, append_new, read_or_empty
 from ..sources.tables import stream_location
 
 COUNTS_SCHEMA = StructType([StructField("dataset", StringType()), StructField("date", DateType()),
@@ -33,35 +33,24 @@ DAY = ["dataset", "date"]
 class DailyDeliveryCounts:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        checkpoint_root(spark)
         self.deliveries_path = os.path.join(root, "deliveries")
-        self.counts_path = os.path.join(root, "daily_counts")
-        self.log_path = os.path.join(root, "_batches")
+        self.counts = SnapshotTable(spark, os.path.join(root, "daily_counts"), COUNTS_SCHEMA, ["dataset"])
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.counts_path, COUNTS_SCHEMA).select(*COUNTS_SCHEMA.fieldNames())
-
-    def processed_batches(self) -> set[str]:
-        try:
-            log = self.spark.read.schema("batch_id string").option("recursiveFileLookup", True).json(self.log_path)
-            return {r.batch_id for r in log.collect()}
-        except AnalysisException:
-            return set()
+        return self.counts.read()
 
     def apply(self, batch_id: str, batch: DataFrame) -> DataFrame:
-        if batch_id in self.processed_batches():
+        if batch_id in self.counts.processed_batches():
             return self.read()
         batch = batch.select(*MAIL_DELIVERIES.fieldNames()).dropDuplicates(["delivery_id"]) \
             .withColumn("date", F.to_date("created_at"))
         append_new(batch, self.deliveries_path, ["delivery_id"], DAY, _STORED)
-        touched = batch.select(*DAY).distinct()
+        touched = batch.select(*DAY).distinct().checkpoint()
         stored = read_or_empty(self.spark, self.deliveries_path, _STORED)
         recount = (stored.join(touched, DAY, "left_semi")
                    .groupBy("dataset", "date", "metric").agg(F.count_distinct("delivery_id").alias("n")))
-        (rebalanced(recount.select(*COUNTS_SCHEMA.fieldNames()), DAY).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*DAY).parquet(self.counts_path))
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1).write.json(
-            os.path.join(self.log_path, uuid.uuid4().hex))
-        return self.read()
+        return self.counts.merge(batch_id, lambda cur: cur.join(touched, DAY, "left_anti").unionByName(recount))
 
 
 def run_to_end(spark: SparkSession, source: str, root: str, checkpoint: str,
