@@ -1,4 +1,4 @@
-"""Column functions against hand-computed cases and a brute-force reference."""
+"""Column functions against hand-computed cases and a day-by-day brute force."""
 
 from datetime import date, datetime, timedelta
 
