@@ -22,7 +22,6 @@ from ..functions.text import lower_trim
 from ..functions.time import (BusinessCalendar, business_minutes, wall_clock, weekday_name,
                               with_business_minutes)
 from ..operators.asof import first_after_anchor
-from ..operators.relational import latest_by_key
 from ..sources import tables
 from ..sources.brands import brand_specs, broadcast_brands
 from ..sources.schemas import BRAND_SETTINGS
