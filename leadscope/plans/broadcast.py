@@ -253,9 +253,10 @@ def broadcast_leads_frame(spark: SparkSession, base: str, since=DEFAULT_SINCE,
 def broadcast_leads_job(spark: SparkSession, base: str, since=DEFAULT_SINCE,
                         excluded_agents: Sequence[str] = DEFAULT_EXCLUDED_AGENTS,
                         out: str | None = None) -> DataFrame:
-    """All brands in one job: brands whose inputs fail to open are left out (see
-    ``brand_load_errors``), the rest run; fails only when none loads.  The
-    result is written partitioned by dataset and returned from the written table."""
+    """All brands in one job: brands whose inputs fail to open are left out, the
+    rest run; fails only when none loads.  The result is written partitioned by
+    dataset, one status row per brand (loaded, error text) beside it in
+    ``<out>_brand_status``, and the written result is returned."""
     from ..session import work_dir
     from ..sources.brands import check_brand_inputs, require_some_loaded
     events, profiles, settings = _inputs(spark, base)
@@ -265,6 +266,8 @@ def broadcast_leads_job(spark: SparkSession, base: str, since=DEFAULT_SINCE,
                             excluded_agents)
     out = out or work_dir(spark, "broadcast_leads")
     leads.write.mode("errorifexists").partitionBy("dataset").parquet(out)
+    spark.createDataFrame(status, "brand string, dataset string, loaded boolean, error string") \
+        .coalesce(1).write.mode("errorifexists").parquet(f"{out}_brand_status")
     return spark.read.schema(LEADS_SCHEMA).parquet(out).select(*LEAD_COLUMNS)
 
 
