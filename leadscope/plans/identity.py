@@ -5,7 +5,9 @@ Connected components by minimum-label propagation over the bipartite graph
 customer - link key.  Each round takes, per link key, the smallest label of
 its customers and gives every customer the smallest label of its keys; both
 steps are ``min`` aggregates, which combine map-side, so a key shared by a
-very large number of customers does not overload one task.  Rounds repeat
+very large number of customers does not overload one task.  Each round also
+jumps one pointer (a customer takes the label of its label), so long chains
+converge in far fewer rounds.  Rounds repeat
 until no label changes; every round is checkpointed to the shared checkpoint
 folder so lineage stays short and a lost executor recomputes one round only.
 """
@@ -43,8 +45,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     for _ in range(max_rounds):
         key_min = edges.join(labels, "internal_customer_id").groupBy("key").agg(F.min("label").alias("kmin"))
         offered = edges.join(key_min, "key").groupBy("internal_customer_id").agg(F.min("kmin").alias("offer"))
-        new = (labels.join(offered, "internal_customer_id", "left")
-               .select("internal_customer_id", F.least("label", F.coalesce("offer", "label")).alias("label"))
+        step = (labels.join(offered, "internal_customer_id", "left")
+                .select("internal_customer_id", F.least("label", F.coalesce("offer", "label")).alias("label")))
+        # Pointer jumping: a label is itself a customer id, so take its label too;
+        # chains then shrink geometrically instead of by one hop per round.
+        jump = step.select(F.col("internal_customer_id").alias("label"), F.col("label").alias("hop"))
+        new = (step.join(jump, "label", "left")
+               .select("internal_customer_id", F.least("label", F.coalesce("hop", "label")).alias("label"))
                .checkpoint())
         changed = new.join(labels.withColumnRenamed("label", "old"), "internal_customer_id") \
             .where(F.col("label") != F.col("old")).limit(1).count()

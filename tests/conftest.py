@@ -13,7 +13,8 @@ if ROOT not in sys.path:
 def spark():
     from leadscope.session import build_session
     ckpt = tempfile.mkdtemp(prefix="leadscope-test-ckpt-")
-    s = build_session("local[4]", shuffle_partitions=4, extra={"spark.checkpoint.dir": ckpt})
+    s = build_session("local[4]", shuffle_partitions=4,
+                      extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

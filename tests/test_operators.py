@@ -130,3 +130,16 @@ def test_value_counts_filter_in_and_shown_total(spark):
     assert filter_in(df, {"x": None}).count() == 5
     kept = with_shown_total(df.where("y > 2"), df).select("shown", "total").distinct().collect()
     assert [tuple(r) for r in kept] == [(3, 5)]
+
+
+def test_connected_components_long_chain(spark):
+    # a path of 60 customers linked pairwise through shared keys, ids shuffled
+    rnd = random.Random(2)
+    nodes = [f"n{i:03d}" for i in range(60)]
+    order = nodes[:]
+    rnd.shuffle(order)
+    edges = [(order[i], f"k{i}") for i in range(59)] + [(order[i + 1], f"k{i}") for i in range(59)]
+    ndf = spark.createDataFrame([(n,) for n in nodes], "internal_customer_id string")
+    edf = spark.createDataFrame(edges, "internal_customer_id string, key string")
+    labels = {r.label for r in connected_components(ndf, edf, max_rounds=60).collect()}
+    assert labels == {"n000"}
