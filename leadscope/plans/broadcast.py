@@ -57,8 +57,9 @@ def since_instant(since: str | datetime) -> Column:
 class BroadcastConfig:
     """Settings of the broadcasting brands, read once.
 
-    ``frame`` is a local relation built from the collected rows, so joining
-    it is a broadcast hash join that never rescans the settings table.
+    ``frame`` is a small frame built from the collected (size-checked) rows
+    and marked for broadcast, so every join with it is a broadcast hash join
+    and the settings table is read once per query.
     """
 
     def __init__(self, settings: DataFrame):
