@@ -145,3 +145,17 @@ def test_union_brands_and_optional_columns(spark, small, scratch):
     rows, status = load_brand_tables(spark, small, specs, "crm_events")
     assert rows.count() == tables.crm_events(spark, small).count()
     assert status.where("loaded").count() == len(specs)
+
+
+def test_uncommitted_snapshot_is_ignored_and_redone(spark, small, scratch):
+    raw = tables.crm_folders(spark, small)
+    first, second = _split(raw, 2, "c")
+    store = folders.folder_store(spark, os.path.join(scratch, "folders_stop"))
+    folders.upsert_folders(store, first, "first")
+    before = store.read().toPandas()
+    # a merge that stopped after writing its data but before its commit record
+    os.makedirs(os.path.join(store.root, "snapshots"), exist_ok=True)
+    raw.limit(3).write.parquet(os.path.join(store.root, "snapshots", "00000002-stopped"))
+    assert rows(store.read().toPandas()) == rows(before)
+    folders.upsert_folders(store, second, "second")
+    _same(store.read(), folders.current_folders(raw))
