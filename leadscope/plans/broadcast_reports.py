@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.rules import BUCKET_ORDER, bucket_ord
-from ..operators.relational import filter_in, pct, share_of, value_counts, with_shown_total
+from ..functions.rules import BUCKET_ORDER
+from ..operators.relational import filter_in, pct, value_counts, with_shown_total
 from ..operators.stats import distinct_count_approx, median_from_counts
 from ..session import work_dir
 from ..sources import sinks, tables
@@ -91,11 +91,25 @@ def brand_response_long(leads: DataFrame) -> DataFrame:
         .select("dataset", "estado", F.col("count").cast("long").alias("count"))
 
 
+def _bucket_counts(leads: DataFrame, by: str) -> DataFrame:
+    """Rows per (by, bucket) that occurs, with the group's total, in one aggregation.
+
+    Buckets are a fixed list of labels, so each is a conditional count of one
+    ``groupBy(by)``; ``stack`` turns them into rows.  No window, one shuffle.
+    """
+    b = F.col("bucket_respuesta")
+    g = leads.groupBy(by).agg(_count().alias("_n"),
+                              *[F.count_if(b == label).alias(f"_b{i}") for i, label in enumerate(BUCKET_ORDER, 1)])
+    stack = ", ".join(f"'{label}', {i}, _b{i}" for i, label in enumerate(BUCKET_ORDER, 1))
+    return (g.selectExpr(by, "_n", f"stack({len(BUCKET_ORDER)}, {stack}) as (bucket_respuesta, ord, count)")
+            .where(F.col("count") > 0))
+
+
 def brand_buckets(leads: DataFrame) -> DataFrame:
     """Bucket counts per brand with share of the brand's leads and bucket order."""
-    g = leads.groupBy("dataset", "bucket_respuesta").agg(_count().alias("count"))
-    return share_of(g, "count", ["dataset"]).select(
-        "dataset", "bucket_respuesta", bucket_ord("bucket_respuesta").alias("ord"), "count", "pct")
+    return _bucket_counts(leads, "dataset").select(
+        "dataset", "bucket_respuesta", F.col("ord").cast("int"), F.col("count").cast("long"),
+        pct(F.col("count"), F.col("_n")).alias("pct"))
 
 
 def agent_top_responses(leads: DataFrame, excluded_agents: Sequence[str] = bc.DEFAULT_EXCLUDED_AGENTS,
@@ -163,8 +177,9 @@ def objection_distribution(leads: DataFrame) -> DataFrame:
 
 def buckets_by_weekday(leads: DataFrame) -> DataFrame:
     """Bucket counts per broadcast weekday with share of that weekday's leads."""
-    g = leads.groupBy("dia_semana_difusion", "bucket_respuesta").agg(_count().alias("n"))
-    return share_of(g, "n", ["dia_semana_difusion"])
+    return _bucket_counts(leads, "dia_semana_difusion").select(
+        "dia_semana_difusion", "bucket_respuesta", F.col("count").cast("long").alias("n"),
+        pct(F.col("count"), F.col("_n")).alias("pct"))
 
 
 def broadcast_daily(leads: DataFrame) -> DataFrame:
