@@ -143,3 +143,31 @@ def test_connected_components_long_chain(spark):
     edf = spark.createDataFrame(edges, "internal_customer_id string, key string")
     labels = {r.label for r in connected_components(ndf, edf, max_rounds=60).collect()}
     assert labels == {"n000"}
+
+
+def test_broadcast_leads_with_one_customer_holding_a_third(spark, small):
+    from leadscope.operators.asof import heavy_keys
+    from leadscope.plans import broadcast
+    from leadscope.sources import tables
+    events, prof, settings = (tables.crm_events(spark, small), tables.lead_profiles(spark, small),
+                              tables.brand_settings(spark, small))
+    leads = broadcast.broadcast_leads(events, prof, settings, rows_per_task=None)
+    hot = leads.where("respondio_agente = 1").orderBy("dataset", "internal_customer_id").first()
+    n = events.count()
+    # Made-up replies for the test: copies of the hot customer's events with new ids
+    # and later times, until that customer holds about a third of all rows.
+    base = events.where((F.col("dataset") == hot.dataset) & (F.col("internal_customer_id") == hot.internal_customer_id))
+    copies = max(1, (n // 2) // max(1, base.count()))
+    extra = (base.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+             .select(F.concat(F.col("event_id"), F.lit("_"), F.col("_i").cast("string")).alias("event_id"),
+                     "dataset", "internal_customer_id",
+                     (F.col("timestamp") + F.expr("make_dt_interval(0, 0, 0, _i + 1)")).alias("timestamp"),
+                     "name", "data"))
+    skewed = events.unionByName(extra)
+    keys = ["dataset", "internal_customer_id"]
+    found = heavy_keys(skewed.select(*keys), keys, rows_per_task=200, sample_fraction=0.2)
+    assert found is not None
+    assert (hot.dataset, hot.internal_customer_id) in {(r.dataset, r.internal_customer_id) for r in found.collect()}
+    plain = broadcast.broadcast_leads(skewed, prof, settings, rows_per_task=None)
+    salted = broadcast.broadcast_leads(skewed, prof, settings, rows_per_task=200)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
