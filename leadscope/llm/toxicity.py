@@ -1,11 +1,12 @@
 """Grade how toxic texts are, by cumulative-link ordinal regression on the words they contain.
 
-One weight per word moves a text along a single scale; ordered thresholds cut
+Features are whole words and beginnings of words, as insults are inflected and
+compounded.  One weight per feature moves a text along a single scale; ordered thresholds cut
 the scale into grades: P(grade > k) = sigmoid(score - threshold k).  The sum of
 these chances over all k is the expected severity.
 
 Labels say only whether a text is toxic.  Toxic texts are graded by how many of
-the words that mark toxic texts they hold: a few (1) or many (2).
+the features that mark toxic texts they hold: a few (1) or many (2).
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadscope.llm.common import documents, texts
+from leadscope.llm.common import Memo, documents, texts
 
 WORDS = re.compile(r"[^\W\d_]+")
 
@@ -28,19 +30,34 @@ def words_of(text: str) -> set[str]:
     return set(WORDS.findall(text.lower()))
 
 
+def features_of(word: str) -> list[str]:
+    """The word itself, and its beginnings of 4 to 6 letters, which end in "~"."""
+    return [word, *(word[:size] + "~" for size in (4, 5, 6) if len(word) >= size)]
+
+
 @dataclass
 class OrdinalModel:
-    """Weights of the words in the vocabulary, and the thresholds in rising order."""
+    """Weights of the features in the vocabulary, and the thresholds in rising order."""
 
     weights: dict[str, float]
     thresholds: np.ndarray
 
-    def severity(self, text: str) -> float:
-        known = self.weights.keys() & words_of(text)
-        return float(self._above(sum(self.weights[w] for w in sorted(known))).sum())
+    def __post_init__(self):
+        self.known = Memo(self._known)
+
+    def __getstate__(self):
+        return self.weights, self.thresholds
 
-    def _above(self, score) -> np.ndarray:
-        return 1 / (1 + np.exp(np.clip(self.thresholds - np.asarray(score)[..., None], -50, 50)))
+    def __setstate__(self, state):
+        self.__init__(*state)
+
+    def _known(self, word: str) -> list[str]:
+        return [x for x in features_of(word) if x in self.weights]
+
+    def severity(self, text: str) -> float:
+        found = set(chain.from_iterable(filter(None, map(self.known.__getitem__, words_of(text)))))
+        score = sum(self.weights[x] for x in sorted(found))
+        return float((1 / (1 + np.exp(np.clip(self.thresholds - score, -50, 50)))).sum())
 
 
 def fit_ordinal(found: list[np.ndarray], grades: np.ndarray, vocabulary: list[str], rounds: int = 400, rate: float = 0.5, shrink: float = 1e-3) -> OrdinalModel:
@@ -73,12 +90,13 @@ def fit_ordinal(found: list[np.ndarray], grades: np.ndarray, vocabulary: list[st
     return OrdinalModel(dict(zip(vocabulary, state[:size].tolist())), thresholds)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_bytes: int = 20_000, most_words: int = 2000) -> OrdinalModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_bytes: int = 20_000, most_features: int = 2000, least_difference: float = 5.0) -> OrdinalModel:
     """Fit on at most ``most_rows`` labelled texts of up to ``most_bytes`` bytes, chosen by a hash of their id.
 
-    Toxic and other texts get half of the places each.  Words enter the
-    vocabulary if at least three of the texts have them, the ``most_words``
-    that tell the two kinds apart best.  Labels and texts that are null are
+    Toxic and other texts get half of the places each.  A feature enters the
+    vocabulary if at least three of the texts have it and its share differs
+    between the two kinds by ``least_difference`` standard errors; of more than
+    ``most_features``, those that differ most.  Labels and texts that are null are
     not used.  Without examples of both kinds, every text has severity 0.
     """
     labelled = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -87,7 +105,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, mo
     toxic = np.array([row.toxic for row in sample], np.int64)
     if not 0 < toxic.sum() < len(toxic):
         return OrdinalModel({}, np.array([50.0]))
-    words = [words_of(row.text) for row in sample]
+    words = [set(chain.from_iterable(map(features_of, words_of(row.text)))) for row in sample]
     kinds = [Counter(w for ws, t in zip(words, toxic) if t == kind for w in ws) for kind in (0, 1)]
     totals = [int((toxic == kind).sum()) for kind in (0, 1)]
 
@@ -97,8 +115,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, mo
         return (kinds[1][word] / totals[1] - kinds[0][word] / totals[0]) / np.sqrt(share * (1 - share + 1e-9) * (1 / totals[0] + 1 / totals[1]))
 
     scored = {w: tells(w) for w in kinds[0].keys() | kinds[1].keys() if kinds[0][w] + kinds[1][w] >= 3}
-    vocabulary = sorted(scored, key=lambda w: (-abs(scored[w]), w))[:most_words]
-    marks = {w for w in vocabulary if scored[w] > 6}
+    vocabulary = sorted((w for w in scored if abs(scored[w]) >= least_difference), key=lambda w: (-abs(scored[w]), w))[:most_features]
+    marks = {w for w in vocabulary if scored[w] > 0}
     held = np.array([len(marks & ws) for ws in words])
     many = max(2, np.median(held[toxic == 1]) + 1)
     place = {w: i for i, w in enumerate(vocabulary)}
