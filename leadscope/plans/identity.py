@@ -1,14 +1,8 @@
 """Customer identity groups: customer ids linked through a shared phone number
 (digits only) or a shared chat user, across brands, grouped transitively.
 
-Connected components by alternating large-star / small-star contraction
-(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) on the
-customer graph, where customers sharing a key are linked to the key's
-smallest customer.  Every step is a ``min`` aggregate per node plus a join,
-so a key or customer with a huge number of links is pre-reduced map-side.
-Rounds repeat until the edge set stops changing (O(log^2 n) rounds); every
-round is checkpointed to the shared checkpoint folder so lineage stays short
-and a lost executor recomputes one round only.
+Customers that share a key are linked to the key's smallest customer; the groups
+are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -17,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import digits_only
-from ..session import checkpoint_root
+from ..operators.graph import component_roots
 from ..sources import tables
 
-MAX_ROUNDS = 200
-
 
 def link_keys(profiles: DataFrame) -> DataFrame:
     """Distinct (customer, key) pairs: 'p:' + phone digits, 'c:' + chat user; empty values skipped."""
@@ -35,53 +27,16 @@ def link_keys(profiles: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()).distinct())
 
 
-def _stars(edges: DataFrame, large: bool) -> DataFrame:
-    """One large-star or small-star step over undirected edges (u, v), u != v.
-
-    Large-star links every larger neighbour of u to the smallest node of u's
-    closed neighbourhood; small-star links u and its smaller neighbours to the
-    smallest of them.  Both are a ``min`` aggregate per node and a join.
-    """
-    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    if large:
-        m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        out = both.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    else:
-        smaller = both.where(F.col("v") < F.col("u"))
-        m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-        out = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
-            .unionByName(m.select("u", F.col("m").alias("v")))
-    out = out.where(F.col("u") != F.col("v"))
-    return out.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) with label = smallest node of its component; ``edges`` are (node, key).
 
-    Customers sharing a key are first linked to the key's smallest customer
-    (a star per key, never all pairs); the customer graph is then contracted
-    by alternating large-star and small-star steps until it stops changing,
-    which takes O(log^2 n) rounds.  At that point every node hangs directly
-    off the smallest node of its component.
+    Customers sharing a key are linked to the key's smallest customer: a star
+    per key, never all pairs.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
     key_min = edges.groupBy("key").agg(F.min("internal_customer_id").alias("kmin"))
-    graph = (edges.join(key_min, "key")
-             .where(F.col("internal_customer_id") != F.col("kmin"))
-             .select(F.least("internal_customer_id", "kmin").alias("u"),
-                     F.greatest("internal_customer_id", "kmin").alias("v"))
-             .distinct().checkpoint())
-    for _ in range(max_rounds):
-        nxt = _stars(_stars(graph, large=True), large=False).checkpoint()
-        changed = nxt.exceptAll(graph).limit(1).count() + graph.exceptAll(nxt).limit(1).count()
-        graph = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    root = graph.groupBy(F.col("v").alias("internal_customer_id")).agg(F.min("u").alias("root"))
-    return (nodes.join(root, "internal_customer_id", "left")
+    links = edges.join(key_min, "key").select(F.col("internal_customer_id").alias("u"), F.col("kmin").alias("v"))
+    roots = component_roots(links).withColumnRenamed("node", "internal_customer_id")
+    return (nodes.join(roots, "internal_customer_id", "left")
             .select("internal_customer_id", F.coalesce("root", "internal_customer_id").alias("label")))
 
 
