@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import digits_only
-from ..operators.graph import component_roots
+from ..operators.graph import MAX_ROUNDS, component_roots
 from ..sources import tables
 
 
@@ -27,7 +27,7 @@ def link_keys(profiles: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, label) with label = smallest node of its component; ``edges`` are (node, key).
 
     Customers sharing a key are linked to the key's smallest customer: a star
@@ -35,7 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     key_min = edges.groupBy("key").agg(F.min("internal_customer_id").alias("kmin"))
     links = edges.join(key_min, "key").select(F.col("internal_customer_id").alias("u"), F.col("kmin").alias("v"))
-    roots = component_roots(links).withColumnRenamed("node", "internal_customer_id")
+    roots = component_roots(links, max_rounds).withColumnRenamed("node", "internal_customer_id")
     return (nodes.join(roots, "internal_customer_id", "left")
             .select("internal_customer_id", F.coalesce("root", "internal_customer_id").alias("label")))
 
