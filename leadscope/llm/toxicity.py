@@ -60,7 +60,7 @@ class OrdinalModel:
         return float((1 / (1 + np.exp(np.clip(self.thresholds - score, -50, 50)))).sum())
 
 
-def fit_ordinal(found: list[np.ndarray], grades: np.ndarray, vocabulary: list[str], rounds: int = 400, rate: float = 0.5, shrink: float = 1e-3) -> OrdinalModel:
+def fit_ordinal(found: list[np.ndarray], grades: np.ndarray, vocabulary: list[str], rounds: int = 400, rate: float = 0.5, shrink: float = 5e-4) -> OrdinalModel:
     """Maximum likelihood by gradient descent (Adam).  ``found`` has the vocabulary indices in each text.
 
     The thresholds are a first one and positive steps, so they stay in order.
@@ -141,6 +141,19 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel, reject_from: float = 0.
     return texts(docs).mapInArrow(run, "doc_id long, severity double").withColumn("toxic", F.col("severity") >= reject_from)
 
 
+def without_toxic(docs: DataFrame, model: OrdinalModel, reject_from: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text has a severity below ``reject_from``, with all their columns.  Null texts stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    texts(docs)  # as it tells the Python workers where this package is
+
+    def run(batches):
+        model = shared.value
+        for batch in batches:
+            yield batch.filter(pa.array([model.severity(text.as_py() or "") < reject_from for text in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Severity of all documents, by a model fitted on the labelled ones."""
     docs = documents(spark, folder)
