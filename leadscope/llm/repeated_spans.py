@@ -81,13 +81,13 @@ def repeated_starts(stretches: list[bytes], weights: np.ndarray, window: int) ->
     text = np.frombuffer(b"".join(x + bytes([BORDER]) for x in stretches), np.uint8)
     size = len(text)
     place = _sorted_rotations(text)  # of each rotation in sorted order
-    order = np.empty(size, np.int64)
-    order[place] = np.arange(size)
+    order = np.empty(size, np.int32)
+    order[place] = np.arange(size, dtype=np.int32)
     before = place[order - 1]  # of the rotation with one more byte in front
     letter = text[order - 1]
-    by_letter = np.argsort(letter, kind="stable")
+    by_letter = np.argsort(letter, kind="stable")  # a radix sort, as these are bytes
     same = letter[by_letter][1:] == letter[by_letter][:-1]
-    following, previous = np.full(size, size), np.full(size, -1)  # the next and last place with this letter in front
+    following, previous = np.full(size, size, np.int32), np.full(size, -1, np.int32)  # the next and last place with this letter in front
     following[by_letter[:-1][same]] = by_letter[1:][same]
     previous[by_letter[1:][same]] = by_letter[:-1][same]
 
@@ -116,20 +116,28 @@ def repeated_starts(stretches: list[bytes], weights: np.ndarray, window: int) ->
 
 
 def _sorted_rotations(text: np.ndarray) -> np.ndarray:
-    """The place of each rotation of the text among all, by doubling the length that is sorted."""
+    """The place of each rotation of the text among all, by doubling the length that is sorted.
+
+    Equal ones share their first place until a greater length tells them apart;
+    only those are sorted again.
+    """
+    size = len(text)
     key = text.astype(np.uint64)
     for length in (1, 2, 4):
         key = key << np.uint64(8 * length) | np.roll(key, -length)
-    length = 8
+    place, open_, slots, length = np.empty(size, np.int64), np.arange(size, dtype=np.int32), np.arange(size, dtype=np.int32), 8
     while True:
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        if rank[order[-1]] == len(text) - 1 or length >= len(text):
-            rank[order] = np.arange(len(text))
-            return rank
-        key = rank * len(text) + np.roll(rank, -length)
+        order = np.argsort(key)
+        open_, key = open_[order], key[order]
+        new = np.append(True, key[1:] != key[:-1])
+        place[open_] = slots[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
+        tied = ~(new & np.append(new[1:], True))
+        open_, slots = open_[tied], slots[tied]
+        if not len(open_) or length >= size:
+            place[open_] = slots
+            return place
+        ahead = open_ + length
+        key = place[open_] * size + place[np.where(ahead >= size, ahead - size, ahead)]
         length *= 2
 
 
@@ -196,18 +204,22 @@ def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, sh
     wanted = (
         seen.join(repeated.select("anchor", (F.col("texts") > most_texts).alias("frequent")), "anchor")
         .groupBy("key", "doc", "copies").agg(F.collect_list(F.when(~F.col("frequent"), F.col("anchor"))).alias("rare"), F.collect_list(F.when(F.col("frequent"), F.col("anchor"))).alias("frequent")))
-    candidates = long_rows.select("key", "doc", "text").join(wanted, ["key", "doc"]).dropDuplicates(["key"]).checkpoint()
+    candidates = long_rows.select("key", "doc", "text").join(wanted, ["key", "doc"]).dropDuplicates(["key", "doc"]).checkpoint()
 
     def stretches_of(batches):
         for batch in batches:
-            for key, text, copies, rare in zip(batch["key"], batch["text"], batch["copies"], batch["rare"]):
-                data = text.as_py().encode()
-                found, first, last = anchors(np.frombuffer(data, np.uint8), window)
-                here = np.flatnonzero(np.isin(found, rare.values.to_numpy()))
-                if len(here):
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(found[here]), pa.array([data[first[i]:last[i] + window] for i in here], pa.binary()), pa.array(np.repeat(copies.as_py(), len(here))),
-                        pa.array([key.as_py()] * len(here), pa.binary()), pa.array(first[here])], ["anchor", "stretch", "copies", "key", "first"])
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                found, cut, starts = [], [], []
+                for text, rare in zip(part["text"], part["rare"]):
+                    data = text.as_py().encode()
+                    values, first, last = anchors(np.frombuffer(data, np.uint8), window)
+                    here = np.flatnonzero(np.isin(values, rare.values.to_numpy()))
+                    found.append(values[here])
+                    starts.append(first[here])
+                    cut += [data[a:b] for a, b in zip(first[here].tolist(), (last[here] + window).tolist())]
+                owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(cut, pa.binary()), part["copies"].take(owner), part["key"].take(owner), pa.array(np.concatenate(starts))], ["anchor", "stretch", "copies", "key", "first"])
 
     stretches = candidates.where(F.size("rare") > 0).select("key", "text", "copies", "rare").mapInArrow(stretches_of, "anchor long, stretch binary, copies long, key binary, first long")
 
@@ -269,6 +281,6 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is left without repeated strings of 400 bytes."""
     docs = documents(spark, folder)
     changed = cut_repeats(docs).drop("kept_text")
-    return texts(docs).join(changed, text_key("text") == F.col("key"), "left").select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
-        F.coalesce(F.sha2("kept", 256), F.sha2("text", 256)).alias("kept_sha256"))
+    rows = texts(docs).select("doc_id", text_key("text").alias("key"), F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256"))
+    changed = changed.select("key", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return rows.join(changed, "key", "left").select("doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"))
