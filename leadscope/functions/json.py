@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 
 def parse_payload(c: Column | str) -> Column:
-    """VARIANT of the JSON text, or null when the text is null or not valid JSON."""
-    return F.try_parse_json(F.col(c) if isinstance(c, str) else c)
+    """VARIANT of the JSON text, or null when the text is null or not valid JSON.
+
+    The parser stops after the first value.  As the only element of a list, the
+    text is valid only if nothing follows that value.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_valid(c: Column | str) -> Column:

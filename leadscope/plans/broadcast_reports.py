@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import BUCKET_ORDER
 from ..operators.relational import filter_in, pct, value_counts, with_shown_total
 from ..operators.stats import distinct_count_approx, median_from_counts
-from ..session import work_dir
+from ..session import checkpoint_root, work_dir
 from ..sources import sinks, tables
 from . import broadcast as bc
 
@@ -134,7 +134,7 @@ def agent_summary(leads: DataFrame, excluded_agents: Sequence[str] = bc.DEFAULT_
     r = _responded(leads, excluded_agents).where(F.col("agente_respuesta").isNotNull())
     return r.groupBy(F.col("agente_respuesta").alias("agente")).agg(
         _count().alias("respuestas"),
-        F.bround(F.avg(F.col("minutos_habiles_respuesta") / 60.0), 1).alias("tiempo_prom_h"))
+        F.bround(F.sum("minutos_habiles_respuesta") / (60 * F.count("minutos_habiles_respuesta")), 1).alias("tiempo_prom_h"))
 
 
 def no_response_kpis(leads: DataFrame) -> DataFrame:
@@ -378,10 +378,9 @@ def broadcast_detail_export_job(spark: SparkSession, base: str, buckets: Sequenc
                                 datasets: Sequence[str] | None = None, out: str | None = None) -> DataFrame:
     """Write the chosen leads (14 columns) as CSV; return them with shown and total counts."""
     out = out or work_dir(spark, "broadcast_detail")
-    leads = _leads(spark, base)
+    checkpoint_root(spark)
+    leads = _leads(spark, base).checkpoint()  # read for the file and for the result
     detail = broadcast_detail(leads, buckets, datasets)
     sinks.write_csv(detail.select(*DETAIL_COLUMNS), out)
     return detail
 
-
-BUCKETS = BUCKET_ORDER

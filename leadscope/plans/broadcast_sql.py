@@ -181,7 +181,7 @@ group by agente_respuesta order by n desc, agente asc limit 15"""
 
 AGENT_SUMMARY_SQL = _L + "," + _RESPONDED + """
 select agente_respuesta as agente, cast(count(*) as bigint) as respuestas,
-  round_even(avg(minutos_habiles_respuesta / 60.0), 1) as tiempo_prom_h
+  round_even(sum(minutos_habiles_respuesta) / (60.0 * count(minutos_habiles_respuesta)), 1) as tiempo_prom_h
 from responded where agente_respuesta is not null group by agente_respuesta"""
 
 NO_RESPONSE_KPIS_SQL = _L + """

@@ -26,7 +26,7 @@ from ..functions.time import BusinessCalendar
 from ..session import checkpoint_root
 from ..sources.ingest import _row_id
 from ..sources.schemas import CRM_EVENTS, LEAD_PROFILES
-from ..sources.store import SnapshotTable, append_new, read_or_empty, rebalanced
+from ..sources.store import SnapshotTable, append_new, new_batch_id, read_or_empty, rebalanced
 from . import broadcast as bc
 
 KEYS = bc.KEYS
@@ -128,12 +128,12 @@ class BroadcastLeadStore:
 # ---------------------------------------------------------------------------
 
 def broadcast_leads_upsert_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Merge the event and profile tables of ``base`` (one batch) into a stored lead table."""
+    """Merge the event and profile tables of ``base`` into a stored lead table; every run merges."""
     from ..session import work_dir
     from ..sources import tables
     store = BroadcastLeadStore(spark, root or work_dir(spark, "broadcast_leads_store"),
                                tables.brand_settings(spark, base))
-    return store.apply(f"tables:{base}", events=tables.crm_events(spark, base),
+    return store.apply(new_batch_id(), events=tables.crm_events(spark, base),
                        profiles=tables.lead_profiles(spark, base))
 
 

@@ -110,4 +110,4 @@ def top_campaigns_job(spark, base):
 
 
 def campaign_recipients_approx_job(spark, base):
-    return campaign_recipients_approx(clean_deliveries(tables.mail_deliveries(spark, base)))
+    return campaign_recipients_approx(tables.mail_deliveries(spark, base))  # copies don't change distinct counts

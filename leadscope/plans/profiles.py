@@ -12,7 +12,7 @@ from ..operators.relational import latest_by_key
 from ..session import work_dir
 from ..sources import ingest, tables
 from ..sources.schemas import LEAD_PROFILES
-from ..sources.store import SnapshotTable
+from ..sources.store import SnapshotTable, new_batch_id
 
 KEYS = ["dataset", "internal_customer_id"]
 CURRENT_COLUMNS = ["internal_customer_id", "dataset", "_created_at", "promo", "promo_aceptada",
@@ -67,10 +67,14 @@ def latest_profiles_job(spark, base):
 
 
 def latest_profiles_upsert_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Merge all profile versions of ``base`` as one batch into a stored current-profile table."""
+    """Merge all profile versions of ``base`` into a stored current-profile table.
+
+    Every run merges: the source may have grown, and merging known versions
+    again changes nothing.
+    """
     store = current_profile_store(spark, root or work_dir(spark, "current_profiles"))
     return upsert_current_profiles(store, tables.lead_profiles(spark, base),
-                                   batch_id=tables.table_path(base, "lead_profiles"))
+                                   batch_id=new_batch_id())
 
 
 def event_payload_fields_job(spark, base):

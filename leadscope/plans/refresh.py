@@ -113,9 +113,9 @@ def daily_report_refresh(spark: SparkSession, base: str, as_of=date(2026, 3, 31)
     sales = tables.erp_sales(spark, base)
     as_of_instant = f"{t + timedelta(days=1)} 00:00:00"
     per_brand = {
-        "folder_kpis": lambda: _per_brand(datasets, lambda d: fo.folder_kpis(fo.folders_recent(folders, d, t))),
+        "folder_kpis": lambda: _per_brand(datasets, lambda d: fo.folder_kpis(fo.folders_recent(folders, d, t, k=None))),
         "delivery_kpis": lambda: _per_brand(
-            datasets, lambda d: dl.delivery_kpis(dl.deliveries_recent(deliveries, d, as_of_instant))),
+            datasets, lambda d: dl.delivery_kpis(dl.deliveries_recent(deliveries, d, as_of_instant, k=None))),
         "sales_kpis": lambda: _per_brand(datasets, lambda d: sa.sales_kpis(sa.sales_recent(sales, d, t))),
         "lead_kpis": lambda: _per_brand(
             [s.dataset for s in specs],
@@ -132,8 +132,9 @@ def brand_load_errors(spark: SparkSession, base: str, per_brand_layout: bool = F
                               per_brand_layout=per_brand_layout)
 
 
-def daily_report_refresh_job(spark: SparkSession, base: str) -> DataFrame:
-    return daily_report_refresh(spark, base)
+def daily_report_refresh_job(spark: SparkSession, base: str, as_of=date(2026, 3, 31), root: str | None = None) -> DataFrame:
+    """Refresh all reports as of a date; with the ``root`` of a stopped run, only the missing ones."""
+    return daily_report_refresh(spark, base, as_of, root)
 
 
 def brand_load_errors_job(spark: SparkSession, base: str) -> DataFrame:

@@ -64,8 +64,8 @@ def ingest_sales(spark: SparkSession, source, table: str) -> DataFrame:
 
 
 def _row_id(cols) -> F.Column:
-    """SHA-256 of a row's full content: equal rows, equal ids."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    """SHA-256 of a row's full content, times to the microsecond: equal rows, equal ids."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
 
 
 def ingest_profiles(spark: SparkSession, source, table: str) -> DataFrame:

@@ -21,13 +21,17 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 _COMMIT_SCHEMA = "version long, snapshot string, batch_id string"
 
 
+def new_batch_id() -> str:
+    """For merges that may be repeated freely.  A path would not do: what lies there can grow."""
+    return f"run-{uuid.uuid4().hex}"
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
                  partition_by: Sequence[str] = ()):
@@ -107,7 +111,3 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     single task writes a hot partition alone.
     """
     return df.hint("rebalance", *partition_by)
-
-
-def with_utc_date(df: DataFrame, ts: str, name: str = "date") -> DataFrame:
-    return df.withColumn(name, F.to_date(F.col(ts)))
