@@ -90,8 +90,8 @@ def fit_ordinal(found: list[np.ndarray], grades: np.ndarray, vocabulary: list[st
     return OrdinalModel(dict(zip(vocabulary, state[:size].tolist())), thresholds)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_bytes: int = 20_000, most_features: int = 2000, least_difference: float = 5.0) -> OrdinalModel:
-    """Fit on at most ``most_rows`` labelled texts of up to ``most_bytes`` bytes, chosen by a hash of their id.
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_bytes: int = 10_000, most_features: int = 2000, least_difference: float = 5.0) -> OrdinalModel:
+    """Fit on at most ``most_rows`` labelled texts, chosen by a hash of their id, less those longer than ``most_bytes``.
 
     Toxic and other texts get half of the places each.  A feature enters the
     vocabulary if at least three of the texts have it and its share differs
@@ -100,27 +100,30 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, mo
     not used.  Without examples of both kinds, every text has severity 0.
     """
     labelled = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    known = texts(docs.where("text is not null")).where(F.octet_length("text") <= most_bytes).join(labelled, "doc_id")
-    sample = [row for toxic in (0, 1) for row in known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "toxic").limit(most_rows // 2).collect()]
+    chosen = [row for toxic in (0, 1) for row in labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows // 2).collect()]
+    ids = docs.sparkSession.createDataFrame(chosen, labelled.schema)
+    sample = texts(docs.where("text is not null")).where(F.octet_length("text") <= most_bytes).join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").select("text", "toxic").collect()
     toxic = np.array([row.toxic for row in sample], np.int64)
     if not 0 < toxic.sum() < len(toxic):
         return OrdinalModel({}, np.array([50.0]))
-    words = [set(chain.from_iterable(map(features_of, words_of(row.text)))) for row in sample]
-    kinds = [Counter(w for ws, t in zip(words, toxic) if t == kind for w in ws) for kind in (0, 1)]
+    features = lambda text: set(chain.from_iterable(map(features_of, words_of(text))))
+    kinds = Counter(), Counter()
+    for row in sample:
+        kinds[row.toxic].update(features(row.text))
     totals = [int((toxic == kind).sum()) for kind in (0, 1)]
 
     def tells(word: str) -> float:
         """How far the word's share differs between the kinds, in standard errors."""
-        share = (kinds[0][word] + kinds[1][word]) / len(words)
+        share = (kinds[0][word] + kinds[1][word]) / len(sample)
         return (kinds[1][word] / totals[1] - kinds[0][word] / totals[0]) / np.sqrt(share * (1 - share + 1e-9) * (1 / totals[0] + 1 / totals[1]))
 
     scored = {w: tells(w) for w in kinds[0].keys() | kinds[1].keys() if kinds[0][w] + kinds[1][w] >= 3}
     vocabulary = sorted((w for w in scored if abs(scored[w]) >= least_difference), key=lambda w: (-abs(scored[w]), w))[:most_features]
-    marks = {w for w in vocabulary if scored[w] > 0}
-    held = np.array([len(marks & ws) for ws in words])
-    many = max(2, np.median(held[toxic == 1]) + 1)
     place = {w: i for i, w in enumerate(vocabulary)}
-    found = [np.array(sorted(place[w] for w in ws & place.keys()), np.int64) for ws in words]
+    marks = np.array([scored[w] > 0 for w in vocabulary], bool)
+    found = [np.array(sorted(place[w] for w in features(row.text) & place.keys()), np.int64) for row in sample]
+    held = np.array([marks[x].sum() for x in found])
+    many = max(2, np.median(held[toxic == 1]) + 1)
     return fit_ordinal(found, toxic + toxic * (held >= many), vocabulary)
 
 
