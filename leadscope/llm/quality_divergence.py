@@ -43,17 +43,19 @@ def _repeated_words(words: Column) -> Column:
     """Words inside windows of three words that the text has twice or more.
 
     Windows are sorted by hash, so that equal ones are neighbours; the starts of
-    those count three words each, less where the next start is closer.
+    those count three words each, less where the next start is closer.  Most
+    texts have no equal windows and are not sorted.
     """
-    window = lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at"))
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
+    ordered_windows = lambda found: F.sort_array(F.transform(found, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
 
     def starts(ordered: Column) -> Column:
         same = lambda x, i: F.coalesce(x["hash"] == F.get(ordered, i - 1)["hash"], F.lit(False)) | F.coalesce(x["hash"] == F.get(ordered, i + 1)["hash"], F.lit(False))
         return F.sort_array(F.transform(F.filter(ordered, same), lambda x: x["at"]))
 
     covered = lambda found: F.aggregate(F.transform(found, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(found, i + 1) - at, F.lit(3)))), F.lit(0), lambda a, b: a + b)
-    return F.when(F.size(words) < 4, 0).otherwise(_with(_with(windows, starts), covered)).cast("long")
+    count = lambda found: F.when(F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(_with(_with(ordered_windows(found), starts), covered))
+    return F.when(F.size(words) < 4, 0).otherwise(_with(hashes, count)).cast("long")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
