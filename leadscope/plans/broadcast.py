@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from ..functions.json import json_field, parse_payload
+from ..functions.json import json_field
 from ..functions.rules import response_bucket
 from ..functions.text import lower_trim
 from ..functions.time import (BusinessCalendar, business_minutes, wall_clock, weekday_name,
@@ -118,7 +118,7 @@ def _replies(events: DataFrame, cfg: BroadcastConfig, since, excluded_agents: Se
              rows_per_task: int | None) -> DataFrame:
     ev = _broadcast_events(events, cfg, since)
     is_reply = F.col("name") == F.lit(REPLY_EVENT)
-    ev = ev.withColumn("agent", F.when(is_reply, json_field(parse_payload("data"), "agent_name")))
+    ev = ev.withColumn("agent", F.when(is_reply, json_field("data", "agent_name")))
     commercial = F.col("agent").isNotNull() & ~F.col("agent").isin(list(excluded_agents))
     return first_after_anchor(
         ev, KEYS, "timestamp", "event_id",
@@ -218,7 +218,7 @@ def targeted_customers(profiles: DataFrame, events: DataFrame, settings,
     failed = (events.where((F.col("name") == F.lit(FAILED_TEMPLATE_EVENT)) &
                            (F.col("timestamp") >= since_instant(since)))
               .select(*KEYS, "data").join(s, "dataset")
-              .where(json_field(parse_payload("data"), "message_template") == F.col("promo_value"))
+              .where(json_field("data", "message_template") == F.col("promo_value"))
               .select(*KEYS))
     both = tagged.unionByName(failed)
     return both.distinct() if distinct else both
@@ -253,16 +253,18 @@ def broadcast_leads_frame(spark: SparkSession, base: str, since=DEFAULT_SINCE,
 
 def broadcast_leads_job(spark: SparkSession, base: str, since=DEFAULT_SINCE,
                         excluded_agents: Sequence[str] = DEFAULT_EXCLUDED_AGENTS,
-                        out: str | None = None) -> DataFrame:
+                        out: str | None = None, per_brand_layout: bool = False) -> DataFrame:
     """All brands in one job: brands whose inputs fail to open are left out, the
-    rest run; fails only when none loads.  The result is written partitioned by
+    rest run; fails only when none loads.  With ``per_brand_layout`` each brand has
+    its own folder ``<base>/<dataset>`` of events and profiles.  The result is written partitioned by
     dataset, one status row per brand (loaded, error text) beside it in
     ``<out>_brand_status``, and the written result is returned."""
     from ..session import work_dir
-    from ..sources.brands import check_brand_inputs, require_some_loaded
-    events, profiles, settings = _inputs(spark, base)
-    status = check_brand_inputs(spark, base, brand_specs(settings)).collect()
+    from ..sources.brands import check_brand_inputs, read_brands, require_some_loaded
+    settings = tables.brand_settings(spark, base)
+    status = check_brand_inputs(spark, base, brand_specs(settings), per_brand_layout=per_brand_layout).collect()
     loaded = require_some_loaded(status)
+    events, profiles = (read_brands(spark, base, table, loaded, per_brand_layout) for table in ("crm_events", "lead_profiles"))
     leads = broadcast_leads(events, profiles, settings.where(F.col("dataset").isin(loaded)), since,
                             excluded_agents)
     out = out or work_dir(spark, "broadcast_leads")
@@ -305,4 +307,4 @@ def anchor_campaigns(events: DataFrame, settings, since=DEFAULT_SINCE) -> DataFr
              .select(*KEYS, "name", "timestamp", "event_id", "data").join(cfg.cols("broadcast_event"), "dataset")
              .where(F.col("name") == F.col("broadcast_event"))
              .groupBy(*KEYS).agg(F.min(F.struct("timestamp", "event_id", "data")).alias("_first")))
-    return first.select(*KEYS, json_field(parse_payload(F.col("_first.data")), "campaign").alias("campaign"))
+    return first.select(*KEYS, json_field(F.col("_first.data"), "campaign").alias("campaign"))

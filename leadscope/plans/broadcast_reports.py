@@ -271,72 +271,73 @@ def sales_after_broadcast(leads: DataFrame, sales: DataFrame) -> DataFrame:
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
 
-def _leads(spark: SparkSession, base: str) -> DataFrame:
-    return bc.broadcast_leads_frame(spark, base)
+def _leads(spark: SparkSession, base: str, **choice) -> DataFrame:
+    """Leads to report on; every report job passes its ``since`` and ``excluded_agents`` on to here."""
+    return bc.broadcast_leads_frame(spark, base, **choice)
 
 
-def broadcast_kpis_job(spark, base):
-    return broadcast_kpis(_leads(spark, base), bc.total_sent_job(spark, base))
+def broadcast_kpis_job(spark, base, **choice):
+    return broadcast_kpis(_leads(spark, base, **choice), bc.total_sent_job(spark, base, choice.get("since", bc.DEFAULT_SINCE)))
 
 
-def brand_response_job(spark, base):
-    return brand_response(_leads(spark, base))
+def brand_response_job(spark, base, **choice):
+    return brand_response(_leads(spark, base, **choice))
 
 
-def brand_response_long_job(spark, base):
-    return brand_response_long(_leads(spark, base))
+def brand_response_long_job(spark, base, **choice):
+    return brand_response_long(_leads(spark, base, **choice))
 
 
-def brand_buckets_job(spark, base):
-    return brand_buckets(_leads(spark, base))
+def brand_buckets_job(spark, base, **choice):
+    return brand_buckets(_leads(spark, base, **choice))
 
 
-def agent_top_responses_job(spark, base):
-    return agent_top_responses(_leads(spark, base))
+def agent_top_responses_job(spark, base, **choice):
+    return agent_top_responses(_leads(spark, base, **choice))
 
 
-def agent_response_time_job(spark, base):
-    return agent_response_time(_leads(spark, base))
+def agent_response_time_job(spark, base, **choice):
+    return agent_response_time(_leads(spark, base, **choice))
 
 
-def agent_summary_job(spark, base):
-    return agent_summary(_leads(spark, base))
+def agent_summary_job(spark, base, **choice):
+    return agent_summary(_leads(spark, base, **choice))
 
 
-def no_response_kpis_job(spark, base):
-    return no_response_kpis(_leads(spark, base))
+def no_response_kpis_job(spark, base, **choice):
+    return no_response_kpis(_leads(spark, base, **choice))
 
 
-def no_response_by_brand_job(spark, base):
-    return no_response_by_brand(_leads(spark, base))
+def no_response_by_brand_job(spark, base, **choice):
+    return no_response_by_brand(_leads(spark, base, **choice))
 
 
-def no_response_by_agent_job(spark, base):
-    return no_response_by_agent(_leads(spark, base))
+def no_response_by_agent_job(spark, base, **choice):
+    return no_response_by_agent(_leads(spark, base, **choice))
 
 
-def no_response_by_attitude_job(spark, base):
-    return no_response_by_attitude(_leads(spark, base))
+def no_response_by_attitude_job(spark, base, **choice):
+    return no_response_by_attitude(_leads(spark, base, **choice))
 
 
-def attitude_distribution_job(spark, base):
-    return attitude_distribution(_leads(spark, base))
+def attitude_distribution_job(spark, base, **choice):
+    return attitude_distribution(_leads(spark, base, **choice))
 
 
-def objection_distribution_job(spark, base):
-    return objection_distribution(_leads(spark, base))
+def objection_distribution_job(spark, base, **choice):
+    return objection_distribution(_leads(spark, base, **choice))
 
 
-def buckets_by_weekday_job(spark, base):
-    return buckets_by_weekday(_leads(spark, base))
+def buckets_by_weekday_job(spark, base, **choice):
+    return buckets_by_weekday(_leads(spark, base, **choice))
 
 
-def broadcast_daily_job(spark, base):
-    return broadcast_daily(_leads(spark, base))
+def broadcast_daily_job(spark, base, **choice):
+    return broadcast_daily(_leads(spark, base, **choice))
 
 
-def reply_minutes_quantiles_approx_job(spark, base):
-    return reply_minutes_quantiles_approx(_leads(spark, base))
+def reply_minutes_quantiles_approx_job(spark, base, **choice):
+    return reply_minutes_quantiles_approx(_leads(spark, base, **choice))
 
 
 def total_sent_approx_job(spark, base, since=bc.DEFAULT_SINCE):
@@ -353,33 +354,33 @@ def total_sent_all_brands_job(spark, base, since=bc.DEFAULT_SINCE):
     return total_sent_all_brands(targeted, bc.total_sent(profiles, events, settings, since))
 
 
-def broadcast_campaign_response_job(spark, base):
-    return campaign_response(_leads(spark, base), bc.anchor_campaigns(tables.crm_events(spark, base),
-                                                                      tables.brand_settings(spark, base)))
+def broadcast_campaign_response_job(spark, base, **choice):
+    return campaign_response(_leads(spark, base, **choice), bc.anchor_campaigns(
+        tables.crm_events(spark, base), tables.brand_settings(spark, base), choice.get("since", bc.DEFAULT_SINCE)))
 
 
-def agent_reply_hours_job(spark, base):
-    return agent_reply_hours(_leads(spark, base))
+def agent_reply_hours_job(spark, base, **choice):
+    return agent_reply_hours(_leads(spark, base, **choice))
 
 
-def sales_after_broadcast_job(spark, base):
-    return sales_after_broadcast(_leads(spark, base), tables.erp_sales(spark, base))
+def sales_after_broadcast_job(spark, base, **choice):
+    return sales_after_broadcast(_leads(spark, base, **choice), tables.erp_sales(spark, base))
 
 
-def no_response_list_export_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def no_response_list_export_job(spark: SparkSession, base: str, out: str | None = None, **choice) -> DataFrame:
     """Write leads without commercial reply as CSV (header, UTF-8) and read the files back."""
     out = out or work_dir(spark, "no_response_list")
-    rows = no_response_list(_leads(spark, base))
+    rows = no_response_list(_leads(spark, base, **choice))
     sinks.write_csv(rows, out)
     return sinks.read_csv(spark, out, rows.schema)
 
 
 def broadcast_detail_export_job(spark: SparkSession, base: str, buckets: Sequence[str] | None = None,
-                                datasets: Sequence[str] | None = None, out: str | None = None) -> DataFrame:
+                                datasets: Sequence[str] | None = None, out: str | None = None, **choice) -> DataFrame:
     """Write the chosen leads (14 columns) as CSV; return them with shown and total counts."""
     out = out or work_dir(spark, "broadcast_detail")
     checkpoint_root(spark)
-    leads = _leads(spark, base).checkpoint()  # read for the file and for the result
+    leads = _leads(spark, base, **choice).checkpoint()  # read for the file and for the result
     detail = broadcast_detail(leads, buckets, datasets)
     sinks.write_csv(detail.select(*DETAIL_COLUMNS), out)
     return detail

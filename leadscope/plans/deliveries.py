@@ -86,6 +86,7 @@ def deliveries_ingest_job(spark: SparkSession, base: str, table: str | None = No
 
 
 def _recent(spark, base, **kw):
+    """Deliveries to report on; every report job passes its brand and period on to here."""
     return deliveries_recent(tables.mail_deliveries(spark, base), **kw)
 
 
@@ -93,20 +94,20 @@ def deliveries_recent_job(spark, base, **kw):
     return _recent(spark, base, **kw)
 
 
-def delivery_kpis_job(spark, base):
-    return delivery_kpis(_recent(spark, base))
+def delivery_kpis_job(spark, base, **choice):
+    return delivery_kpis(_recent(spark, base, **choice))
 
 
-def deliveries_by_metric_job(spark, base):
-    return deliveries_by_metric(_recent(spark, base))
+def deliveries_by_metric_job(spark, base, **choice):
+    return deliveries_by_metric(_recent(spark, base, **choice))
 
 
-def deliveries_by_day_job(spark, base):
-    return deliveries_by_day(_recent(spark, base))
+def deliveries_by_day_job(spark, base, **choice):
+    return deliveries_by_day(_recent(spark, base, **choice))
 
 
-def top_campaigns_job(spark, base):
-    return top_campaigns(_recent(spark, base))
+def top_campaigns_job(spark, base, **choice):
+    return top_campaigns(_recent(spark, base, **choice))
 
 
 def campaign_recipients_approx_job(spark, base):

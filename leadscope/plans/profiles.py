@@ -55,7 +55,7 @@ def event_payload_fields(events: DataFrame) -> DataFrame:
     """Per distinct event: JSON validity and the scalar fields agent_name, message_template, campaign."""
     ev = events.dropDuplicates(["event_id"]).withColumn("_v", parse_payload("data"))
     return ev.select("event_id", "name", F.coalesce(F.col("_v").isNotNull(), F.lit(False)).alias("json_ok"),
-                     *[json_field(F.col("_v"), f).alias(f) for f in PAYLOAD_FIELDS])
+                     *[json_field("data", f, F.col("_v")).alias(f) for f in PAYLOAD_FIELDS])
 
 
 # ---------------------------------------------------------------------------

@@ -88,13 +88,19 @@ def daily_report_refresh(spark: SparkSession, base: str, as_of=date(2026, 3, 31)
     sent = spark.read.parquet(sent_path)
     reports = {
         "broadcast_kpis": lambda: br.broadcast_kpis(leads, sent),
+        "total_sent_all_brands": lambda: br.total_sent_all_brands(bc.targeted_customers(profiles, events, settings_ok), sent),
         "brand_response": lambda: br.brand_response(leads),
+        "brand_response_long": lambda: br.brand_response_long(leads),
         "brand_buckets": lambda: br.brand_buckets(leads),
         "buckets_by_weekday": lambda: br.buckets_by_weekday(leads),
         "broadcast_daily": lambda: br.broadcast_daily(leads),
         "agent_top_responses": lambda: br.agent_top_responses(leads),
         "agent_response_time": lambda: br.agent_response_time(leads),
         "agent_summary": lambda: br.agent_summary(leads),
+        "agent_reply_hours": lambda: br.agent_reply_hours(leads),
+        "broadcast_campaign_response": lambda: br.campaign_response(leads, bc.anchor_campaigns(events, settings_ok)),
+        "broadcast_detail": lambda: br.broadcast_detail(leads),
+        "no_response_list": lambda: br.no_response_list(leads),
         "no_response_kpis": lambda: br.no_response_kpis(leads),
         "no_response_by_brand": lambda: br.no_response_by_brand(leads),
         "no_response_by_agent": lambda: br.no_response_by_agent(leads),
@@ -108,21 +114,30 @@ def daily_report_refresh(spark: SparkSession, base: str, as_of=date(2026, 3, 31)
         _run_step(spark, root, done, step, build)
 
     datasets = [s.dataset for s in specs]
-    folders = fo.current_folders(tables.crm_folders(spark, base))
+    folders = spark.read.parquet(_run_step(
+        spark, root, done, "folders", lambda: fo.current_folders(tables.crm_folders(spark, base)), ["dataset"]))
     deliveries = tables.mail_deliveries(spark, base)
     sales = tables.erp_sales(spark, base)
     as_of_instant = f"{t + timedelta(days=1)} 00:00:00"
-    per_brand = {
-        "folder_kpis": lambda: _per_brand(datasets, lambda d: fo.folder_kpis(fo.folders_recent(folders, d, t, k=None))),
-        "delivery_kpis": lambda: _per_brand(
-            datasets, lambda d: dl.delivery_kpis(dl.deliveries_recent(deliveries, d, as_of_instant, k=None))),
-        "sales_kpis": lambda: _per_brand(datasets, lambda d: sa.sales_kpis(sa.sales_recent(sales, d, t))),
-        "lead_kpis": lambda: _per_brand(
-            [s.dataset for s in specs],
-            lambda d: ld.lead_kpis(ld.lead_panorama(profiles, settings, rules, d, t.replace(day=1), t))),
-    }
-    for step, build in per_brand.items():
-        _run_step(spark, root, done, step, build)
+    sources = [
+        (lambda d: fo.folders_recent(folders, d, t, k=None), {
+            "folder_kpis": fo.folder_kpis, "folders_by_state": fo.folders_by_state, "folders_by_phase": fo.folders_by_phase,
+            "folders_top_models": fo.folders_top_models, "folders_top_sellers": fo.folders_top_sellers}),
+        (lambda d: dl.deliveries_recent(deliveries, d, as_of_instant, k=None), {
+            "delivery_kpis": dl.delivery_kpis, "deliveries_by_metric": dl.deliveries_by_metric,
+            "deliveries_by_day": dl.deliveries_by_day, "top_campaigns": dl.top_campaigns}),
+        (lambda d: sa.sales_recent(sales, d, t), {
+            "sales_kpis": sa.sales_kpis, "sales_top_models": sa.sales_top_models, "sales_top_sellers": sa.sales_top_sellers,
+            "sales_by_origin": sa.sales_by_origin, "sales_by_branch": sa.sales_by_branch, "sales_days_histogram": sa.days_histogram}),
+    ]
+    for rows_of, brand_reports in sources:
+        for step, report in brand_reports.items():
+            _run_step(spark, root, done, step, lambda: _per_brand(datasets, lambda d: report(rows_of(d))))
+    panorama = spark.read.parquet(_run_step(
+        spark, root, done, "lead_panorama",
+        lambda: _per_brand(datasets, lambda d: ld.lead_panorama(profiles, settings, rules, d, t.replace(day=1), t)), ["dataset"]))
+    for step, report in {"lead_kpis": ld.lead_kpis, "lead_waterfall": ld.lead_waterfall}.items():
+        _run_step(spark, root, done, step, lambda: _per_brand(datasets, lambda d: report(panorama.where(F.col("dataset") == d))))
     return spark.createDataFrame([(v["step"], v["path"], v["rows"]) for v in done.values()], _STEP_SCHEMA)
 
 
@@ -137,5 +152,5 @@ def daily_report_refresh_job(spark: SparkSession, base: str, as_of=date(2026, 3,
     return daily_report_refresh(spark, base, as_of, root)
 
 
-def brand_load_errors_job(spark: SparkSession, base: str) -> DataFrame:
-    return brand_load_errors(spark, base)
+def brand_load_errors_job(spark: SparkSession, base: str, per_brand_layout: bool = False) -> DataFrame:
+    return brand_load_errors(spark, base, per_brand_layout)

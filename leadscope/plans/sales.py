@@ -97,6 +97,7 @@ def sales_ingest_job(spark: SparkSession, base: str, table: str | None = None) -
 
 
 def _recent(spark, base, **kw):
+    """Sales to report on; every report job passes its brand and period on to here."""
     return sales_recent(tables.erp_sales(spark, base), **kw)
 
 
@@ -104,29 +105,29 @@ def sales_recent_job(spark, base, **kw):
     return _recent(spark, base, **kw)
 
 
-def sales_kpis_job(spark, base):
-    return sales_kpis(_recent(spark, base))
+def sales_kpis_job(spark, base, **choice):
+    return sales_kpis(_recent(spark, base, **choice))
 
 
-def sales_top_models_job(spark, base):
-    return sales_top_models(_recent(spark, base))
+def sales_top_models_job(spark, base, **choice):
+    return sales_top_models(_recent(spark, base, **choice))
 
 
-def sales_top_sellers_job(spark, base):
-    return sales_top_sellers(_recent(spark, base))
+def sales_top_sellers_job(spark, base, **choice):
+    return sales_top_sellers(_recent(spark, base, **choice))
 
 
-def sales_by_origin_job(spark, base):
-    return sales_by_origin(_recent(spark, base))
+def sales_by_origin_job(spark, base, **choice):
+    return sales_by_origin(_recent(spark, base, **choice))
 
 
-def sales_by_branch_job(spark, base):
-    return sales_by_branch(_recent(spark, base))
+def sales_by_branch_job(spark, base, **choice):
+    return sales_by_branch(_recent(spark, base, **choice))
 
 
-def sales_days_histogram_job(spark, base):
-    return days_histogram(_recent(spark, base))
+def sales_days_histogram_job(spark, base, **choice):
+    return days_histogram(_recent(spark, base, **choice))
 
 
-def sales_drill_job(spark, base, model=None, seller=None):
-    return sales_drill(_recent(spark, base), model, seller)
+def sales_drill_job(spark, base, model=None, seller=None, **choice):
+    return sales_drill(_recent(spark, base, **choice), model, seller)

@@ -39,10 +39,12 @@ def build_session(master: str | None = None, app_name: str = "leadscope",
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone to UTC; local times are always derived explicitly."""
-    if spark.conf.get("spark.sql.session.timeZone") != UTC:
-        spark.conf.set("spark.sql.session.timeZone", UTC)
+def pin_settings(spark: SparkSession) -> None:
+    """Set what results depend on: the session zone is UTC (local times are always
+    derived explicitly), and JSON objects may repeat a key."""
+    for key, value in (("spark.sql.session.timeZone", UTC), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(key) != value:
+            spark.conf.set(key, value)
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import ModelRule
 from .schemas import BRAND_SETTINGS, CRM_EVENTS, LEAD_PROFILES
-from .tables import brand_settings, model_rules, table_path
+from .tables import read_table, table_path
 
 # Bound on configuration rows read to the driver.
 MAX_CONFIG_ROWS = 100_000
@@ -70,14 +70,6 @@ def load_rules(rules: DataFrame, rule_set: str = "current",
     return {b: sorted(v, key=lambda x: x.position) for b, v in out.items()}
 
 
-def load_settings(spark: SparkSession, base: str) -> DataFrame:
-    return brand_settings(spark, base)
-
-
-def load_rule_table(spark: SparkSession, base: str) -> DataFrame:
-    return model_rules(spark, base)
-
-
 # ---------------------------------------------------------------------------
 # Tolerant multi-brand load
 # ---------------------------------------------------------------------------
@@ -112,7 +104,7 @@ def check_brand_inputs(spark: SparkSession, base: str, specs: list[BrandSpec],
         if path not in opened:
             try:
                 cols = set(spark.read.parquet(path).columns)
-                missing = [c for c in _REQUIRED[table] if c not in cols]
+                missing = [c for c in _REQUIRED[table] if c not in cols and not (per_brand_layout and c == "dataset")]
                 opened[path] = f"{table}: missing columns {', '.join(missing)}" if missing else None
             except Exception as exc:  # the error text is the result
                 opened[path] = f"{table}: {type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
@@ -156,6 +148,14 @@ def union_brands(frames: dict[str, DataFrame], tag: str = "dataset") -> DataFram
     return out
 
 
+def read_brands(spark: SparkSession, base: str, table: str, datasets: list[str],
+                per_brand_layout: bool = False) -> DataFrame:
+    """The rows of some brands, from the shared table or from each brand's own folder."""
+    if per_brand_layout:
+        return union_brands({d: read_table(spark, f"{base}/{d}", table).withColumn("dataset", F.lit(d)) for d in datasets})
+    return read_table(spark, base, table).where(F.col("dataset").isin(datasets))
+
+
 def load_brand_tables(spark: SparkSession, base: str, specs: list[BrandSpec], table: str,
                       per_brand_layout: bool = False, optional: dict[str, str] | None = None):
     """Read one table for every brand whose inputs open; returns (stacked rows, status rows).

@@ -1,8 +1,8 @@
 """Readers for the project tables.
 
 A table lives in ``<base>/<name>.parquet`` (a file or a folder of files).  Every
-reader applies the declared schema so that a file with a drifted schema fails
-early, and returns a lazy DataFrame; filters and projections applied later are
+reader applies the declared schema (a column that a file lacks reads as null)
+and returns a lazy DataFrame; filters and projections applied later are
 pushed into the Parquet scan by Catalyst.
 """
 
@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import use_utc
+from ..session import pin_settings
 from .schemas import SCHEMAS
 
 
@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     Pins the session time zone to UTC: instants are stored in UTC and every
     local wall clock is derived from a named zone.
     """
-    use_utc(spark)
+    pin_settings(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 

@@ -6,12 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from leadscope.functions.json import json_field, json_valid, parse_payload
+from leadscope.functions.json import json_field, json_valid
 from leadscope.functions.rules import (ModelRule, display_name, lead_class, model_from_rules,
                                        raw_model_label, response_bucket)
 from leadscope.functions.text import digits_only, lower_trim, trim_ws
 from leadscope.functions.time import BusinessCalendar, business_minutes, wall_clock, weekday_name
 from leadscope.plans.periods import PRESETS, period_bounds
+from leadscope.session import pin_settings
 
 
 def test_trim_ws_strips_all_unicode_white_space(spark):
@@ -30,12 +31,15 @@ def test_json_field_scalars_only(spark):
     # Made-up payloads covering every JSON value kind, plus broken text.
     rows = [('{"a":"x y"}', "x y"), ('{"a":12}', "12"), ('{"a":true}', "true"), ('{"a":null}', None),
             ('{}', None), ('{"a":{"b":1}}', None), ('{"a":[1]}', None), ('{"a":"{x"}', "{x"),
-            ('{"a":"ok","t":"trunc', None), (None, None), ('{"a":"\\u00e9"}', "é")]
+            ('{"a":"ok","t":"trunc', None), (None, None), ('{"a":"\\u00e9"}', "é"),
+            ('{"b":"1, \\"a\\":2","a": 12.50}', "12.50"), ('{"b":{"a":1},"a":7.0}', "7.0"), ('{"a":-1e2}', "-1e2"),
+            ('{"a":1,"a":"last"}', "last"), ('{"a":1} x', None)]
+    pin_settings(spark)
     df = spark.createDataFrame([(r[0],) for r in rows], "d string")
-    got = [r[0] for r in df.select(json_field(parse_payload("d"), "a")).collect()]
+    got = [r[0] for r in df.select(json_field("d", "a")).collect()]
     assert got == [r[1] for r in rows]
     valid = [r[0] for r in df.select(json_valid("d")).collect()]
-    assert valid == [True] * 8 + [False, False, True]
+    assert valid == [True] * 8 + [False, False] + [True] * 5 + [False]
 
 
 def _brute_minutes(a: datetime, b: datetime, cal: BusinessCalendar):

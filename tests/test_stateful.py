@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from leadscope.plans import broadcast, folders, profiles, refresh
+from leadscope.plans import broadcast, broadcast_reports, folders, leads, profiles, refresh, sales
 from leadscope.plans.broadcast_store import BroadcastLeadStore
 from leadscope.sources import ingest, tables
 from leadscope.streaming import broadcast_stream, deliveries_stream
@@ -116,7 +116,12 @@ def test_refresh_resumes_committed_steps(spark, small, scratch):
     first = {r.step: r.path for r in refresh.daily_report_refresh(spark, small, root=root).collect()}
     second = {r.step: r.path for r in refresh.daily_report_refresh(spark, small, root=root).collect()}
     assert first == second
-    assert {"broadcast_leads", "broadcast_kpis", "lead_kpis", "sales_kpis"} <= set(first)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    of_brand = lambda step: spark.read.parquet(first[step]).where("dataset = 'lot_boreal'").drop("dataset")
+    assert rows(spark.read.parquet(first["brand_response"])) == rows(broadcast_reports.brand_response_job(spark, small))
+    assert rows(of_brand("folder_kpis")) == rows(folders.folder_kpis_job(spark, small, dataset="lot_boreal", k=None))
+    assert rows(of_brand("sales_by_origin")) == rows(sales.sales_by_origin_job(spark, small, dataset="lot_boreal"))
+    assert rows(of_brand("lead_waterfall")) == rows(leads.lead_waterfall_job(spark, small, dataset="lot_boreal", start="2026-03-01"))
 
 
 def test_brand_load_errors_isolates_missing_inputs(spark, small, scratch):
@@ -131,6 +136,17 @@ def test_brand_load_errors_isolates_missing_inputs(spark, small, scratch):
     status = {r.dataset: r for r in refresh.brand_load_errors(spark, scratch, per_brand_layout=True).collect()}
     assert status["lot_aurora"].loaded and status["lot_aurora"].error is None
     assert not status["lot_boreal"].loaded and "crm_events" in status["lot_boreal"].error
+    out = os.path.join(scratch, "leads")
+    found = broadcast.broadcast_leads_job(spark, scratch, out=out, per_brand_layout=True)
+    expected = broadcast.broadcast_leads_frame(spark, small).where("dataset = 'lot_aurora'")
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect())) != []
+    assert spark.read.parquet(f"{out}_brand_status").where("not loaded").count() == 9
+
+
+def test_folder_reports_from_the_stored_table(spark, small, scratch):
+    folders.folders_dedup_upsert_job(spark, small, root=scratch)
+    choice = {"dataset": "lot_boreal", "as_of": "2025-12-31", "days": 60}
+    assert folders.folder_kpis_job(spark, small, stored=scratch, **choice).collect() == folders.folder_kpis_job(spark, small, **choice).collect()
 
 
 def test_union_brands_and_optional_columns(spark, small, scratch):
