@@ -1,14 +1,15 @@
 """Remove every byte that lies in a string of 400 bytes which occurs more than once in the corpus.
 
 No task sees the whole corpus.  Equal strings are brought together by anchors:
-of the 32-byte pieces of each window of 400 bytes, the one with the smallest
-hash.  Equal windows have equal anchors, and some 185 windows in a row share one.
-Only the text around anchors that occur repeatedly goes on, and equal stretches of
+of the 128-byte pieces of each window of 400 bytes, the one with the smallest
+hash.  Equal windows have equal anchors, and some 137 windows in a row share one.
+Shorter pieces would make fewer anchors, but bring together more texts that have
+only a phrase in common.  Only the text around anchors that occur repeatedly goes on, and equal stretches of
 it travel once, with their number.
 
-A task then sorts the suffixes of a few megabytes of such stretches and extends
-strings backwards on the Burrows-Wheeler transform, breadth first.  Level by level
-this finds the places in the suffix array where neighbours have a common prefix of
+A task then sorts the suffixes of such stretches, some hundred kilobytes at a
+time, and extends strings backwards on the Burrows-Wheeler transform, breadth
+first.  Level by level this finds the places in the suffix array where neighbours have a common prefix of
 0, 1, 2 ... bytes.  It stops at 400: where no shorter common prefix was found,
 neighbours share 400 bytes or more.
 
@@ -29,7 +30,7 @@ from leadscope.llm.common import documents, texts
 from leadscope.llm.ngram_join import mixed
 from leadscope.session import checkpoint_root
 
-GRAM = 32
+GRAM = 128
 #: Bytes of text in which the positions of anchors are told apart at once.
 STRETCH = 1 << 20
 #: Never part of a UTF-8 text.
@@ -58,10 +59,11 @@ def hashes(data: np.ndarray, size: int, seed: int = 0x9E3779B97F4A7C15) -> np.nd
 def anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchors of a text: hash, and the first and last start of the windows that have it."""
     found = []
-    width = window - GRAM + 1
+    gram = min(GRAM, window)
+    width = window - gram + 1
     for start in range(0, len(data) - window + 1, STRETCH):
         part = data[start:start + STRETCH + window - 1]
-        grams = hashes(part, GRAM)
+        grams = hashes(part, gram)
         low = np.uint64(2 * STRETCH - 1)
         keyed = np.concatenate([(grams & ~low) | np.arange(len(grams), dtype=np.uint64), np.full(-len(grams) % width, ~np.uint64(0))]).reshape(-1, width)
         ahead = np.minimum.accumulate(keyed, 1).ravel()
@@ -169,7 +171,7 @@ def text_key(text):
     return F.unhex(F.md5(text))
 
 
-def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, shard_bytes: int = 1 << 20) -> DataFrame:
+def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, shard_bytes: int = 1 << 18) -> DataFrame:
     """doc_id, text -> key, n_removed, n_spans, kept, kept_text: one row per different text that loses bytes.
 
     ``key`` is :func:`text_key` of the text, ``kept`` has the bytes that are
