@@ -14,6 +14,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: White space as tokenizers understand it: the characters with Unicode's White_Space property.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
+#: Texts that go to a Python worker together, unless the session asks for fewer.
+BATCH_ROWS = 1000
 
 #: The folder that this package is imported from.
 HOME = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -27,8 +29,12 @@ def texts(docs: DataFrame) -> DataFrame:
     """doc_id and text alone, so that further columns cannot clash; a missing text counts as empty.
 
     Python workers look for this package where it is installed, and in the
-    folder from which the driver has it.
+    folder from which the driver has it.  They get at most ``BATCH_ROWS`` texts
+    at a time, as long ones take much memory on both sides.
     """
+    conf, rows = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(rows)) <= BATCH_ROWS:
+        conf.set(rows, BATCH_ROWS)
     environment = docs.sparkSession.sparkContext.environment
     if HOME not in environment.get("PYTHONPATH", "").split(os.pathsep):
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [HOME, environment.get("PYTHONPATH")]))

@@ -100,8 +100,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, mo
     not used.  Without examples of both kinds, every text has severity 0.
     """
     labelled = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    chosen = [row for toxic in (0, 1) for row in labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows // 2).collect()]
-    ids = docs.sparkSession.createDataFrame(chosen, labelled.schema)
+    first, second = (labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows // 2) for toxic in (0, 1))
+    ids = first.unionByName(second)
     sample = texts(docs.where("text is not null")).where(F.octet_length("text") <= most_bytes).join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").select("text", "toxic").collect()
     toxic = np.array([row.toxic for row in sample], np.int64)
     if not 0 < toxic.sum() < len(toxic):
