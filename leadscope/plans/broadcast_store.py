@@ -3,10 +3,10 @@
 New crm_events rows (and, optionally, new profile versions) are appended to
 stored history tables, idempotently by event id / row content.  Histories and
 the lead table are partitioned by dataset and a hash bucket of the customer.
-A merge recomputes, from full history, every customer of the buckets the new
-rows touch (history reads are pruned to those partitions) and commits a new
-snapshot of the lead table: recomputed buckets plus the untouched rows of the
-previous snapshot.  Nothing already written is modified or removed.  Because
+A merge recomputes, from full history, the customers that the new rows touch
+(only the partitions that hold them are read) and commits a new snapshot of the
+lead table: recomputed customers plus the untouched rows of the previous
+snapshot.  Nothing already written is modified or removed.  Because
 leads are a deterministic function of all rows received so far, repeated and
 late events (older timestamps) give the same table as if they had arrived in
 time; a merge stopped before its commit is redone by its rerun, and a
@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -34,7 +35,7 @@ LEADS_SCHEMA = bc.LEADS_SCHEMA
 _EVENTS_STORED = StructType(list(CRM_EVENTS.fields) + [StructField("bucket", IntegerType())])
 _PROFILES_STORED = StructType(list(LEAD_PROFILES.fields) + [StructField("bucket", IntegerType())])
 _LEADS_STORED = StructType(list(LEADS_SCHEMA.fields) + [StructField("bucket", IntegerType())])
-# Customer hash buckets per dataset; a merge reads and rewrites only the
+# Customer hash buckets per dataset; a merge reads only the
 # buckets its rows touch, so more buckets mean smaller merges.
 DEFAULT_BUCKETS = 64
 
@@ -43,6 +44,12 @@ def customer_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64("internal_customer_id"), F.lit(buckets)).cast("int"))
 
 
+def _partition_filter(touched: DataFrame) -> Column:
+    """The (dataset, bucket) partitions of these customers as literals, one row per dataset, so that scans skip the others."""
+    found = touched.groupBy("dataset").agg(F.collect_set("bucket").alias("buckets")).collect()
+    return reduce(Column.__or__, [(F.col("dataset") == row.dataset) & F.col("bucket").isin(row.buckets) for row in found], F.lit(False))
+
+
 class BroadcastLeadStore:
     """Event history, profile history and the broadcast lead table under one root folder.
 
@@ -69,16 +76,15 @@ class BroadcastLeadStore:
         """The stored lead table."""
         return self.leads.read().select(*LEADS_SCHEMA.fieldNames())
 
-    def _events(self, touched: DataFrame) -> DataFrame:
-        stored = read_or_empty(self.spark, self.events_path, _EVENTS_STORED)
-        return stored.join(touched, ["dataset", "bucket"], "left_semi").select(*CRM_EVENTS.fieldNames())
+    def _events(self, touched: DataFrame, places: Column) -> DataFrame:
+        stored = read_or_empty(self.spark, self.events_path, _EVENTS_STORED).where(places)
+        return stored.join(touched, KEYS, "left_semi").select(*CRM_EVENTS.fieldNames())
 
-    def _profiles(self, touched: DataFrame) -> DataFrame:
+    def _profiles(self, touched: DataFrame, places: Column) -> DataFrame:
         if self.static_profiles is not None:
-            static = customer_bucket(self.static_profiles, self.buckets)
-            return static.join(touched, ["dataset", "bucket"], "left_semi").select(*LEAD_PROFILES.fieldNames())
-        stored = read_or_empty(self.spark, self.profiles_path, _PROFILES_STORED)
-        return stored.join(touched, ["dataset", "bucket"], "left_semi").select(*LEAD_PROFILES.fieldNames())
+            return self.static_profiles.join(touched, KEYS, "left_semi").select(*LEAD_PROFILES.fieldNames())
+        stored = read_or_empty(self.spark, self.profiles_path, _PROFILES_STORED).where(places)
+        return stored.join(touched, KEYS, "left_semi").select(*LEAD_PROFILES.fieldNames())
 
     def _append_events(self, events: DataFrame) -> None:
         batch = customer_bucket(events.select(*CRM_EVENTS.fieldNames()).dropDuplicates(["event_id"]), self.buckets)
@@ -88,7 +94,7 @@ class BroadcastLeadStore:
         cols = LEAD_PROFILES.fieldNames()
         batch = customer_bucket(profiles.select(*cols).withColumn("_row", _row_id(cols)).dropDuplicates(["_row"]),
                                 self.buckets)
-        stored = read_or_empty(self.spark, self.profiles_path, _PROFILES_STORED)
+        stored = read_or_empty(self.spark, self.profiles_path, _PROFILES_STORED).where(_partition_filter(customer_bucket(profiles, self.buckets)))
         known = stored.select("dataset", "bucket", _row_id(cols).alias("_row"))
         new = batch.join(known, ["dataset", "bucket", "_row"], "left_anti").drop("_row")
         rebalanced(new, ["dataset", "bucket"]).write.mode("append").partitionBy("dataset", "bucket") \
@@ -111,13 +117,14 @@ class BroadcastLeadStore:
         keys = touched_keys[0]
         for t in touched_keys[1:]:
             keys = keys.unionByName(t)
-        touched = customer_bucket(keys, self.buckets).select("dataset", "bucket").distinct().checkpoint()
-        fresh = bc.broadcast_leads(self._events(touched), self._profiles(touched), self.settings,
+        touched = keys.distinct().checkpoint()
+        places = _partition_filter(customer_bucket(touched, self.buckets))
+        fresh = bc.broadcast_leads(self._events(touched, places), self._profiles(touched, places), self.settings,
                                    self.since, self.excluded, self.calendar)
         fresh = customer_bucket(fresh, self.buckets).select(*_LEADS_STORED.fieldNames())
 
         def build(current: DataFrame) -> DataFrame:
-            return current.join(touched, ["dataset", "bucket"], "left_anti").unionByName(fresh)
+            return current.join(touched, KEYS, "left_anti").unionByName(fresh)
 
         self.leads.merge(batch_id, build)
         return self.read()

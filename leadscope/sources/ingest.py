@@ -33,9 +33,8 @@ _EVENTS_STORED = _with_fields(CRM_EVENTS, StructField("date", DateType()))
 
 def ingest_deliveries(spark: SparkSession, source, table: str) -> DataFrame:
     """Delivery metric files -> table partitioned by dataset and UTC date, one row per delivery_id."""
-    batch = (_read(spark, source, MAIL_DELIVERIES).dropDuplicates(["delivery_id"])
-             .withColumn("date", F.to_date("created_at")))
-    append_new(batch, table, ["delivery_id"], ["dataset", "date"], _DELIVERIES_STORED)
+    rows = _read(spark, source, MAIL_DELIVERIES).withColumn("date", F.to_date("created_at"))
+    append_new(rows.dropDuplicates(["delivery_id"]), table, ["delivery_id"], ["dataset", "date"], _DELIVERIES_STORED, rows)
     return read_or_empty(spark, table, _DELIVERIES_STORED).select(*MAIL_DELIVERIES.fieldNames())
 
 
@@ -45,12 +44,11 @@ def ingest_events(spark: SparkSession, source, table: str, quarantine: str) -> t
     Both are partitioned by dataset and UTC date and hold each event_id once.
     Late rows land in their own (older) date partition.
     """
-    raw = (_read(spark, source, CRM_EVENTS)
-           .withColumn("_ok", F.col("data").isNull() | parse_payload("data").isNotNull())
-           .dropDuplicates(["event_id"])
-           .withColumn("date", F.to_date("timestamp")))
-    append_new(raw.where("_ok").drop("_ok"), table, ["event_id"], ["dataset", "date"], _EVENTS_STORED)
-    append_new(raw.where("not _ok").drop("_ok"), quarantine, ["event_id"], ["dataset", "date"], _EVENTS_STORED)
+    rows = _read(spark, source, CRM_EVENTS).withColumn("date", F.to_date("timestamp"))
+    raw = (rows.withColumn("_ok", F.col("data").isNull() | parse_payload("data").isNotNull())
+           .dropDuplicates(["event_id"]))
+    append_new(raw.where("_ok").drop("_ok"), table, ["event_id"], ["dataset", "date"], _EVENTS_STORED, rows)
+    append_new(raw.where("not _ok").drop("_ok"), quarantine, ["event_id"], ["dataset", "date"], _EVENTS_STORED, rows)
     cols = CRM_EVENTS.fieldNames()
     return (read_or_empty(spark, table, _EVENTS_STORED).select(*cols),
             read_or_empty(spark, quarantine, _EVENTS_STORED).select(*cols))

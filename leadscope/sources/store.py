@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -90,15 +91,29 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+def in_range_of(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``stored`` without the partitions outside the range that ``rows`` reach.
+
+    The lowest and highest value of each partition column are literals in the
+    filter, so the scan skips the other folders; a join alone wouldn't prune them.
+    """
+    ends = rows.agg(*[end(c).alias(f"{name}_{c}") for c in partition_by for name, end in (("low", F.min), ("high", F.max))]).first()
+    for c in partition_by:
+        stored = stored.where(F.col(c).between(F.lit(ends[f"low_{c}"]), F.lit(ends[f"high_{c}"])))
+    return stored
+
+
 def append_new(batch: DataFrame, table_path: str, keys: Sequence[str], partition_by: Sequence[str],
-               schema: StructType) -> None:
+               schema: StructType, source: DataFrame | None = None) -> None:
     """Append the batch rows whose keys are not yet stored (idempotent append).
 
-    The key check joins on the partition columns too, so only the stored
-    partitions the batch touches are read (dynamic partition pruning).
+    Keys are compared within their partition, and only partitions in the range
+    of the batch are read.  ``source`` has the partition columns of the same
+    rows, or of more, where they are cheaper to read than from ``batch``.
     """
     spark = batch.sparkSession
     stored = read_or_empty(spark, table_path, schema).select(*partition_by, *keys)
+    stored = in_range_of(stored, batch if source is None else source, partition_by)
     new = batch.join(stored, list(partition_by) + list(keys), "left_anti")
     rebalanced(new, partition_by).write.mode("append").partitionBy(*partition_by).parquet(table_path)
 

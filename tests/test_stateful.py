@@ -175,3 +175,19 @@ def test_uncommitted_snapshot_is_ignored_and_redone(spark, small, scratch):
     assert rows(store.read().toPandas()) == rows(before)
     folders.upsert_folders(store, second, "second")
     _same(store.read(), folders.current_folders(raw))
+
+
+def test_small_batches_read_few_stored_partitions(spark, small, scratch):
+    from leadscope.plans.broadcast_store import _partition_filter, customer_bucket
+    from leadscope.sources.store import in_range_of
+    table = os.path.join(scratch, "deliveries")
+    ingest.ingest_deliveries(spark, tables.table_path(small, "mail_deliveries"), table)
+    stored = spark.read.parquet(table)
+    day = stored.where("dataset = 'lot_aurora' and date = date'2026-02-03'")
+    files = lambda df: df.select(F.input_file_name()).distinct().count()
+    pruned = in_range_of(stored, day, ["dataset", "date"])
+    assert pruned.select("dataset", "date").distinct().count() == 1 and files(pruned) < files(stored)
+    assert "PartitionFilters: [isnotnull(dataset" in pruned._jdf.queryExecution().toString()
+    one = tables.lead_profiles(spark, small).select("dataset", "internal_customer_id").limit(1)
+    kept = customer_bucket(tables.lead_profiles(spark, small)).where(_partition_filter(customer_bucket(one)))
+    assert kept.select("dataset", "bucket").distinct().count() == 1
