@@ -37,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the strings of 400 bytes that occur more than once, and with n_chars to match."""
-    changed = cut_repeats(docs).select(F.col("key").alias("changed_key"), F.col("kept_text").alias("changed_text"))
+    """All documents, without the passages of over 50 words that occur more than once, and with n_chars to match."""
+    changed = cut_repeats(docs, window=51, by_word=True).select(F.col("key").alias("changed_key"), F.col("kept_text").alias("changed_text"))
     joined = docs.join(changed, text_key(docs["text"]) == changed["changed_key"], "left")
     new = {"text": F.coalesce(changed["changed_text"], docs["text"])}
     if "n_chars" in docs.columns:

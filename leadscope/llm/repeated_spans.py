@@ -15,10 +15,15 @@ neighbours share 400 bytes or more.
 
 An anchor with contexts in very many texts would not fit into a task.  Its windows
 are counted one by one, by a 128-bit hash.
+
+The same works on words instead of bytes: each word is then one letter, a 64-bit
+number, and a window is a run of words, however many bytes these have.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,19 +31,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadscope.llm.common import documents, texts
+from leadscope.llm.common import Memo, documents, texts
 from leadscope.llm.ngram_join import mixed
 from leadscope.session import checkpoint_root
 
-GRAM = 128
-#: Bytes of text in which the positions of anchors are told apart at once.
+#: Letters of the pieces that can be anchors, for texts as bytes and as words.
+GRAM, WORD_GRAM = 128, 16
+#: Letters of text in which the positions of anchors are told apart at once.
 STRETCH = 1 << 20
-#: Never part of a UTF-8 text.
-BORDER = 0xFF
+#: What stands between white space.  Kana and ideographs (U+3000 to U+9FFF) are words of their own, as no spaces part them.
+WORD = re.compile(rb"[^\x20\x09-\x0D\xE3-\xE9]+|[\xE3-\xE9][\x80-\xBF]{2}")
+#: Numbers of 63 bits, so that none is the border between stretches.
+WORD_NUMBERS = Memo(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "big") >> 1)
+
+
+def letters(text: bytes, by_word: bool) -> np.ndarray:
+    """The bytes of a text, or a number for each of its words."""
+    if not by_word:
+        return np.frombuffer(text, np.uint8)
+    words = WORD.findall(text)
+    return np.fromiter(map(WORD_NUMBERS.__getitem__, words), np.uint64, len(words))
 
 
 def hashes(data: np.ndarray, size: int, seed: int = 0x9E3779B97F4A7C15) -> np.ndarray:
-    """A 64-bit hash of every string of ``size`` bytes, put together from strings whose lengths are powers of two."""
+    """A 64-bit hash of every string of ``size`` letters, put together from strings whose lengths are powers of two."""
     grown, length, done, result = data.astype(np.uint64) + np.uint64(seed & 0xFFFF), 1, 0, None
     factor = np.uint64(seed)
     count = len(data) - size + 1
@@ -59,7 +75,7 @@ def hashes(data: np.ndarray, size: int, seed: int = 0x9E3779B97F4A7C15) -> np.nd
 def anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchors of a text: hash, and the first and last start of the windows that have it."""
     found = []
-    gram = min(GRAM, window)
+    gram = min(GRAM if data.dtype == np.uint8 else WORD_GRAM, window)
     width = window - gram + 1
     for start in range(0, len(data) - window + 1, STRETCH):
         part = data[start:start + STRETCH + window - 1]
@@ -75,19 +91,23 @@ def anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.n
     return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
 
 
-def repeated_starts(stretches: list[bytes], weights: np.ndarray, window: int) -> np.ndarray:
+def repeated_starts(stretches: list[np.ndarray], weights: np.ndarray, window: int) -> np.ndarray:
     """For the stretches laid end to end with a border after each: whether the window that starts there occurs twice or more.
 
     The stretches differ from each other; ``weights`` says how often each occurs.
     """
-    text = np.frombuffer(b"".join(x + bytes([BORDER]) for x in stretches), np.uint8)
+    kind = stretches[0].dtype
+    border = np.array([np.iinfo(kind).max], kind)  # never part of a UTF-8 text, nor the number of a word
+    text = np.concatenate([part for x in stretches for part in (x, border)])
+    if kind != np.uint8:
+        text = np.unique(text, return_inverse=True)[1].astype(np.uint32)
     size = len(text)
     place = _sorted_rotations(text)  # of each rotation in sorted order
     order = np.empty(size, np.int32)
     order[place] = np.arange(size, dtype=np.int32)
-    before = place[order - 1]  # of the rotation with one more byte in front
+    before = place[order - 1]  # of the rotation with one more letter in front
     letter = text[order - 1]
-    by_letter = np.argsort(letter, kind="stable")  # a radix sort, as these are bytes
+    by_letter = np.argsort(letter, kind="stable")  # a radix sort for bytes
     same = letter[by_letter][1:] == letter[by_letter][:-1]
     following, previous = np.full(size, size, np.int32), np.full(size, -1, np.int32)  # the next and last place with this letter in front
     following[by_letter[:-1][same]] = by_letter[1:][same]
@@ -124,10 +144,11 @@ def _sorted_rotations(text: np.ndarray) -> np.ndarray:
     only those are sorted again.
     """
     size = len(text)
-    key = text.astype(np.uint64)
-    for length in (1, 2, 4):
-        key = key << np.uint64(8 * length) | np.roll(key, -length)
-    place, open_, slots, length = np.empty(size, np.int64), np.arange(size, dtype=np.int32), np.arange(size, dtype=np.int32), 8
+    key, length, bits = text.astype(np.uint64), 1, 8 * text.itemsize
+    while 2 * length * bits <= 64:
+        key = key << np.uint64(length * bits) | np.roll(key, -length)
+        length *= 2
+    place, open_, slots = np.empty(size, np.int64), np.arange(size, dtype=np.int32), np.arange(size, dtype=np.int32)
     while True:
         order = np.argsort(key)
         open_, key = open_[order], key[order]
@@ -144,7 +165,7 @@ def _sorted_rotations(text: np.ndarray) -> np.ndarray:
 
 
 def spans_of(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
-    """The bytes covered by windows at these starts, as (from, to) without overlaps."""
+    """The letters covered by windows at these starts, as (from, to) without overlaps."""
     starts = np.unique(starts)
     if not len(starts):
         return []
@@ -171,7 +192,7 @@ def text_key(text):
     return F.unhex(F.md5(text))
 
 
-def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, shard_bytes: int = 1 << 18) -> DataFrame:
+def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, shard_bytes: int = 1 << 18, by_word: bool = False) -> DataFrame:
     """doc_id, text -> key, n_removed, n_spans, kept, kept_text: one row per different text that loses bytes.
 
     ``key`` is :func:`text_key` of the text, ``kept`` has the bytes that are
@@ -181,6 +202,9 @@ def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, sh
     overlap, lie in one text, and start or end within a character.  Anchors in
     more than ``most_texts`` different texts have their windows counted by hash.
 
+    With ``by_word``, ``window`` is a number of words.  White space between the
+    words makes no difference; that within a repeated run goes with it.
+
     Null texts, and texts shorter than ``window``, lose nothing.  Repeated
     rows are copies of each other.  The doc_id may be null.
     """
@@ -192,7 +216,7 @@ def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, sh
         for batch in batches:
             found, counts = [], []
             for text in batch["text"]:
-                values, times = np.unique(anchors(np.frombuffer(text.as_py().encode(), np.uint8), window)[0], return_counts=True)  # one text can have an anchor twice
+                values, times = np.unique(anchors(letters(text.as_py().encode(), by_word), window)[0], return_counts=True)  # one text can have an anchor twice
                 found.append(values)
                 counts.append(times)
             sizes = [len(x) for x in found]
@@ -214,12 +238,12 @@ def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, sh
                 part = batch.slice(at, 64)
                 found, cut, starts = [], [], []
                 for text, rare in zip(part["text"], part["rare"]):
-                    data = text.as_py().encode()
-                    values, first, last = anchors(np.frombuffer(data, np.uint8), window)
+                    data = letters(text.as_py().encode(), by_word)
+                    values, first, last = anchors(data, window)
                     here = np.flatnonzero(np.isin(values, rare.values.to_numpy()))
                     found.append(values[here])
                     starts.append(first[here])
-                    cut += [data[a:b] for a, b in zip(first[here].tolist(), (last[here] + window).tolist())]
+                    cut += [data[a:b].tobytes() for a, b in zip(first[here].tolist(), (last[here] + window).tolist())]
                 owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(cut, pa.binary()), part["copies"].take(owner), part["key"].take(owner), pa.array(np.concatenate(starts))], ["anchor", "stretch", "copies", "key", "first"])
 
@@ -227,9 +251,10 @@ def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, sh
 
     def repeats_in(batches):
         for _, found, weights in _in_shards(batches, shard_bytes):
-            again = repeated_starts(found, np.array(weights), window)
-            ends = np.cumsum([len(x) + 1 for x in found])
-            starts = [np.flatnonzero(again[end - len(x) - 1:end]) for x, end in zip(found, ends)]
+            parts = [np.frombuffer(x, np.uint64 if by_word else np.uint8) for x in found]
+            again = repeated_starts(parts, np.array(weights), window)
+            ends = np.cumsum([len(x) + 1 for x in parts])
+            starts = [np.flatnonzero(again[end - len(x) - 1:end]) for x, end in zip(parts, ends)]
             some = [i for i, x in enumerate(starts) if len(x)]
             yield pa.RecordBatch.from_arrays([pa.array([found[i] for i in some], pa.binary()), pa.array([spans_of(starts[i], window) for i in some], SPANS)], ["stretch", "spans"])
 
@@ -244,7 +269,7 @@ def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, sh
     def windows_of(batches):
         for batch in batches:
             for key, text, copies, frequent in zip(batch["key"], batch["text"], batch["copies"], batch["frequent"]):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                data = letters(text.as_py().encode(), by_word)
                 found, first, last = anchors(data, window)
                 here = np.isin(found, frequent.values.to_numpy())
                 starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(first[here], last[here])])
@@ -258,16 +283,18 @@ def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, sh
         for batch in batches:
             removed, spans, kept = [], [], []
             for text, found in zip(batch["text"], batch["spans"]):
-                data, parts, end = text.as_py().encode(), [], 0
-                count = 0
+                data, gone = text.as_py().encode(), []
                 for span in sorted(found.as_py(), key=lambda x: x["start"]):
-                    if span["start"] > end or not count:
-                        parts.append(data[end:span["start"]])
-                        count += 1
-                    end = max(end, span["end"])
-                kept.append(b"".join([*parts, data[end:]]))
+                    if gone and span["start"] <= gone[-1][1]:
+                        gone[-1][1] = max(gone[-1][1], span["end"])
+                    else:
+                        gone.append([span["start"], span["end"]])
+                if by_word:
+                    words = [word.span() for word in WORD.finditer(data)]
+                    gone = [(words[a][0], words[b - 1][1]) for a, b in gone]
+                kept.append(b"".join(data[a:b] for a, b in zip([0, *(b for _, b in gone)], [*(a for a, _ in gone), len(data)])))
                 removed.append(len(data) - len(kept[-1]))
-                spans.append(count)
+                spans.append(len(gone))
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary()), pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string())], ["key", "n_removed", "n_spans", "kept", "kept_text"])
 
     return (

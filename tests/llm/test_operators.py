@@ -147,6 +147,27 @@ def test_repeated_bytes(docs, most_texts):
     assert lost > 10_000
 
 
+@pytest.mark.parametrize("most_texts", [20_000, 0])
+def test_repeated_words(docs, most_texts):
+    changed = {bytes(r.key): r for r in repeated_spans.cut_repeats(docs, 51, most_texts, by_word=True).collect()}
+    texts = [(t, list(re.finditer(r"[^\x20\x09-\x0D\u3000-\u9FFF]+|[\u3000-\u9FFF]", t))) for _, t in texts_of(docs)]
+    runs = lambda words: [tuple(w[0] for w in words[i:i + 51]) for i in range(len(words) - 50)]
+    times = collections.Counter(run for _, words in texts for run in runs(words))
+    lost = 0
+    for text, words in texts:
+        gone = np.zeros(len(text), bool)
+        for i, run in enumerate(runs(words)):
+            if times[run] > 1:
+                gone[words[i].start():words[i + 50].end()] = True
+        # runs that touch go with the white space between them
+        for a, b in zip(words, words[1:]):
+            gone[a.end():b.start()] |= gone[a.start()] and gone[b.start()]
+        row = changed.get(hashlib.md5(text.encode()).digest())
+        assert row.kept_text == "".join(c for c, g in zip(text, gone) if not g) if gone.any() else row is None
+        lost += gone.sum()
+    assert lost > 10_000
+
+
 def test_similar_documents(spark):
     """Classes of near copies, one so large that it is compared in blocks."""
     base = [[f"w{rng.randrange(9999)}" for _ in range(100)] for _ in range(12)]

@@ -16,3 +16,11 @@ def test_stages_keep_the_columns_and_the_rest(spark, small):
     assert docs.where("n_chars != char_length(text)").count() == 0
     packed = corpus_pipeline.pack(spark, docs, small)
     assert packed.select("doc_id").distinct().count() == left
+
+
+def test_short_words_make_a_repeated_passage_too(spark):
+    """A passage of 51 words goes, though it has under 400 bytes; one of 50 words stays."""
+    long, short = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 51), ("b", 50)))
+    docs = spark.createDataFrame([(i, f"start{i} {long} middle{i} {short} end{i}") for i in range(2)], "doc_id long, text string")
+    assert len(long) < 400
+    assert {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_text(spark, docs, "").collect()} == {i: f"start{i}  middle{i} {short} end{i}" for i in range(2)}
