@@ -1,7 +1,9 @@
 """Find licence statements in texts by ordered signature rules.
 
-Each rule is a regular expression over lower-cased words around an anchor word
-such as "license".  A keyword decides first whether a rule is worth trying.
+Each rule is a regular expression over lower-cased words around a keyword of its
+own, such as "license", "reserved" or "gplv3".  Only where that word stands is the
+rule tried.  Some rules are made from forms of a statement and names of licences,
+others are clauses of licence texts, notes of rights and bare identifiers.
 Where detections overlap, one that lies within another of higher priority is
 suppressed.  The plain names of some licences are base rules: their detections
 are counted and never suppressed.
@@ -12,6 +14,7 @@ Only Spark SQL functions run here.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +27,7 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases whose every place is reported, and their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Words that a licence statement has.
-ANCHORS = ["license", "licence", "licensed", "licenced", "licenses", "spdx"]
-
-#: Label, keyword that such a text must have, and the name as a pattern over words.
+#: Label, another word that must stand near the keyword, and the name as a pattern over words.
 NAMES = [
     ("mit", "mit", "mit|expat"), ("apache-2.0", "apache", "apache(?: software)?(?: foundation)?"), ("apache-1.1", "apache", "apache software"),
     ("gpl", "general", "gnu general public|general public"), ("lgpl", "lesser", "gnu lesser general public|lesser general public"),
@@ -43,41 +43,141 @@ NAMES = [
 
 VERSION = "(?: version| v)? ?v?[0-9]+(?: [0-9]+)?"
 
-#: Forms of a statement by falling priority, with how certain they make it.  ">" stands before the anchor word.
+LICENSE, LICENSED = ("license", "licence"), ("licensed", "licenced")
+
+#: Keywords and forms of a statement by falling priority, with how certain they make it.  ">" stands before the keyword.
 FORMS = [
-    ("(?:this (?:work|file|software|program) is )?>licen[sc]ed under(?: the)?(?: terms of)?(?: the)? (?:{name})(?: licen[sc]e)?{version}", 1.0),
-    ("under(?: the)?(?: terms of)?(?: the)? (?:{name}) >licen[sc]e{version}", 1.0),
-    (">spdx license identifier (?:{name})(?: [0-9a-z]+)*", 1.0),
-    ("(?:{name}) >licen[sc]e{version}", 0.9),
-    (">licen[sc]ed under(?: the)?(?: terms of)?(?: the)? (?:{name})(?: licen[sc]e)?", 0.9),
-    ("(?:released|available|distributed|published|provided) under(?: the)?(?: terms of)?(?: the)? (?:{name}) >licen[sc]e", 0.9),
-    ("(?:{name}) >licen[sc]e", 0.7),
-    (">licen[sc]es? (?:{name})", 0.5),
+    (LICENSED, "(?:this (?:work|file|software|program) is )?>licen[sc]ed under(?: the)?(?: terms of)?(?: the)? (?:{name})(?: licen[sc]e)?{version}", 1.0),
+    (LICENSE, "under(?: the)?(?: terms of)?(?: the)? (?:{name}) >licen[sc]e{version}", 1.0),
+    (("spdx",), ">spdx license identifier (?:{name})(?: [0-9a-z]+)*", 1.0),
+    (LICENSE, "(?:{name}) >licen[sc]e{version}", 0.9),
+    (LICENSED, ">licen[sc]ed under(?: the)?(?: terms of)?(?: the)? (?:{name})(?: licen[sc]e)?", 0.9),
+    (LICENSE, "(?:released|available|distributed|published|provided) under(?: the)?(?: terms of)?(?: the)? (?:{name}) >licen[sc]e", 0.9),
+    (LICENSED, "(?:{name}) >licen[sc]ed", 0.9),
+    (LICENSE, "(?:{name}) >licen[sc]e", 0.7),
+    ((*LICENSE, "licenses", "licences"), ">licen[sc]es? (?:{name})", 0.5),
 ]
 
+#: Clauses that stand in the texts of licences or in the notes that these ask for.
+CLAUSES = {
+    "mit": [
+        "permission is >hereby granted free of charge to any person obtaining a copy", "the above copyright notice and this >permission notice shall be included in all copies",
+        "the rights to use copy modify merge publish distribute >sublicense and or sell copies", "the software is provided as is without >warranty of any kind express or implied",
+        "to permit persons to whom the software is >furnished to do so"],
+    "boost": ["permission is >hereby granted free of charge to any person or organization obtaining", "machine executable object code generated by a source language >processor"],
+    "isc": [
+        "permission to use copy modify (?:and or|and) distribute this software for any >purpose with or without fee is hereby granted",
+        "the author >disclaims all warranties with regard to this software"],
+    "bsd": [
+        ">redistribution and use in source and binary forms with or without modification", ">redistributions of source code must retain the above copyright notice",
+        ">redistributions in binary form must reproduce the above copyright notice", "this software is provided by the .* as is and any >express or implied warranties"],
+    "bsd-3-clause": ["may be used to >endorse or promote products derived from this software", "neither the name of .* nor the names of its >contributors may be used"],
+    "bsd-4-clause": ["all >advertising materials mentioning features or use of this software must display"],
+    "apache-2.0": [
+        "you may not use this file except in >compliance with the license", "unless required by >applicable law or agreed to in writing software distributed under the license",
+        "without warranties or conditions of any kind either >express or implied", "licensed to the apache software foundation asf under one or more >contributor license agreements"],
+    "gpl": [
+        "you can >redistribute it and or modify it under the terms of the gnu general", "you should have >received a copy of the gnu general public license",
+        "everyone is permitted to copy and distribute >verbatim copies of this license document", "distributed in the >hope that it will be useful but without any warranty"],
+    "lgpl": [
+        "you can >redistribute it and or modify it under the terms of the gnu (?:lesser|library)", "you should have >received a copy of the gnu (?:lesser|library) general public license"],
+    "agpl": ["you can >redistribute it and or modify it under the terms of the gnu affero", "you should have >received a copy of the gnu affero general public license"],
+    "mpl": ["this source code form is >subject to the terms of the mozilla public license", "the contents of this file are >subject to the mozilla public license"],
+    "epl": ["this program and the >accompanying materials are made available under the terms of the eclipse public"],
+    "cddl": ["the contents of this file are >subject to the terms of the common development and distribution"],
+    "zlib": [
+        "in no event will the authors be held >liable for any damages arising from the use of this software", "the origin of this software must not be >misrepresented",
+        "altered source versions must be >plainly marked as such", "this notice may not be removed or >altered from any source distribution"],
+    "unlicense": ["this is free and >unencumbered software released into the public domain"],
+    "wtfpl": ["do what the fuck you >want to"],
+    "ofl": ["the font software may be >modified altered or added to", "with >reserved font name"],
+    "artistic": ["the >standard version of the package"],
+    "psf": ["psf is making python available to licensee on an as is >basis"],
+    "fsf-all-permissive": ["copying and distribution of this file with or without modification are >permitted in any medium without royalty"],
+    "cc0": ["to the extent possible under law .* has >waived all copyright", "no rights >reserved"],
+    "public-domain": [
+        "(?:released|placed|dedicated|put|is) (?:in|into|to) the public >domain", "this work is in the public >domain", "public >domain dedication", "public >domain mark"],
+}
+
+#: Notes that keep or give rights without naming a licence.
+RIGHTS = {
+    "all-rights-reserved": [
+        "all rights? >reserved", "alle rechte >vorbehalten", "tous droits >réservés", "todos los derechos >reservados", "todos os direitos >reservados", "tutti i diritti >riservati", "alle rechten >voorbehouden",
+        "may not be >reproduced", "no part of this (?:publication|book|work|document) may be >reproduced", ">unauthorized (?:copying|reproduction|distribution|use)", "nachdruck >verboten",
+        "(?:reproduction|copying|distribution) (?:is )?(?:strictly )?>prohibited", ">proprietary and confidential", "confidential and >proprietary"],
+    "some-rights-reserved": ["some rights >reserved", "einige rechte >vorbehalten", "certains droits >réservés", "algunos derechos >reservados"],
+    "permission": [
+        "reprinted with >permission", "reproduced with >permission", "used (?:with|by) >permission", "without (?:the )?(?:prior |express |written )+>permission",
+        ">permission is granted to (?:copy|use|reproduce|distribute|anyone)"],
+}
+
+#: Identifiers that stand alone, with or without a version.
+IDENTIFIERS = {
+    "gpl": [">gplv1", ">gplv2", ">gplv3", ">gpl1", ">gpl2", ">gpl3", ">gpl (?:version )?v?[123](?: 0)?", "gnu >gpl"],
+    "lgpl": [">lgplv2", ">lgplv3", ">lgpl2", ">lgpl3", ">lgpl (?:version )?v?[23](?: [01])?", "gnu >lgpl"],
+    "agpl": [">agplv1", ">agplv3", ">agpl3", ">agpl (?:version )?v?[13](?: 0)?", "gnu >agpl"],
+    "gfdl": [">gfdl", "gnu free >documentation license"],
+    "apache-2.0": [">apachev2", ">asl2", ">apache 2 0", ">apache v2(?: 0)?"],
+    "mpl": [">mplv1", ">mplv2", ">mpl2", ">mpl (?:version )?v?[12] [01]"],
+    "epl": [">eplv1", ">eplv2", ">epl (?:version )?v?[12] 0"],
+    "eupl": [">euplv1", ">eupl (?:version )?v?1 [012]", ">eupl"],
+    "cddl": [">cddl", ">cddl (?:version )?v?1 [01]"],
+    "bsd-0-clause": [">0bsd"],
+    "bsd-2-clause": [">bsd2", ">bsd 2 clause", "2 clause >bsd", "simplified >bsd"],
+    "bsd-3-clause": [">bsd3", ">bsd 3 clause", "3 clause >bsd", "(?:new|modified|revised) >bsd"],
+    "bsd-4-clause": [">bsd4", ">bsd 4 clause", "4 clause >bsd", "original >bsd"],
+    "boost": [">bsl 1 0"], "ofl": [">ofl 1 [01]", "sil >ofl"], "osl": [">osl [123] [01]"], "afl": [">afl [123] [012]"], "artistic": [">artistic [12] 0"],
+    "wtfpl": [">wtfpl"], "unlicense": [">unlicense"], "odbl": [">odbl"], "sspl": [">sspl", ">ssplv1"], "busl": [">busl"], "cecill": [">cecill"],
+    "cc0": [">cc0"],
+    "cc-by": [">cc by(?: [1-4] [05])?", ">creative commons attribution(?: [1-4] [05])?"],
+    "cc-by-sa": [">cc by sa(?: [1-4] [05])?", ">creative commons attribution share ?alike"],
+    "cc-by-nd": [">cc by nd(?: [1-4] [05])?", ">creative commons attribution no ?deriv(?:ative)?s"],
+    "cc-by-nc": [">cc by nc(?: [1-4] [05])?", ">creative commons attribution non ?commercial"],
+    "cc-by-nc-sa": [">cc by nc sa(?: [1-4] [05])?", ">creative commons attribution non ?commercial share ?alike"],
+    "cc-by-nc-nd": [">cc by nc nd(?: [1-4] [05])?", ">creative commons attribution non ?commercial no ?deriv(?:ative)?s"],
+}
+
+#: Signatures, their lowest priority, which grows with their length, and their certainty.
+SIGNATURES = [(CLAUSES, 300, 0.9), (RIGHTS, 200, 0.6), (IDENTIFIERS, 0, 0.8)]
+
 DETECTION = "label string, priority int, certainty double, base boolean"
 
 
-def signature_rules() -> list[dict]:
-    """All rules: the base phrases, then each form of each name."""
-    base = [{"label": label, "priority": 0, "certainty": 0.7, "base": True, "keyword": phrase.split()[0], "pattern": f" {phrase.replace('license', '>license')} "} for phrase, label in BASE_PHRASES.items()]
-    return base + [
-        {"label": label, "priority": len(FORMS) - place, "certainty": certainty, "base": False, "keyword": keyword, "pattern": f" {form.format(name=name, version=VERSION)} "}
-        for place, (form, certainty) in enumerate(FORMS) for label, keyword, name in NAMES]
+def signature_rules() -> dict[str, list[dict]]:
+    """All rules by keyword: the base phrases, each form of each name, and the signatures."""
+    rules: dict[str, list[dict]] = {}
+
+    def add(keywords, label, priority, certainty, pattern, near="", base=False):
+        for keyword in keywords:
+            rules.setdefault(keyword, []).append({"label": label, "priority": priority, "certainty": certainty, "base": base, "near": near, "pattern": f" {pattern} "})
+
+    for phrase, label in BASE_PHRASES.items():
+        add(["license"], label, 0, 0.7, phrase.replace("license", ">license"), phrase.split()[0], True)
+    for place, (keywords, form, certainty) in enumerate(FORMS):
+        for label, near, name in NAMES:
+            add(keywords, label, 100 + len(FORMS) - place, certainty, form.format(name=name, version=VERSION), near)
+    for signatures, priority, certainty in SIGNATURES:
+        for label, patterns in signatures.items():
+            for pattern in patterns:
+                # a longer name such as "cc by sa" suppresses the shorter one within it
+                add([re.search(r">(\w+)", pattern)[1]], label, priority + pattern.count(" "), certainty, pattern)
+    return rules
 
 
 def _detections(words: Column, around: int) -> Column:
     """What the rules find: label, priority, certainty, base, and the first and last word."""
-    rules = F.from_json(F.lit(json.dumps(signature_rules())), f"array<struct<{DETECTION.replace(' ', ':').replace(',:', ',')},keyword:string,pattern:string>>")
-    anchors = F.filter(F.transform(words, lambda word, i: F.when(word.isin(ANCHORS), i)), lambda i: i.isNotNull())
+    rules = signature_rules()
+    keywords = list(rules)
+    rules = F.from_json(F.lit(json.dumps(rules)), f"map<string,array<struct<{DETECTION.replace(' ', ':').replace(',:', ',')},near:string,pattern:string>>>")
+    anchors = F.filter(F.transform(words, lambda word, i: F.when(word.isin(keywords), i)), lambda i: i.isNotNull())
 
     def context(at: Column) -> Column:
         start = F.greatest(at - around, F.lit(0))
         before, after = F.slice(words, start + 1, at - start), F.slice(words, at + 1, F.lit(around + 1))
-        return F.struct(at.alias("at"), F.concat(F.lit(" "), F.array_join(F.transform(before, lambda word: F.concat(word, F.lit(" "))), ""), F.lit(">"), F.array_join(after, " "), F.lit(" ")).alias("text"))
+        return F.struct(at.alias("at"), F.get(words, at).alias("keyword"), F.concat(F.lit(" "), F.array_join(F.transform(before, lambda word: F.concat(word, F.lit(" "))), ""), F.lit(">"), F.array_join(after, " "), F.lit(" ")).alias("text"))
 
     def found(place: Column) -> Column:
-        fits = lambda rule: F.contains(place["text"], rule["keyword"]) & F.regexp_like(place["text"], rule["pattern"])
+        fits = lambda rule: F.contains(place["text"], rule["near"]) & F.regexp_like(place["text"], rule["pattern"])
 
         def detection(rule: Column) -> Column:
             match = F.regexp_substr(place["text"], rule["pattern"])
@@ -85,7 +185,7 @@ def _detections(words: Column, around: int) -> Column:
             return F.struct(*[rule[x.split()[0]].alias(x.split()[0]) for x in DETECTION.split(", ")],
                             (place["at"] - spaces(F.substring_index(match, ">", 1)) + 1).alias("first"), (place["at"] + spaces(F.substring_index(match, ">", -1)) - 1).alias("last"))
 
-        return F.transform(F.filter(rules, fits), detection)
+        return F.transform(F.filter(F.try_element_at(rules, place["keyword"]), fits), detection)
 
     return F.flatten(F.transform(F.transform(anchors, context), found))
 
@@ -93,7 +193,7 @@ def _detections(words: Column, around: int) -> Column:
 def scan_licenses(docs: DataFrame, around: int = 12) -> DataFrame:
     """doc_id, text -> doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
-    A rule sees up to ``around`` words on both sides of its anchor word.
+    A rule sees up to ``around`` words on both sides of its keyword.
     ``labels`` has the base labels and those of the detections that no other
     suppresses; ``score`` is the certainty of the surest one, 0 without any.
 
@@ -101,9 +201,9 @@ def scan_licenses(docs: DataFrame, around: int = 12) -> DataFrame:
     words and no labels; a null doc_id stays null.
     """
     text = F.coalesce("text", F.lit(""))
-    words = lambda x: F.array_remove(F.split(x, SEPARATORS), "")
-    gate = F.lower(text).rlike("licen[sc]e|spdx")
-    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.size(words(text)).cast("long").alias("n_words"), F.when(gate, words(lower_ascii(text))).alias("words"))
+    words = F.array_remove(F.split(lower_ascii(text), SEPARATORS), "")
+    some = F.arrays_overlap(words, F.array(*map(F.lit, signature_rules())))
+    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.size(words).cast("long").alias("n_words"), F.when(some, words).alias("words"))
     scanned = split.select("doc_id", "n_words", F.coalesce(_detections(F.col("words"), around), F.array().cast(f"array<struct<{DETECTION.replace(' ', ':').replace(',:', ',')},first:int,last:int>>")).alias("found"))
     base = F.filter("found", lambda x: x["base"])
     covers = lambda x, y: (y["first"] <= x["first"]) & (y["last"] >= x["last"]) & (y["priority"] > x["priority"])

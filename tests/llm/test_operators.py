@@ -219,6 +219,16 @@ def test_license_places(docs):
     assert labels[25] == ("apache,apache-2.0", 1.0) and labels[16] == ("", 0.0)
 
 
+def test_statements_without_the_word_license(spark):
+    """Each has a signature with a keyword of its own."""
+    expected = {
+        "Copyright 2020 Example. All rights reserved.": "all-rights-reserved", "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted": "bsd", "This code is MIT licensed.": "mit", "GPLv3": "gpl", "LGPL-2.1+": "lgpl",
+        "see CC-BY-SA 4.0": "cc-by-sa", "Tous droits réservés": "all-rights-reserved", "fahren mit dem Rad, with reserved seats": ""}
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score > 0) for r in found} == {i: (label, label != "") for i, label in enumerate(expected.values())}
+
+
 def test_toxicity_is_learned(spark):
     """Insults are made up for the test, with endings that the training texts lack."""
     text = lambda toxic, ending: " ".join(rng.choice(VOCABULARY) if rng.random() > 0.1 or not toxic else f"grumblor{ending}" for _ in range(80))
