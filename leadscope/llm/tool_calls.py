@@ -2,8 +2,8 @@
 
 Calls and results are joined by conversation and call id.  An argument can stand
 for the result of another call, written as {"$result": id}; such calls come after
-the ones they need.  The order is found level by level over all conversations at
-once, so a very long conversation is spread over the cluster like any other.
+the ones they need.  The order is found over all conversations at once, so a very
+long conversation is spread over the cluster like any other.
 """
 
 from __future__ import annotations
@@ -119,17 +119,35 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
 
 
 def _levels(calls: DataFrame) -> DataFrame:
-    """conv_id, call_id, level: each round settles the calls whose needs are settled, until none is."""
+    """conv_id, call_id, level.
+
+    Calls that need one other form chains.  Each finds the start of its chain in
+    rounds that double the reach, so long chains take few.  Calls that need
+    several are settled round by round, once the starts of all these are.
+    """
     ids = ["conv_id", "call_id"]
+    calls = calls.select(*ids, "called", "needs").checkpoint()
+    moving = calls.where(F.size("needs") == 1).select(*ids, F.col("needs")[0].alias("start"), F.lit(1).alias("steps"))
+    chained, before, left = moving.limit(0), None, moving.count()
+    while left and left != before:  # in the end only circular calls move
+        ahead = chained.unionByName(moving).select("conv_id", F.col("call_id").alias("start"), F.col("start").alias("next"), F.col("steps").alias("more"))
+        jumped = moving.join(ahead, ["conv_id", "start"], "left").select(
+            *ids, F.coalesce("next", "start").alias("start"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("next").isNotNull().alias("moved")).checkpoint()
+        chained = chained.unionByName(jumped.where("not moved").drop("moved"))
+        moving = jumped.where("moved").drop("moved")
+        before, left = left, moving.count()
+
     found = calls.where(F.col("called") & (F.size("needs") == 0)).select(*ids, F.lit(0).alias("level"))
-    waiting = calls.where(F.size("needs") > 0).select(*ids, F.size("needs").alias("n"), F.explode("needs").alias("need")).checkpoint()
+    starts = chained.select("conv_id", F.col("call_id").alias("need"), "start", "steps")
+    waiting = calls.where(F.size("needs") > 1).select(*ids, F.size("needs").alias("n"), F.explode("needs").alias("need")).join(starts, ["conv_id", "need"], "left").select(
+        *ids, "n", F.coalesce("start", "need").alias("need"), (F.coalesce("steps", F.lit(0)) + 1).alias("steps")).checkpoint()
     left = waiting.count()
     while left:
         known = waiting.join(found.select("conv_id", F.col("call_id").alias("need"), "level"), ["conv_id", "need"])
-        ready = known.groupBy(*ids).agg(F.count(F.lit(1)).alias("known"), F.first("n").alias("n"), (F.max("level") + 1).alias("level")).where("known = n").select(*ids, "level").checkpoint()
+        ready = known.groupBy(*ids).agg(F.count(F.lit(1)).alias("known"), F.first("n").alias("n"), F.max(F.col("level") + F.col("steps")).alias("level")).where("known = n").select(*ids, "level").checkpoint()
         found = found.unionByName(ready)
         waiting = waiting.join(ready, ids, "left_anti").checkpoint()
         before, left = left, waiting.count()
         if left == before:
             break
-    return found
+    return found.unionByName(chained.join(found.withColumnRenamed("call_id", "start"), ["conv_id", "start"]).select(*ids, (F.col("level") + F.col("steps")).alias("level")))

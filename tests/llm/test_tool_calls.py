@@ -21,6 +21,15 @@ def test_calls_are_linked_and_ordered(spark):
     assert link_calls(calls.limit(0), results.limit(0), SCHEMAS).count() == 0
 
 
+def test_long_chains_are_ordered(spark):
+    """50 calls that each need the one before, one that needs two of them, one that needs that one, and a circle with a tail."""
+    needs = {"c0": []} | {f"c{i}": [f"c{i - 1}"] for i in range(1, 50)} | {"two": ["c9", "c49"], "after": ["two"], "both": ["after", "c0"], "x": ["z"], "y": ["x"], "z": ["y"], "tail": ["x"], "mixed": ["c1", "x"], "lost": ["none"]}
+    calls = spark.createDataFrame([(1, i, name, "search", canonical({"query": [{"$result": x} for x in ids]})) for i, (name, ids) in enumerate(needs.items())], "conv_id long, turn int, call_id string, name string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, turn int, call_id string, content string")
+    expected = {f"c{i}": i for i in range(50)} | {"two": 50, "after": 51, "both": 52} | dict.fromkeys(["x", "y", "z", "tail", "mixed", "lost"])
+    assert {r.call_id: r.level for r in link_calls(calls, results, SCHEMAS).collect()} == expected
+
+
 def test_schema_problems():
     assert list(problems({"limit": 10, "more": 1}, SCHEMAS["search"])) == ["$.query: missing", "$.limit: above 9", "$.more: unknown"]
     assert list(problems([1, "a", True], {"type": "array", "items": {"type": "integer"}})) == ["$[1]: not of type integer", "$[2]: not of type integer"]
