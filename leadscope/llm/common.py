@@ -1,10 +1,12 @@
-"""What the operators share: reading texts, sending a tokenizer file to the tasks, caches of a fixed size."""
+"""What the operators share: reading texts and vectors, sending a tokenizer file to the tasks, caches of a fixed size."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,22 +27,42 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+def ready_workers(spark: SparkSession) -> None:
+    """Python workers look for this package where it is installed, and in the folder from which the driver has it."""
+    environment = spark.sparkContext.environment
+    if HOME not in environment.get("PYTHONPATH", "").split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [HOME, environment.get("PYTHONPATH")]))
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """doc_id and text alone, so that further columns cannot clash; a missing text counts as empty.
 
-    Python workers look for this package where it is installed, and in the
-    folder from which the driver has it.  They get at most ``BATCH_ROWS`` texts
-    at a time, as long ones take much memory on both sides.
+    Python workers get at most ``BATCH_ROWS`` texts at a time, as long ones take
+    much memory on both sides.
     """
     conf, rows = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(conf.get(rows)) <= BATCH_ROWS:
         conf.set(rows, BATCH_ROWS)
-    environment = docs.sparkSession.sparkContext.environment
-    if HOME not in environment.get("PYTHONPATH", "").split(os.pathsep):
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [HOME, environment.get("PYTHONPATH")]))
+    ready_workers(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """vec_id, label and embedding of the rows whose vector is there and has only finite numbers."""
+    ready_workers(vectors.sparkSession)
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    return vectors.select("vec_id", "label", "embedding").where(F.coalesce(finite & (F.size("embedding") > 0), F.lit(False)))
+
+
+def matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of equal length, one a row, in double precision."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+
+
 def lower_ascii(text):
     """Lower-case A-Z and nothing else.  ``lower`` is faster and does the same where all characters are ASCII."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
