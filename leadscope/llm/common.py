@@ -58,6 +58,12 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "label", "embedding").where(F.coalesce(finite & (F.size("embedding") > 0), F.lit(False)))
 
 
+def sent_if_few(frame: DataFrame, most: int = 10_000) -> DataFrame:
+    """Computed now, and marked to be sent to all tasks in joins unless it has more rows than ``most``."""
+    frame = frame.checkpoint()
+    return F.broadcast(frame) if frame.count() <= most else frame
+
+
 def matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of equal length, one a row, in double precision."""
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)

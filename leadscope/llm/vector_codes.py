@@ -19,15 +19,12 @@ from pyspark import RDD, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadscope.llm.common import embeddings, matrix, usable_vectors
+from leadscope.llm.common import embeddings, matrix, sent_if_few, usable_vectors
 from leadscope.session import checkpoint_root
 
 #: Vectors for which an entry gets one more salt; even if one entry holds them all, its owners have at most so many each.
 OWNER_ROWS = 100_000
 
-#: Results by label are sent to all tasks up to this number of labels.
-FEW_LABELS = 10_000
-
 
 def whole(vectors: np.ndarray, scale: int) -> np.ndarray:
     return np.floor(vectors * scale)
@@ -155,8 +152,6 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codes of all embeddings, how far they are off, and how far those of their label are."""
     codes, books = compress_vectors(embeddings(spark, folder))
     codes = codes.checkpoint()
-    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")).checkpoint()
-    if errors.count() <= FEW_LABELS:
-        errors = F.broadcast(errors)
+    errors = sent_if_few(codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")))
     return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books_sha256(books)).alias("codebooks_sha256"))

@@ -6,7 +6,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from leadscope.llm import vector_codes
+from leadscope.llm import near_vectors, vector_codes
 
 SCHEMA = "vec_id long, embedding array<float>, label int, code string, entry int, links string"  # the last three clash with columns of the operators
 rng = np.random.default_rng(3)
@@ -65,3 +65,57 @@ def test_codes_of_few_vectors(spark, vectors, tmp_path):
     assert [(r.code, r.error, r.label_error) for r in sorted(found, key=lambda r: r.vec_id)] == [(f"{i:02x}" * 4, 0, 0) for i in range(3)]
     vectors.limit(0).write.parquet(f"{tmp_path}/none/embeddings.parquet")
     assert vector_codes.vector_codes(spark, f"{tmp_path}/none").count() == 0
+
+
+def links_of(rows, threshold):
+    """All links between usable vectors by plain comparison, as sets of vec_ids."""
+    found = {r.vec_id: set() for r in rows}
+    able = [r for r in rows if None not in (r.vec_id, r.label, r.embedding) and None not in r.embedding and np.isfinite(r.embedding).all() and any(r.embedding)]
+    for a in able:
+        for b in able:
+            if a.vec_id != b.vec_id and a.label == b.label and len(a.embedding) == len(b.embedding):
+                x, y = np.array(a.embedding, float), np.array(b.embedding, float)
+                if x @ y / np.sqrt((x @ x) * (y @ y)) >= threshold:
+                    found[a.vec_id].add(b.vec_id)
+    return found
+
+
+def check_groups(found, links):
+    for r in found:
+        assert r.n_links == len(links[r.vec_id])
+        reached, new = {r.vec_id}, {r.vec_id}
+        while new:
+            new = set().union(*(links[i] for i in new)) - reached
+            reached |= new
+        assert r.component_id == (r.vec_id if r.vec_id is None else min(reached)) and r.kept == (r.component_id == r.vec_id)
+
+
+@pytest.mark.parametrize("cell_rows", [8192, 40])
+def test_groups_equal_plain_comparison(vectors, cell_rows):
+    """With 40 rows a cell, there are many cells, and large groups are cut into blocks."""
+    rows = vectors.collect()
+    found = near_vectors.near_vectors(vectors, recall=1, cell_rows=cell_rows).collect()
+    assert len(found) == len(rows)
+    links = links_of(rows, 0.93)
+    assert max(map(len, links.values())) > 100
+    check_groups(found, links)
+
+
+def test_links_at_the_threshold_are_found(spark):
+    """Pairs just above 0.93 among many cells."""
+    made = []
+    for x in rng.normal(size=(1500, 64)):
+        x /= np.linalg.norm(x)
+        aside = rng.normal(size=64)
+        aside -= aside @ x * x
+        made += [x, 0.931 * x + np.sqrt(1 - 0.931**2) * aside / np.linalg.norm(aside)]
+    frame = spark.createDataFrame([(i, x.tolist(), "same") for i, x in enumerate(made)], "vec_id long, embedding array<double>, label string")
+    found = near_vectors.near_vectors(frame, cell_rows=100).collect()
+    assert sum(r.n_links for r in found) >= 0.99 * len(made) and max(r.n_links for r in found) == 1
+    assert all(r.component_id == r.vec_id - r.vec_id % 2 for r in found if r.n_links)
+
+
+def test_no_groups_without_vectors(vectors):
+    assert near_vectors.near_vectors(vectors.limit(0)).count() == 0
+    alone = near_vectors.near_vectors(vectors.where("embedding is null or vec_id is null or vec_id = 1")).collect()
+    assert len(alone) == 3 and all(r.kept and not r.n_links for r in alone)
