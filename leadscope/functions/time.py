@@ -118,3 +118,28 @@ def business_minutes(start: str, end: str, calendar: BusinessCalendar | None = N
 def with_business_minutes(df, start: str, end: str, out: str, calendar: BusinessCalendar | None = None):
     """Add column ``out`` = business minutes from column ``start`` to column ``end``."""
     return df.withColumn(out, business_minutes(start, end, calendar))
+
+
+def business_deadline(start: str, minutes: int, calendar: BusinessCalendar | None = None) -> Column:
+    """The first wall clock more than ``minutes`` business minutes after column ``start`` (TIMESTAMP_NTZ).
+
+    Inverse of ``business_minutes`` (which counts 0 here where no working date
+    lies between): an end is within the limit exactly if it is earlier than the
+    deadline.  Working days are numbered from a Monday, so that the open minutes
+    since then tell the day and minute in one division.
+    """
+    cal = calendar or BusinessCalendar()
+    days, length = sorted(cal.weekdays), cal.close_minute - cal.open_minute
+    if not length:
+        return F.lit(None).cast("timestamp_ntz")
+    epoch = "TIMESTAMP_NTZ'1970-01-05 00:00:00'"  # a Monday
+    minute = f"floor(timestampdiff(SECOND, {epoch}, {_q(start)}) / 60)"
+    day = f"floor(timestampdiff(SECOND, {epoch}, {_q(start)}) / 86400)"
+    weekday = f"(pmod({day}, 7) + 1)"
+    is_open = f"{weekday} in ({', '.join(map(str, days))})"
+    earlier = " + ".join(f"if({weekday} > {d}, 1, 0)" for d in days)
+    today = f"if({is_open}, greatest(0, least({minute} - {day} * 1440 - {cal.open_minute}, {length})), 0)"
+    used = f"(({len(days)} * floor({day} / 7) + {earlier}) * {length} + {today} + {minutes})"
+    number = f"floor({used} / {length})"
+    date = f"(7 * floor({number} / {len(days)}) + element_at(array({', '.join(str(d - 1) for d in days)}), cast(pmod({number}, {len(days)}) as int) + 1))"
+    return F.expr(f"{epoch} + make_dt_interval(cast({date} as int), 0, cast({cal.open_minute} + pmod({used}, {length}) + 1 as int))")
