@@ -44,8 +44,10 @@ def customer_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64("internal_customer_id"), F.lit(buckets)).cast("int"))
 
 
-def _partition_filter(touched: DataFrame) -> Column:
-    """The (dataset, bucket) partitions of these customers as literals, one row per dataset, so that scans skip the others."""
+def partition_filter(touched: DataFrame, columns: Sequence[str] = ("dataset", "bucket")) -> Column:
+    """The partitions of these customers as literals, one row per dataset, so that scans skip the others."""
+    if list(columns) == ["bucket"]:
+        return F.col("bucket").isin([r.bucket for r in touched.select("bucket").distinct().collect()])
     found = touched.groupBy("dataset").agg(F.collect_set("bucket").alias("buckets")).collect()
     return reduce(Column.__or__, [(F.col("dataset") == row.dataset) & F.col("bucket").isin(row.buckets) for row in found], F.lit(False))
 
@@ -94,7 +96,7 @@ class BroadcastLeadStore:
         cols = LEAD_PROFILES.fieldNames()
         batch = customer_bucket(profiles.select(*cols).withColumn("_row", _row_id(cols)).dropDuplicates(["_row"]),
                                 self.buckets)
-        stored = read_or_empty(self.spark, self.profiles_path, _PROFILES_STORED).where(_partition_filter(customer_bucket(profiles, self.buckets)))
+        stored = read_or_empty(self.spark, self.profiles_path, _PROFILES_STORED).where(partition_filter(customer_bucket(profiles, self.buckets)))
         known = stored.select("dataset", "bucket", _row_id(cols).alias("_row"))
         new = batch.join(known, ["dataset", "bucket", "_row"], "left_anti").drop("_row")
         rebalanced(new, ["dataset", "bucket"]).write.mode("append").partitionBy("dataset", "bucket") \
@@ -118,7 +120,7 @@ class BroadcastLeadStore:
         for t in touched_keys[1:]:
             keys = keys.unionByName(t)
         touched = keys.distinct().checkpoint()
-        places = _partition_filter(customer_bucket(touched, self.buckets))
+        places = partition_filter(customer_bucket(touched, self.buckets))
         fresh = bc.broadcast_leads(self._events(touched, places), self._profiles(touched, places), self.settings,
                                    self.since, self.excluded, self.calendar)
         fresh = customer_bucket(fresh, self.buckets).select(*_LEADS_STORED.fieldNames())

@@ -1,7 +1,7 @@
 """Independent SQL statements (DuckDB dialect) of the profile, event and
 identity queries."""
 
-from .broadcast_sql import _json_scalar
+from .broadcast_sql import _json_scalar, _trim
 
 _REST = ["brand", "id", "gochat_users_ns", "model_requested", "etapa_funnel", "clasificacion_de_lead", "nombre",
          "apellido", "last_name", "first_name_wpp", "agente_asignado", "origen_lead", "promo", "promo_aceptada",
@@ -48,3 +48,16 @@ reach(x, y) as (
 groups as (select x as internal_customer_id, min(y) as group_id from reach group by x)
 select internal_customer_id, group_id, cast(count(*) over (partition by group_id) as bigint) as group_size
 from groups"""
+
+LEAD_STAGE_HISTORY_SQL = f"""
+with v as (
+  select dataset, internal_customer_id, _created_at as t, max(nullif(lower({_trim('etapa_funnel')}), '')) as etapa
+  from lead_profiles group by all),
+r as (
+  select *, row_number() over (partition by dataset, internal_customer_id order by t)
+    - row_number() over (partition by dataset, internal_customer_id, etapa order by t) as island from v),
+runs as (
+  select dataset, internal_customer_id, etapa, min(t) as desde, count(*) as versiones
+  from r group by dataset, internal_customer_id, etapa, island)
+select dataset, internal_customer_id, desde, lead(desde) over (partition by dataset, internal_customer_id order by desde) as hasta, etapa, versiones
+from runs"""

@@ -178,7 +178,7 @@ def test_uncommitted_snapshot_is_ignored_and_redone(spark, small, scratch):
 
 
 def test_small_batches_read_few_stored_partitions(spark, small, scratch):
-    from leadscope.plans.broadcast_store import _partition_filter, customer_bucket
+    from leadscope.plans.broadcast_store import partition_filter, customer_bucket
     from leadscope.sources.store import in_range_of
     table = os.path.join(scratch, "deliveries")
     ingest.ingest_deliveries(spark, tables.table_path(small, "mail_deliveries"), table)
@@ -189,5 +189,5 @@ def test_small_batches_read_few_stored_partitions(spark, small, scratch):
     assert pruned.select("dataset", "date").distinct().count() == 1 and files(pruned) < files(stored)
     assert "PartitionFilters: [isnotnull(dataset" in pruned._jdf.queryExecution().toString()
     one = tables.lead_profiles(spark, small).select("dataset", "internal_customer_id").limit(1)
-    kept = customer_bucket(tables.lead_profiles(spark, small)).where(_partition_filter(customer_bucket(one)))
+    kept = customer_bucket(tables.lead_profiles(spark, small)).where(partition_filter(customer_bucket(one)))
     assert kept.select("dataset", "bucket").distinct().count() == 1
