@@ -35,37 +35,24 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return best.select(*[F.col(c) if c in keys else F.col(mapping[c]).alias(c) for c in columns])
 
 
-def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows repeating a key whose copies are exact (keeps one of each)."""
-    return df.dropDuplicates(list(keys))
+def first_k(df: DataFrame, order: Sequence[Column], k: int | None, by: Sequence[str] = ()) -> DataFrame:
+    """The first k rows in an order, or those of each group; all rows without ``k``."""
+    if k is None:
+        return df
+    if not by:
+        return df.orderBy(*order).limit(k)
+    return df.withColumn("_place", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("_place") <= k).drop("_place")
 
 
 def value_counts(df: DataFrame, col: str, k: int | None = None, name: str = "n",
-                 keep_null: bool = False) -> DataFrame:
-    """Rows per value of ``col`` (null dropped unless asked), most frequent first.
+                 keep_null: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per value of ``col`` (null dropped unless asked), for each group of ``by``.
 
     With ``k`` the first k rows by count desc, then value asc.
     """
     src = df if keep_null else df.where(F.col(col).isNotNull())
-    out = src.groupBy(col).agg(F.count(F.lit(1)).alias(name))
-    if k is not None:
-        return out.orderBy(F.col(name).desc(), F.col(col).asc_nulls_last()).limit(k)
-    return out
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """First k rows in a total order (planned as TakeOrderedAndProject)."""
-    return df.orderBy(*order).limit(k)
-
-
-def share_of(df: DataFrame, n: str, by: Sequence[str], out: str = "pct") -> DataFrame:
-    """Add ``n`` as a percentage of its group total (group = ``by``).
-
-    Meant for aggregated inputs (one row per group and category).
-    """
-    w = Window.partitionBy(*by)
-    total = F.sum(n).over(w)
-    return df.withColumn(out, F.when(total > 0, F.col(n) * 100.0 / total).otherwise(F.lit(0.0)))
+    out = src.groupBy(*by, col).agg(F.count(F.lit(1)).alias(name))
+    return first_k(out, [F.col(name).desc(), F.col(col).asc_nulls_last()], k, by)
 
 
 def exclusive_running_sum(df: DataFrame, n: str, order: str, out: str = "base") -> DataFrame:

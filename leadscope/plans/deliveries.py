@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.relational import first_k, value_counts
 from ..operators.stats import distinct_count_approx
 from ..session import work_dir
 from ..sources import ingest, tables
@@ -24,17 +26,17 @@ def clean_deliveries(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["delivery_id"])
 
 
-def deliveries_recent(deliveries: DataFrame, dataset: str = DEFAULT_DATASET, as_of=DEFAULT_AS_OF,
+def deliveries_recent(deliveries: DataFrame, dataset: str | None = DEFAULT_DATASET, as_of=DEFAULT_AS_OF,
                       days: int = DEFAULT_DAYS, k: int | None = DEFAULT_CUT,
                       deduplicate: bool = True) -> DataFrame:
-    """Newest events of one brand with created_at >= as_of - days x 24 h, cut to k, with UTC date.
+    """Newest events of one brand (None: of all) with created_at >= as_of - days x 24 h, cut to k, with UTC date.
 
     Rows repeating a delivery_id are exact copies, so the brand and time
     filters run first (pushed into the scan) and only the kept rows are
     deduplicated; pass ``deduplicate=False`` for an already loaded table.
     """
     since = datetime.fromisoformat(str(as_of)) - timedelta(days=days)
-    rows = deliveries.where((F.col("dataset") == dataset) &
+    rows = deliveries.where((F.lit(True) if dataset is None else F.col("dataset") == dataset) &
                             (F.col("created_at") >= F.lit(str(since)).cast("timestamp")))
     if deduplicate:
         rows = clean_deliveries(rows)
@@ -44,9 +46,9 @@ def deliveries_recent(deliveries: DataFrame, dataset: str = DEFAULT_DATASET, as_
     return cut.select(*cols[:3], F.to_date("created_at").alias("date"), *cols[3:])
 
 
-def delivery_kpis(recent: DataFrame) -> DataFrame:
+def delivery_kpis(recent: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     m = F.col("metric")
-    return recent.agg(
+    return recent.groupBy(*by).agg(
         F.count(F.lit(1)).alias("eventos"), F.count_distinct("campaign_name").alias("campanas"),
         F.count_distinct("recipient").alias("recipients"),
         F.count_if(m == "delivered").alias("delivered"), F.count_if(m == "opened").alias("opened"),
@@ -54,20 +56,20 @@ def delivery_kpis(recent: DataFrame) -> DataFrame:
     ).withColumn("open_rate", F.when(F.col("delivered") > 0, F.col("opened") * 100.0 / F.col("delivered")))
 
 
-def deliveries_by_metric(recent: DataFrame) -> DataFrame:
-    return recent.where(F.col("metric").isNotNull()).groupBy("metric").agg(F.count(F.lit(1)).alias("n"))
+def deliveries_by_metric(recent: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return value_counts(recent, "metric", by=by)
 
 
-def deliveries_by_day(recent: DataFrame) -> DataFrame:
-    return recent.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+def deliveries_by_day(recent: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return value_counts(recent, "date", by=by)
 
 
-def top_campaigns(recent: DataFrame, k: int = TOP_CAMPAIGNS) -> DataFrame:
+def top_campaigns(recent: DataFrame, k: int = TOP_CAMPAIGNS, by: Sequence[str] = ()) -> DataFrame:
     m = F.col("metric")
-    g = recent.where(F.col("campaign_name").isNotNull()).groupBy("campaign_name").agg(
+    g = recent.where(F.col("campaign_name").isNotNull()).groupBy(*by, "campaign_name").agg(
         F.count("metric").alias("eventos"), F.count_if(m == "delivered").alias("delivered"),
         F.count_if(m == "opened").alias("opened"), F.count_if(m == "clicked").alias("clicked"))
-    return g.orderBy(F.col("eventos").desc(), F.col("campaign_name").asc()).limit(k)
+    return first_k(g, [F.col("eventos").desc(), F.col("campaign_name").asc()], k, by)
 
 
 def campaign_recipients_approx(deliveries: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..functions.rules import recode
+from ..functions.time import local_midnight_utc
 from ..session import work_dir
 from ..sources import tables
 from ..sources.brands import brand_specs, check_brand_inputs, require_some_loaded
@@ -65,15 +67,39 @@ def _per_brand(datasets, build) -> DataFrame:
     return out
 
 
+def _folders_by(versions: DataFrame, day: date) -> DataFrame:
+    """Folder versions that were there at the end of a day (UTC); without insertion time, the folder's date counts."""
+    return versions.where((F.col("fecha") <= F.lit(day)) & (F.coalesce(F.to_date("fecha_ins"), F.col("fecha")) <= F.lit(day)))
+
+
+def _with_all(datasets, report: DataFrame) -> DataFrame:
+    """A report with one row for each brand, with zeros for brands that have nothing to count."""
+    brands = report.sparkSession.createDataFrame([(d,) for d in datasets], "dataset string")
+    return F.broadcast(brands).join(report, "dataset", "left").fillna(0, [name for name, kind in report.dtypes if kind == "bigint"])
+
+
+def _known_by(rows: DataFrame, time: str, day: date, zones: dict[str, str]) -> DataFrame:
+    """Rows dated until the end of a day, in the zone of their brand."""
+    end = F.lit(day + timedelta(days=1))
+    return rows.where((F.col(time) < F.lit(str(day + timedelta(days=3))).cast("timestamp")) &  # reaches the scan, whatever the zone
+                      (F.col(time) < local_midnight_utc(end, recode("dataset", zones))))
+
+
 def daily_report_refresh(spark: SparkSession, base: str, as_of=date(2026, 3, 31),
                          root: str | None = None) -> DataFrame:
-    """Run (or resume) the refresh; returns one row per step: name, output folder, rows."""
+    """Run (or resume) the refresh; returns one row per step: name, output folder, rows.
+
+    Reports tell what was known at the end of the as-of date: later events,
+    profile versions, folders, deliveries and sales are left out.
+    """
     t = as_date(as_of)
     root = root or work_dir(spark, f"refresh-{t}")
     done = _done(spark, root)
-    events, profiles = tables.crm_events(spark, base), tables.lead_profiles(spark, base)
     settings, rules = tables.brand_settings(spark, base), tables.model_rules(spark, base)
     specs = brand_specs(settings)
+    events = _known_by(tables.crm_events(spark, base), "timestamp", t, {s.dataset: s.broadcast_zone for s in specs})
+    profiles = _known_by(tables.lead_profiles(spark, base), "_created_at", t, {s.dataset: s.lead_zone for s in specs})
+    sales = tables.erp_sales(spark, base).where(F.col("fecha") <= F.lit(t))
     status = check_brand_inputs(spark, base, specs).collect()
     loaded = require_some_loaded(status)
     settings_ok = settings.where(F.col("dataset").isin(loaded))
@@ -107,7 +133,7 @@ def daily_report_refresh(spark: SparkSession, base: str, as_of=date(2026, 3, 31)
         "no_response_by_attitude": lambda: br.no_response_by_attitude(leads),
         "attitude_distribution": lambda: br.attitude_distribution(leads),
         "objection_distribution": lambda: br.objection_distribution(leads),
-        "sales_after_broadcast": lambda: br.sales_after_broadcast(leads, sa.clean_sales(tables.erp_sales(spark, base))),
+        "sales_after_broadcast": lambda: br.sales_after_broadcast(leads, sa.clean_sales(sales)),
         "lead_classes_all_brands": lambda: ld.lead_classes_all_brands(profiles, settings, t.replace(day=1), t),
     }
     for step, build in reports.items():
@@ -115,24 +141,24 @@ def daily_report_refresh(spark: SparkSession, base: str, as_of=date(2026, 3, 31)
 
     datasets = [s.dataset for s in specs]
     folders = spark.read.parquet(_run_step(
-        spark, root, done, "folders", lambda: fo.current_folders(tables.crm_folders(spark, base)), ["dataset"]))
-    deliveries = tables.mail_deliveries(spark, base)
-    sales = tables.erp_sales(spark, base)
+        spark, root, done, "folders", lambda: fo.current_folders(_folders_by(tables.crm_folders(spark, base), t)), ["dataset"]))
     as_of_instant = f"{t + timedelta(days=1)} 00:00:00"
+    deliveries = tables.mail_deliveries(spark, base).where(F.col("created_at") < F.lit(as_of_instant).cast("timestamp"))
     sources = [
-        (lambda d: fo.folders_recent(folders, d, t, k=None), {
+        (fo.folders_recent(folders, None, t, k=None), {
             "folder_kpis": fo.folder_kpis, "folders_by_state": fo.folders_by_state, "folders_by_phase": fo.folders_by_phase,
             "folders_top_models": fo.folders_top_models, "folders_top_sellers": fo.folders_top_sellers}),
-        (lambda d: dl.deliveries_recent(deliveries, d, as_of_instant, k=None), {
+        (dl.deliveries_recent(deliveries, None, as_of_instant, k=None), {
             "delivery_kpis": dl.delivery_kpis, "deliveries_by_metric": dl.deliveries_by_metric,
             "deliveries_by_day": dl.deliveries_by_day, "top_campaigns": dl.top_campaigns}),
-        (lambda d: sa.sales_recent(sales, d, t), {
+        (sa.sales_recent(sales, None, t), {
             "sales_kpis": sa.sales_kpis, "sales_top_models": sa.sales_top_models, "sales_top_sellers": sa.sales_top_sellers,
             "sales_by_origin": sa.sales_by_origin, "sales_by_branch": sa.sales_by_branch, "sales_days_histogram": sa.days_histogram}),
     ]
-    for rows_of, brand_reports in sources:
+    for rows, brand_reports in sources:
         for step, report in brand_reports.items():
-            _run_step(spark, root, done, step, lambda: _per_brand(datasets, lambda d: report(rows_of(d))))
+            found = lambda: report(rows, by=["dataset"])
+            _run_step(spark, root, done, step, (lambda: _with_all(datasets, found())) if step.endswith("_kpis") else found)
     panorama = spark.read.parquet(_run_step(
         spark, root, done, "lead_panorama",
         lambda: _per_brand(datasets, lambda d: ld.lead_panorama(profiles, settings, rules, d, t.replace(day=1), t)), ["dataset"]))

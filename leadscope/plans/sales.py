@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,40 +25,40 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["documento"])
 
 
-def sales_recent(sales: DataFrame, dataset: str = DEFAULT_DATASET, as_of=DEFAULT_AS_OF,
+def sales_recent(sales: DataFrame, dataset: str | None = DEFAULT_DATASET, as_of=DEFAULT_AS_OF,
                  days: int = DEFAULT_DAYS, deduplicate: bool = True) -> DataFrame:
-    """Sales of one brand with fecha >= as_of - days (no upper bound), newest first.
+    """Sales of one brand (None: of all) with fecha >= as_of - days (no upper bound), newest first.
 
     Rows repeating a documento are exact copies, so filters run first (pushed
     into the scan) and only kept rows are deduplicated.
     """
     since = as_date(as_of) - timedelta(days=days)
-    rows = sales.where((F.col("dataset") == dataset) & (F.col("fecha") >= F.lit(since)))
+    rows = sales.where((F.lit(True) if dataset is None else F.col("dataset") == dataset) & (F.col("fecha") >= F.lit(since)))
     if deduplicate:
         rows = clean_sales(rows)
     return rows.orderBy(F.col("fecha").desc(), F.col("documento").asc())
 
 
-def sales_kpis(recent: DataFrame) -> DataFrame:
-    return recent.agg(F.count(F.lit(1)).alias("ventas"), F.count_distinct("modelo").alias("modelos"),
+def sales_kpis(recent: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return recent.groupBy(*by).agg(F.count(F.lit(1)).alias("ventas"), F.count_distinct("modelo").alias("modelos"),
                       F.count_distinct("sucursal").alias("sucursales"),
                       F.avg("dias_hasta_venta").alias("dias_prom"))
 
 
-def sales_top_models(recent: DataFrame, k: int = TOP) -> DataFrame:
-    return value_counts(recent, "modelo", k)
+def sales_top_models(recent: DataFrame, k: int = TOP, by: Sequence[str] = ()) -> DataFrame:
+    return value_counts(recent, "modelo", k, by=by)
 
 
-def sales_top_sellers(recent: DataFrame, k: int = TOP) -> DataFrame:
-    return value_counts(recent, "vendedor", k)
+def sales_top_sellers(recent: DataFrame, k: int = TOP, by: Sequence[str] = ()) -> DataFrame:
+    return value_counts(recent, "vendedor", k, by=by)
 
 
-def sales_by_origin(recent: DataFrame) -> DataFrame:
-    return value_counts(recent, "origen_lead")
+def sales_by_origin(recent: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return value_counts(recent, "origen_lead", by=by)
 
 
-def sales_by_branch(recent: DataFrame) -> DataFrame:
-    return value_counts(recent, "sucursal")
+def sales_by_branch(recent: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return value_counts(recent, "sucursal", by=by)
 
 
 def nice_step(lo, hi, max_bins: int = MAX_BINS):
@@ -72,16 +73,21 @@ def nice_step(lo, hi, max_bins: int = MAX_BINS):
     return expr.cast("long")
 
 
-def days_histogram(recent: DataFrame, col: str = "dias_hasta_venta", max_bins: int = MAX_BINS) -> DataFrame:
+def days_histogram(recent: DataFrame, col: str = "dias_hasta_venta", max_bins: int = MAX_BINS, by: Sequence[str] = ()) -> DataFrame:
     """Counts per equal-width bin [b, b + step) with b = step x floor(x / step); empty bins absent.
 
-    The step comes from a min/max aggregate injected as a scalar subquery.
+    The step comes from a min/max aggregate injected as a scalar subquery.  With
+    ``by`` (columns of few values, such as the brand) each group has its own step.
     """
     values = recent.where(F.col(col).isNotNull())
-    step = values.agg(nice_step(F.min(col), F.max(col), max_bins).alias("s")).scalar()
+    steps = values.groupBy(*by).agg(nice_step(F.min(col), F.max(col), max_bins).alias("_width"))
+    if by:
+        values, step = values.join(steps, list(by)), F.col("_width")
+    else:
+        step = steps.scalar()
     start = (F.floor(F.col(col) / step) * step).cast("long")
-    return values.groupBy(start.alias("bin_start"), step.alias("_step")).agg(F.count(F.lit(1)).alias("n")) \
-        .select("bin_start", (F.col("bin_start") + F.col("_step")).cast("long").alias("bin_end"), "n")
+    return values.groupBy(*by, start.alias("bin_start"), step.alias("_step")).agg(F.count(F.lit(1)).alias("n")) \
+        .select(*by, "bin_start", (F.col("bin_start") + F.col("_step")).cast("long").alias("bin_end"), "n")
 
 
 def sales_drill(recent: DataFrame, model: str | None = None, seller: str | None = None) -> DataFrame:

@@ -124,6 +124,26 @@ def test_refresh_resumes_committed_steps(spark, small, scratch):
     assert rows(of_brand("lead_waterfall")) == rows(leads.lead_waterfall_job(spark, small, dataset="lot_boreal", start="2026-03-01"))
 
 
+def test_refresh_for_an_earlier_date(spark, small, scratch):
+    """The same numbers as from tables that end with that date."""
+    ends = {"crm_events": "timestamp", "lead_profiles": "_created_at", "mail_deliveries": "created_at", "erp_sales": "fecha", "crm_folders": "greatest(fecha, to_date(fecha_ins))"}
+    zones = tables.brand_settings(spark, small).first()
+    for table in ("brand_settings", "model_rules", *ends):
+        rows = tables.read_table(spark, small, table)
+        if table in ("crm_events", "lead_profiles"):
+            rows = rows.where(F.col(ends[table]) < F.to_utc_timestamp(F.lit("2026-02-11"), zones.lead_zone if table == "lead_profiles" else zones.broadcast_zone))
+        elif table in ends:
+            rows = rows.where(F.expr(ends[table]) < "2026-02-11")
+        rows.write.parquet(tables.table_path(f"{scratch}/cut", table))
+    early = {r.step: r for r in refresh.daily_report_refresh(spark, small, "2026-02-10", f"{scratch}/early").collect()}
+    expected = {r.step: r for r in refresh.daily_report_refresh(spark, f"{scratch}/cut", "2026-02-10", f"{scratch}/expected").collect()}
+    read = lambda step: sorted(map(repr, spark.read.parquet(step.path).collect()))
+    assert early.keys() == expected.keys()
+    for step in early:
+        assert read(early[step]) == read(expected[step]), step
+    assert 0 < early["broadcast_leads"].rows < broadcast.broadcast_leads_frame(spark, small).count()
+
+
 def test_brand_load_errors_isolates_missing_inputs(spark, small, scratch):
     ok = refresh.brand_load_errors(spark, small).collect()
     assert all(r.loaded for r in ok) and len(ok) == 10
