@@ -4,13 +4,10 @@ New crm_events rows (and, optionally, new profile versions) are appended to
 stored history tables, idempotently by event id / row content.  Histories and
 the lead table are partitioned by dataset and a hash bucket of the customer.
 A merge recomputes, from full history, the customers that the new rows touch
-(only the partitions that hold them are read) and commits a new snapshot of the
-lead table: recomputed customers plus the untouched rows of the previous
-snapshot.  Nothing already written is modified or removed.  Because
-leads are a deterministic function of all rows received so far, repeated and
-late events (older timestamps) give the same table as if they had arrived in
-time; a merge stopped before its commit is redone by its rerun, and a
-committed batch id is never applied twice.
+(only the partitions that hold them are read) and appends those whose row has
+changed.  Because leads are a deterministic function of all rows received so
+far, repeated and late events give the same table as if they had arrived in
+time, and a merge that stopped midway is completed by running it again.
 """
 
 from __future__ import annotations
@@ -27,7 +24,8 @@ from ..functions.time import BusinessCalendar
 from ..session import checkpoint_root
 from ..sources.ingest import _row_id
 from ..sources.schemas import CRM_EVENTS, LEAD_PROFILES
-from ..sources.store import SnapshotTable, append_new, new_batch_id, read_or_empty, rebalanced
+from ..sources.changes import ChangeTable
+from ..sources.store import append_new, partition_filter, read_or_empty, rebalanced
 from . import broadcast as bc
 
 KEYS = bc.KEYS
@@ -44,14 +42,6 @@ def customer_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64("internal_customer_id"), F.lit(buckets)).cast("int"))
 
 
-def partition_filter(touched: DataFrame, columns: Sequence[str] = ("dataset", "bucket")) -> Column:
-    """The partitions of these customers as literals, one row per dataset, so that scans skip the others."""
-    if list(columns) == ["bucket"]:
-        return F.col("bucket").isin([r.bucket for r in touched.select("bucket").distinct().collect()])
-    found = touched.groupBy("dataset").agg(F.collect_set("bucket").alias("buckets")).collect()
-    return reduce(Column.__or__, [(F.col("dataset") == row.dataset) & F.col("bucket").isin(row.buckets) for row in found], F.lit(False))
-
-
 class BroadcastLeadStore:
     """Event history, profile history and the broadcast lead table under one root folder.
 
@@ -71,8 +61,7 @@ class BroadcastLeadStore:
         self.events_path = os.path.join(root, "event_history")
         self.profiles_path = os.path.join(root, "profile_history")
         self.static_profiles = static_profiles
-        self.leads = SnapshotTable(spark, os.path.join(root, "leads"), _LEADS_STORED,
-                                   partition_by=["dataset", "bucket"])
+        self.leads = ChangeTable(spark, os.path.join(root, "leads"), _LEADS_STORED, KEYS, ["dataset", "bucket"])
 
     def read(self) -> DataFrame:
         """The stored lead table."""
@@ -102,33 +91,22 @@ class BroadcastLeadStore:
         rebalanced(new, ["dataset", "bucket"]).write.mode("append").partitionBy("dataset", "bucket") \
             .parquet(self.profiles_path)
 
-    def apply(self, batch_id: str, events: DataFrame | None = None,
-              profiles: DataFrame | None = None) -> DataFrame:
-        """Merge one batch of new rows; returns the stored lead table."""
-        if batch_id in self.leads.processed_batches():
-            return self.read()
-        touched_keys = []
+    def apply(self, events: DataFrame | None = None, profiles: DataFrame | None = None) -> DataFrame:
+        """Merge new rows; returns the stored lead table."""
         if events is not None:
             self._append_events(events)
-            touched_keys.append(events.select("dataset", "internal_customer_id"))
         if profiles is not None:
             self._append_profiles(profiles)
-            touched_keys.append(profiles.select("dataset", "internal_customer_id"))
-        if not touched_keys:
+        given = [rows.select(*KEYS) for rows in (events, profiles) if rows is not None]
+        if not given:
             return self.read()
-        keys = touched_keys[0]
-        for t in touched_keys[1:]:
-            keys = keys.unionByName(t)
-        touched = keys.distinct().checkpoint()
+        touched = reduce(DataFrame.unionByName, given).distinct().checkpoint()
         places = partition_filter(customer_bucket(touched, self.buckets))
         fresh = bc.broadcast_leads(self._events(touched, places), self._profiles(touched, places), self.settings,
                                    self.since, self.excluded, self.calendar)
-        fresh = customer_bucket(fresh, self.buckets).select(*_LEADS_STORED.fieldNames())
-
-        def build(current: DataFrame) -> DataFrame:
-            return current.join(touched, KEYS, "left_anti").unionByName(fresh)
-
-        self.leads.merge(batch_id, build)
+        columns = _LEADS_STORED.fieldNames()
+        changed = customer_bucket(fresh, self.buckets).select(*columns).subtract(self.leads.read(places).select(*columns))
+        self.leads.append(changed)
         return self.read()
 
 
@@ -142,7 +120,7 @@ def broadcast_leads_upsert_job(spark: SparkSession, base: str, root: str | None
     from ..sources import tables
     store = BroadcastLeadStore(spark, root or work_dir(spark, "broadcast_leads_store"),
                                tables.brand_settings(spark, base))
-    return store.apply(new_batch_id(), events=tables.crm_events(spark, base),
+    return store.apply(events=tables.crm_events(spark, base),
                        profiles=tables.lead_profiles(spark, base))
 
 

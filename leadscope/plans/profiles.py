@@ -11,8 +11,8 @@ from ..functions.json import json_field, parse_payload
 from ..operators.relational import latest_by_key
 from ..session import work_dir
 from ..sources import ingest, tables
+from ..sources.changes import ChangeTable
 from ..sources.schemas import LEAD_PROFILES
-from ..sources.store import SnapshotTable, new_batch_id
 
 KEYS = ["dataset", "internal_customer_id"]
 CURRENT_COLUMNS = ["internal_customer_id", "dataset", "_created_at", "promo", "promo_aceptada",
@@ -26,29 +26,21 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
     return latest_by_key(profiles, KEYS, ["_created_at"], LEAD_PROFILES.fieldNames())
 
 
-def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored current rows merged with new versions: a strictly newer version replaces the row.
-
-    On equal times the stored row is kept (it ranks above batch rows); among
-    batch rows tied on time the greatest row wins.  Customers absent from the
-    batch are carried over unchanged.
-    """
-    cols = CURRENT_COLUMNS
-    batch = batch.select(*cols)
-    touched = batch.select(*KEYS).distinct()
-    untouched = current.join(touched, KEYS, "left_anti").select(*cols)
-    candidates = (current.join(touched, KEYS, "left_semi").select(*cols).withColumn("_stored", F.lit(1))
-                  .unionByName(batch.withColumn("_stored", F.lit(0))))
-    best = latest_by_key(candidates, KEYS, ["_created_at", "_stored"], ["_stored", *cols])
-    return untouched.unionByName(best.select(*cols))
+def current_profile_table(spark: SparkSession, path: str) -> ChangeTable:
+    return ChangeTable(spark, path, CURRENT_SCHEMA, KEYS, ["dataset"])
 
 
-def current_profile_store(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, CURRENT_SCHEMA, partition_by=["dataset"])
+def upsert_current_profiles(table: ChangeTable, batch: DataFrame) -> DataFrame:
+    """Write the customers for whom a batch has a strictly newer version; returns all current rows.
 
-
-def upsert_current_profiles(store: SnapshotTable, batch: DataFrame, batch_id: str) -> DataFrame:
-    return store.merge(batch_id, lambda current: merge_current(current, batch))
+    On equal times the stored row stays; among rows of the batch with equal
+    times the greatest counts.
+    """
+    best = latest_by_key(batch.select(*CURRENT_COLUMNS), KEYS, ["_created_at"], CURRENT_COLUMNS)
+    stored = table.read().select(*KEYS, F.col("_created_at").alias("_stored"))
+    newer = best.join(stored, KEYS, "left").where(F.col("_stored").isNull() | (F.col("_created_at") > F.col("_stored"))).select(*CURRENT_COLUMNS)
+    table.append(newer)
+    return table.read()
 
 
 def event_payload_fields(events: DataFrame) -> DataFrame:
@@ -72,9 +64,7 @@ def latest_profiles_upsert_job(spark: SparkSession, base: str, root: str | None
     Every run merges: the source may have grown, and merging known versions
     again changes nothing.
     """
-    store = current_profile_store(spark, root or work_dir(spark, "current_profiles"))
-    return upsert_current_profiles(store, tables.lead_profiles(spark, base),
-                                   batch_id=new_batch_id())
+    return upsert_current_profiles(current_profile_table(spark, root or work_dir(spark, "current_profiles")), tables.lead_profiles(spark, base))
 
 
 def event_payload_fields_job(spark, base):

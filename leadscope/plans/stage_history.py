@@ -10,7 +10,8 @@ from ..functions.text import lower_trim
 from ..session import checkpoint_root, work_dir
 from ..sources import tables
 from ..sources.changes import ChangeTable
-from .broadcast_store import customer_bucket, partition_filter
+from ..sources.store import partition_filter
+from .broadcast_store import customer_bucket
 
 KEYS = ["dataset", "internal_customer_id"]
 #: ``tiempos`` holds the times of a run's versions, so that later ones can be fitted in without the profiles.
@@ -46,7 +47,7 @@ def merge_stages(table: ChangeTable, profiles: DataFrame) -> DataFrame:
     """
     checkpoint_root(table.spark)
     batch = customer_bucket(stage_versions(profiles)).checkpoint()
-    stored = table.read(partition_filter(batch, ["bucket"])).select(*KEYS, "bucket", F.explode("tiempos").alias("tiempo"), "etapa")
+    stored = table.read(partition_filter(batch, within_dataset=False)).select(*KEYS, "bucket", F.explode("tiempos").alias("tiempo"), "etapa")
     known = stored.select(*KEYS, "tiempo", F.col("etapa").alias("_stored"), F.lit(True).alias("_known"))
     later = F.col("_known").isNull() | (F.col("_stored").isNull() & F.col("etapa").isNotNull()) | (F.col("etapa") > F.col("_stored"))
     changed = batch.join(known, [*KEYS, "tiempo"], "left").where(later).select(*KEYS).distinct().checkpoint()

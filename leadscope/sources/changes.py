@@ -2,8 +2,7 @@
 
 A table is plain Parquet, one folder for each batch.  A batch holds the complete
 new rows of the keys that changed, and readers take each key's rows from its
-newest batch.  So a small batch writes few rows, and nothing that is stored is
-read to be copied.  As the rows of a key follow from all input so far, a batch
+newest batch.  So a small batch writes few rows, and no stored row is copied.  As the rows of a key follow from all input so far, a batch
 that was written only in part is made good by running it again.  Batches of one
 table must not be written at the same time.
 """

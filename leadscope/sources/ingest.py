@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.json import parse_payload
 from .schemas import CRM_EVENTS, ERP_SALES, LEAD_PROFILES, MAIL_DELIVERIES
-from .store import append_new, read_or_empty, rebalanced
+from .store import append_new, in_range_of, read_or_empty, rebalanced
 
 
 def _with_fields(schema: StructType, *extra: StructField) -> StructType:
@@ -69,8 +69,9 @@ def _row_id(cols) -> F.Column:
 def ingest_profiles(spark: SparkSession, source, table: str) -> DataFrame:
     """Profile version files -> history table partitioned by dataset, each distinct row once."""
     cols = LEAD_PROFILES.fieldNames()
-    batch = _read(spark, source, LEAD_PROFILES).withColumn("_row", _row_id(cols)).dropDuplicates(["_row"])
-    stored = read_or_empty(spark, table, LEAD_PROFILES)
+    rows = _read(spark, source, LEAD_PROFILES)
+    batch = rows.withColumn("_row", _row_id(cols)).dropDuplicates(["_row"])
+    stored = in_range_of(read_or_empty(spark, table, LEAD_PROFILES), rows, ["dataset", "_created_at"])  # equal rows have equal times
     known = stored.select("dataset", _row_id(cols).alias("_row"))
     new = batch.join(known, ["dataset", "_row"], "left_anti").drop("_row")
     rebalanced(new, ["dataset"]).write.mode("append").partitionBy("dataset").parquet(table)

@@ -1,86 +1,26 @@
-"""Stored tables that later batches merge into.
-
-A stored table is a folder holding immutable snapshots and a commit log:
-
-    <root>/snapshots/<version>-<id>/   Parquet data (optionally partitioned)
-    <root>/_commits/<version>-<id>/    one JSON record: version, snapshot, batch id
-
-A merge reads the newest committed snapshot, computes the new table with
-Spark, writes it to a fresh snapshot folder and then appends its commit
-record.  A merge stopped before its commit record leaves an unreferenced
-folder that readers ignore, so a rerun neither loses nor doubles rows.  The
-batch id of every commit is kept, so applying a batch twice is a no-op.
-Writers of one table must not run concurrently.  Where a table format with
-transactional MERGE (Delta Lake, Iceberg) is available, it replaces this.
-"""
+"""Reading and appending partitioned Parquet tables, without reading more of them than a batch needs."""
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = "version long, snapshot string, batch_id string"
-
-
-def new_batch_id() -> str:
-    """For merges that may be repeated freely.  A path would not do: what lies there can grow."""
-    return f"run-{uuid.uuid4().hex}"
-
-
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType,
-                 partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-        self.partition_by = list(partition_by)
-
-    def _commits(self) -> list:
-        try:
-            log = (self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True)
-                   .json(os.path.join(self.root, "_commits")))
-            return log.orderBy("version").collect()
-        except AnalysisException:
-            return []
-
-    def version(self) -> int:
-        commits = self._commits()
-        return commits[-1]["version"] if commits else 0
-
-    def processed_batches(self) -> set[str]:
-        return {c["batch_id"] for c in self._commits() if c["batch_id"]}
-
-    def read(self) -> DataFrame:
-        """Newest committed snapshot (an empty frame before the first commit)."""
-        commits = self._commits()
-        if not commits:
-            return self.spark.createDataFrame([], self.schema)
-        snap = self.spark.read.schema(self.schema).parquet(commits[-1]["snapshot"])
-        return snap.select(*self.schema.fieldNames())
-
-    def merge(self, batch_id: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply ``build(current) -> new table`` once for ``batch_id`` and commit it."""
-        commits = self._commits()
-        if any(c["batch_id"] == batch_id for c in commits):
-            return self.read()
-        version = (commits[-1]["version"] if commits else 0) + 1
-        tag = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-        path = os.path.join(self.root, "snapshots", tag)
-        new = build(self.read()).select(*self.schema.fieldNames())
-        if self.partition_by:
-            writer = rebalanced(new, self.partition_by).write.mode("errorifexists").partitionBy(*self.partition_by)
-        else:
-            writer = new.write.mode("errorifexists")
-        writer.parquet(path)
-        record = self.spark.createDataFrame([(version, path, batch_id)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(os.path.join(self.root, "_commits", tag))
-        return self.read()
+
+def partition_filter(touched: DataFrame, column: str = "bucket", within_dataset: bool = True) -> Column:
+    """The partitions that some rows belong to, as literals, so that scans skip the others.
+
+    There is one list of values for each dataset, or one for all; both are as
+    short as the list of folders.
+    """
+    if not within_dataset:
+        return F.col(column).isin([r[0] for r in touched.select(column).distinct().collect()])
+    found = touched.groupBy("dataset").agg(F.collect_set(column).alias("places")).collect()
+    return reduce(Column.__or__, [(F.col("dataset") == r.dataset) & F.col(column).isin(r.places) for r in found], F.lit(False))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -94,8 +34,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def in_range_of(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """``stored`` without the partitions outside the range that ``rows`` reach.
 
-    The lowest and highest value of each partition column are literals in the
-    filter, so the scan skips the other folders; a join alone wouldn't prune them.
+    The lowest and highest value of each column are literals in the filter, so
+    the scan skips the other folders (for columns within files, the other row
+    groups); a join alone wouldn't prune them.
     """
     ends = rows.agg(*[end(c).alias(f"{name}_{c}") for c in partition_by for name, end in (("low", F.min), ("high", F.max))]).first()
     for c in partition_by:

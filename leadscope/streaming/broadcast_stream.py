@@ -2,9 +2,9 @@
 
 The event files are read as a stream in arrival order; every micro-batch is
 merged into a ``BroadcastLeadStore`` through ``foreachBatch``.  The stream
-checkpoint records which files each micro-batch covered and the store
-records which micro-batches it committed, so a stop and restart at any point
-neither loses nor doubles rows.  Late events (even days late) are merged like
+checkpoint records which files each micro-batch covered, and merging a
+micro-batch again changes nothing, so a stop and restart at any point neither
+loses nor doubles rows, even with a new checkpoint.  Late events (even days late) are merged like
 any other because touched customers are recomputed from their full history;
 no watermark drops rows.
 """
@@ -35,7 +35,7 @@ def start_broadcast_leads_stream(spark: SparkSession, events_source: str, store:
     stream = reader.parquet(folder)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        store.apply(f"{name}:{epoch_id}", events=batch)
+        store.apply(events=batch)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

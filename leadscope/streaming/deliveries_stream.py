@@ -2,12 +2,11 @@
 
 Every micro-batch appends its unseen deliveries to a stored delivery table
 (partitioned by dataset and UTC date, one row per delivery_id) and recounts
-only the (dataset, date) partitions it touched, which partition pruning
-reads alone.  Counts per (dataset, date, metric) are distinct delivery ids,
-null metric kept as its own group.  The recount replaces those days in a new
-committed snapshot of the count table (nothing written is modified); counts
-are a function of the stored deliveries, so restarts and repeated deliveries
-never double count, and a committed micro-batch is never applied twice.
+only the (dataset, date) partitions it touched; the scan skips all others.
+Counts per (dataset, date, metric) are distinct delivery ids, null metric kept
+as its own group.  The new counts of those days are appended and replace the
+earlier ones on reading.  They follow from the stored deliveries, so restarts
+and repeated deliveries never double count.
 """
 
 from __future__ import annotations
@@ -19,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from ..session import checkpoint_root
-
+from ..sources.changes import ChangeTable
 from ..sources.schemas import MAIL_DELIVERIES
-from ..sources.store import SnapshotTable, append_new, read_or_empty
+from ..sources.store import append_new, partition_filter, read_or_empty
 from ..sources.tables import stream_location
 
 COUNTS_SCHEMA = StructType([StructField("dataset", StringType()), StructField("date", DateType()),
@@ -35,22 +34,17 @@ class DailyDeliveryCounts:
         self.spark = spark
         checkpoint_root(spark)
         self.deliveries_path = os.path.join(root, "deliveries")
-        self.counts = SnapshotTable(spark, os.path.join(root, "daily_counts"), COUNTS_SCHEMA, ["dataset"])
+        self.counts = ChangeTable(spark, os.path.join(root, "daily_counts"), COUNTS_SCHEMA, DAY, ["dataset"])
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def apply(self, batch_id: str, batch: DataFrame) -> DataFrame:
-        if batch_id in self.counts.processed_batches():
-            return self.read()
+    def apply(self, batch: DataFrame) -> None:
         batch = batch.select(*MAIL_DELIVERIES.fieldNames()).dropDuplicates(["delivery_id"]) \
             .withColumn("date", F.to_date("created_at"))
         append_new(batch, self.deliveries_path, ["delivery_id"], DAY, _STORED)
-        touched = batch.select(*DAY).distinct().checkpoint()
-        stored = read_or_empty(self.spark, self.deliveries_path, _STORED)
-        recount = (stored.join(touched, DAY, "left_semi")
-                   .groupBy("dataset", "date", "metric").agg(F.count_distinct("delivery_id").alias("n")))
-        return self.counts.merge(batch_id, lambda cur: cur.join(touched, DAY, "left_anti").unionByName(recount))
+        stored = read_or_empty(self.spark, self.deliveries_path, _STORED).where(partition_filter(batch, "date"))
+        self.counts.append(stored.groupBy(*DAY, "metric").agg(F.count_distinct("delivery_id").alias("n")))
 
 
 def run_to_end(spark: SparkSession, source: str, root: str, checkpoint: str,
@@ -62,7 +56,7 @@ def run_to_end(spark: SparkSession, source: str, root: str, checkpoint: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        counts.apply(f"{name}:{epoch_id}", batch)
+        counts.apply(batch)
 
     folder, name_glob = stream_location(source)
     if name_glob:

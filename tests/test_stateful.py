@@ -23,27 +23,31 @@ def _split(df, n, salt="s"):
     return [df.where(h == i) for i in range(n)]
 
 
+def _rows_written(spark, path, batch=None):
+    stored = spark.read.parquet(path)
+    return (stored if batch is None else stored.where(F.col("batch") == batch)).count()
+
+
 def test_folder_merges_equal_one_run(spark, small, scratch):
     raw = tables.crm_folders(spark, small)
-    store = folders.folder_store(spark, os.path.join(scratch, "folders"))
-    for i, batch in enumerate(reversed(_split(raw, 3))):
-        folders.upsert_folders(store, batch, f"b{i}")
-    expected = folders.current_folders(raw)
-    _same(store.read(), expected)
-    version = store.version()
-    folders.upsert_folders(store, _split(raw, 3)[0], "b0")  # repeated batch id
-    assert store.version() == version
-    _same(store.read(), expected)
+    for batch in reversed(_split(raw, 3)):
+        found = folders.upsert_folders(scratch, batch)
+    _same(found, folders.current_folders(raw))
+    written = _rows_written(spark, scratch)
+    _same(folders.upsert_folders(scratch, _split(raw, 3)[0]), folders.current_folders(raw))
+    assert _rows_written(spark, scratch) == written
 
 
 def test_current_profile_merges_keep_newest(spark, small, scratch):
     raw = tables.lead_profiles(spark, small)
-    store = profiles.current_profile_store(spark, os.path.join(scratch, "current"))
-    for i, batch in enumerate(_split(raw, 3, "p")):
-        profiles.upsert_current_profiles(store, batch, f"p{i}")
-    got = store.read()
+    table = profiles.current_profile_table(spark, scratch)
+    for batch in _split(raw, 3, "p"):
+        got = profiles.upsert_current_profiles(table, batch)
     latest = raw.groupBy("dataset", "internal_customer_id").agg(F.max("_created_at").alias("_created_at"))
     _same(got.select("dataset", "internal_customer_id", "_created_at"), latest)
+    written = _rows_written(spark, scratch)
+    _same(profiles.upsert_current_profiles(table, raw), got)
+    assert _rows_written(spark, scratch) == written
 
 
 def test_broadcast_lead_merges_equal_one_run(spark, small, scratch):
@@ -52,12 +56,14 @@ def test_broadcast_lead_merges_equal_one_run(spark, small, scratch):
     expected = broadcast.broadcast_leads(events, prof, settings)
     store = BroadcastLeadStore(spark, os.path.join(scratch, "leads"), settings)
     ev_batches, pr_batches = _split(events, 3, "e"), _split(prof, 2, "q")
-    store.apply("1", events=ev_batches[2], profiles=pr_batches[1])
-    store.apply("2", events=ev_batches[0])
-    store.apply("3", events=ev_batches[1].unionByName(ev_batches[0]), profiles=pr_batches[0])
+    store.apply(events=ev_batches[2], profiles=pr_batches[1])
+    store.apply(events=ev_batches[0])
+    store.apply(events=ev_batches[1].unionByName(ev_batches[0]), profiles=pr_batches[0])
     _same(store.read(), expected)
-    store.apply("2", events=ev_batches[0])  # repeated batch: no change
+    written = _rows_written(spark, store.leads.path)
+    store.apply(events=ev_batches[0])  # repeated rows: nothing to write
     _same(store.read(), expected)
+    assert _rows_written(spark, store.leads.path) == written
 
 
 def test_loaders_are_idempotent(spark, small, scratch):
@@ -183,23 +189,20 @@ def test_union_brands_and_optional_columns(spark, small, scratch):
     assert status.where("loaded").count() == len(specs)
 
 
-def test_uncommitted_snapshot_is_ignored_and_redone(spark, small, scratch):
-    raw = tables.crm_folders(spark, small)
-    first, second = _split(raw, 2, "c")
-    store = folders.folder_store(spark, os.path.join(scratch, "folders_stop"))
-    folders.upsert_folders(store, first, "first")
-    before = store.read().toPandas()
-    # a merge that stopped after writing its data but before its commit record
-    os.makedirs(os.path.join(store.root, "snapshots"), exist_ok=True)
-    raw.limit(3).write.parquet(os.path.join(store.root, "snapshots", "00000002-stopped"))
-    assert rows(store.read().toPandas()) == rows(before)
-    folders.upsert_folders(store, second, "second")
-    _same(store.read(), folders.current_folders(raw))
+def test_partly_written_batch_is_made_good(spark, scratch):
+    """Of the second batch only one of two keys was written; running it again completes it."""
+    from leadscope.sources.changes import ChangeTable
+    frame = lambda *made: spark.createDataFrame(made, "key string, value int")
+    table = ChangeTable(spark, scratch, frame(("x", 1)).schema, ["key"])
+    table.append(frame(("a", 1), ("a", 2), ("b", 1), ("c", 1)))
+    frame(("a", 3)).write.parquet(f"{scratch}/batch=2")
+    table.append(frame(("a", 3), ("b", 3)))
+    assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 3), ("c", 1)]
 
 
 def test_small_batches_read_few_stored_partitions(spark, small, scratch):
-    from leadscope.plans.broadcast_store import partition_filter, customer_bucket
-    from leadscope.sources.store import in_range_of
+    from leadscope.plans.broadcast_store import customer_bucket
+    from leadscope.sources.store import in_range_of, partition_filter
     table = os.path.join(scratch, "deliveries")
     ingest.ingest_deliveries(spark, tables.table_path(small, "mail_deliveries"), table)
     stored = spark.read.parquet(table)
