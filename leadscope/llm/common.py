@@ -84,14 +84,20 @@ def shipped(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+#: Keys with more characters are long texts without spaces; they hardly ever come again and would fill the memory.
+LONGEST_KEY = 64
+
+
 class Memo(dict):
-    """Remembers the results of a function, and starts anew when it holds ``limit`` of them."""
+    """Remembers the results of a function for short keys, and starts anew when it holds ``limit`` of them."""
 
     def __init__(self, make: Callable, limit: int = 400_000):
         super().__init__()
         self.make, self.limit = make, limit
 
     def __missing__(self, key):
+        if isinstance(key, (str, bytes)) and len(key) > LONGEST_KEY:
+            return self.make(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.make(key)

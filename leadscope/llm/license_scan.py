@@ -63,26 +63,30 @@ CLAUSES = {
     "mit": [
         "permission is >hereby granted free of charge to any person obtaining a copy", "the above copyright notice and this >permission notice shall be included in all copies",
         "the rights to use copy modify merge publish distribute >sublicense and or sell copies", "the software is provided as is without >warranty of any kind express or implied",
-        "to permit persons to whom the software is >furnished to do so"],
+        "to permit persons to whom the software is >furnished to do so",
+        "in no event shall the authors or copyright holders be liable for any claim damages or other >liability"],
     "boost": ["permission is >hereby granted free of charge to any person or organization obtaining", "machine executable object code generated by a source language >processor"],
     "isc": [
         "permission to use copy modify (?:and or|and) distribute this software for any >purpose with or without fee is hereby granted",
         "the author >disclaims all warranties with regard to this software"],
     "bsd": [
         ">redistribution and use in source and binary forms with or without modification", ">redistributions of source code must retain the above copyright notice",
-        ">redistributions in binary form must reproduce the above copyright notice", "this software is provided by the .* as is and any >express or implied warranties"],
+        ">redistributions in binary form must reproduce the above copyright notice", "this software is >provided by .* as is and any express or implied warranties",
+        "direct indirect incidental special >exemplary or consequential damages", "whether in contract strict liability or >tort including negligence or otherwise"],
     "bsd-3-clause": ["may be used to >endorse or promote products derived from this software", "neither the name of .* nor the names of its >contributors may be used"],
-    "bsd-4-clause": ["all >advertising materials mentioning features or use of this software must display"],
+    "bsd-4-clause": ["all >advertising materials mentioning features or use of this software must display", "software developed by the university of california >berkeley"],
     "apache-2.0": [
         "you may not use this file except in >compliance with the license", "unless required by >applicable law or agreed to in writing software distributed under the license",
-        "without warranties or conditions of any kind either >express or implied", "licensed to the apache software foundation asf under one or more >contributor license agreements"],
+        "without warranties or conditions of any kind either >express or implied", "licensed to the apache software foundation asf under one or more >contributor license agreements",
+        "perpetual worldwide non exclusive no charge royalty free >irrevocable", "carry >prominent notices stating that you changed the files"],
     "gpl": [
         "you can >redistribute it and or modify it under the terms of the gnu general", "you should have >received a copy of the gnu general public license",
-        "everyone is permitted to copy and distribute >verbatim copies of this license document", "distributed in the >hope that it will be useful but without any warranty"],
+        "everyone is permitted to copy and distribute >verbatim copies of this license document", "distributed in the >hope that it will be useful but without any warranty",
+        "designed to take away your freedom to share and change it by contrast the gnu general public >license", "is a free >copyleft license for software and other kinds of works"],
     "lgpl": [
         "you can >redistribute it and or modify it under the terms of the gnu (?:lesser|library)", "you should have >received a copy of the gnu (?:lesser|library) general public license"],
     "agpl": ["you can >redistribute it and or modify it under the terms of the gnu affero", "you should have >received a copy of the gnu affero general public license"],
-    "mpl": ["this source code form is >subject to the terms of the mozilla public license", "the contents of this file are >subject to the mozilla public license"],
+    "mpl": ["this source code form is >subject to the terms of the mozilla public license", "if a copy of the >mpl was not distributed with this file", "incompatible with secondary >licenses", "the contents of this file are >subject to the mozilla public license"],
     "epl": ["this program and the >accompanying materials are made available under the terms of the eclipse public"],
     "cddl": ["the contents of this file are >subject to the terms of the common development and distribution"],
     "zlib": [
@@ -90,11 +94,33 @@ CLAUSES = {
         "altered source versions must be >plainly marked as such", "this notice may not be removed or >altered from any source distribution"],
     "unlicense": ["this is free and >unencumbered software released into the public domain"],
     "wtfpl": ["do what the fuck you >want to"],
-    "ofl": ["the font software may be >modified altered or added to", "with >reserved font name"],
-    "artistic": ["the >standard version of the package"],
-    "psf": ["psf is making python available to licensee on an as is >basis"],
+    "ofl": ["the font software may be >modified altered or added to", "with >reserved font name", "cannot be released under any other type of >license", "development of >collaborative font projects"],
+    "artistic": [
+        "you may make and give away >verbatim copies of the source form of the standard version", "the standard version of the package may be >redistributed",
+        "you may distribute the programs of this package in object code or >executable form"],
+    "psf": ["psf is making python available to >licensee on an as is basis", "psf hereby grants >licensee a nonexclusive royalty free world wide license"],
+    "gnu": [
+        "version [1-3](?: [01])? of the >license or at your option any later version", "either version [1-3](?: [01])? of the >license or", "free software foundation inc 51 >franklin", "free software foundation inc 59 >temple",
+        "this program comes with absolutely no >warranty", "you should have received a copy of the gnu .* if not see (?:http|https) www gnu org >licenses"],
+    "gfdl": ["with no >invariant sections", "no front cover texts and no >back cover texts", "modify this document under the terms of the gnu free documentation >license"],
+    "openssl": ["software developed by the >openssl project", "includes >cryptographic software written by"],
+    "x11": ["except as contained in this notice the name of .* shall not be used in >advertising or otherwise"],
+    "hpnd": ["permission to use copy modify and distribute this software and its documentation for any purpose .* >hereby granted"],
+    "json": ["the software shall be used for good not >evil"],
+    "beerware": ["this >beerware license", "you can buy me a >beer in return"],
+    "cc": ["this (?:work|article|image|book) is licensed under a creative >commons", "some content is available under creative >commons"],
+    "cc-by-nd": ["if you >remix transform or build upon the material you may not distribute the modified material"],
+    "cc-by-sa": ["if you >remix transform or build upon the material you must distribute your contributions under the same license"],
+    "cc-by": ["provide a link to the >license and indicate if changes were made"],
+    "odbl": ["made available under the open database >license", "rights in individual contents of the database are >licensed under the database contents"],
+    "eula": ["reverse engineer >decompile or disassemble", "end user >license agreement", "by installing .* you agree to be bound by the terms of this >license"],
+    "sspl": ["offering the program as a service .* server side public >license", "server side public >license"],
+    "busl": ["make >non production use of the licensed work", "business source >license"],
+    "elastic": ["you may not provide the software to third parties as a hosted or >managed service", "elastic >license"],
+    "afl": ["academic free >license"], "osl": ["open software >license"], "vim": ["vim >license"], "curl": ["curl >license"], "qpl": ["q public >license"],
+    "ms-pl": ["microsoft public >license"], "ms-rl": ["microsoft reciprocal >license"],
     "fsf-all-permissive": ["copying and distribution of this file with or without modification are >permitted in any medium without royalty"],
-    "cc0": ["to the extent possible under law .* has >waived all copyright", "no rights >reserved"],
+    "cc0": ["to the extent possible under law .* has >waived all copyright", "no rights >reserved", "has >dedicated the work to the public domain"],
     "public-domain": [
         "(?:released|placed|dedicated|put|is) (?:in|into|to) the public >domain", "this work is in the public >domain", "public >domain dedication", "public >domain mark"],
 }
@@ -187,10 +213,26 @@ def _detections(words: Column, around: int) -> Column:
 
         return F.transform(F.filter(F.try_element_at(rules, place["keyword"]), fits), detection)
 
-    return F.flatten(F.transform(F.transform(anchors, context), found))
+    return F.transform(F.transform(anchors, context), found)
 
 
-def scan_licenses(docs: DataFrame, around: int = 12) -> DataFrame:
+def _standing(found: Column, around: int) -> Column:
+    """The detections that no other suppresses, from those of each keyword in order.
+
+    One that contains another has its keyword at most ``2 * around`` words away,
+    so only so many keywords on each side are looked at, however long the text.
+    """
+    reach = 2 * around
+    covers = lambda x, y: (y["first"] <= x["first"]) & (y["last"] >= x["last"]) & (y["priority"] > x["priority"])
+
+    def stands(here: Column, i: Column) -> Column:
+        near = F.flatten(F.slice(found, F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)))
+        return F.filter(here, lambda x: x["base"] | ~F.exists(near, lambda y: covers(x, y)))
+
+    return F.flatten(F.transform(found, stands))
+
+
+def scan_licenses(docs: DataFrame, around: int = 24) -> DataFrame:
     """doc_id, text -> doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     A rule sees up to ``around`` words on both sides of its keyword.
@@ -204,11 +246,9 @@ def scan_licenses(docs: DataFrame, around: int = 12) -> DataFrame:
     words = F.array_remove(F.split(lower_ascii(text), SEPARATORS), "")
     some = F.arrays_overlap(words, F.array(*map(F.lit, signature_rules())))
     split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.size(words).cast("long").alias("n_words"), F.when(some, words).alias("words"))
-    scanned = split.select("doc_id", "n_words", F.coalesce(_detections(F.col("words"), around), F.array().cast(f"array<struct<{DETECTION.replace(' ', ':').replace(',:', ',')},first:int,last:int>>")).alias("found"))
-    base = F.filter("found", lambda x: x["base"])
-    covers = lambda x, y: (y["first"] <= x["first"]) & (y["last"] >= x["last"]) & (y["priority"] > x["priority"])
-    standing = F.filter("found", lambda x: x["base"] | ~F.exists("found", lambda y: covers(x, y)))
-    scanned = scanned.select("doc_id", "n_words", base.alias("base"), standing.alias("standing"))
+    scanned = split.select("doc_id", "n_words", F.coalesce(_detections(F.col("words"), around), F.array().cast(f"array<array<struct<{DETECTION.replace(' ', ':').replace(',:', ',')},first:int,last:int>>>")).alias("found"))
+    base = F.filter(F.flatten("found"), lambda x: x["base"])
+    scanned = scanned.select("doc_id", "n_words", base.alias("base"), _standing(F.col("found"), around).alias("standing"))
     labels = lambda name: F.array_join(F.array_sort(F.array_distinct(F.col(name)["label"])), ",")
     return scanned.select(
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),

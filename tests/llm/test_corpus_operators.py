@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from leadscope.llm import exact_dedup, license_scan, ngram_join, packing, piece_encoding, quality_divergence, repeated_spans, token_counts, toxicity
+from leadscope.llm import common, exact_dedup, license_scan, ngram_join, packing, piece_encoding, quality_divergence, repeated_spans, token_counts, toxicity
 from leadscope.llm.common import tokenizer_path
 from leadscope.llm.merging import Neighbours, merge_all
 
@@ -229,6 +229,33 @@ def test_statements_without_the_word_license(spark):
     assert {r.doc_id: (r.labels, r.score > 0) for r in found} == {i: (label, label != "") for i, label in enumerate(expected.values())}
 
 
+def example(pattern):
+    """A text that a signature describes: the first of all alternatives, without what is optional."""
+    while (shorter := re.sub(r"\(\?:[^()]*\)\?|\(\?:([^()|]*)[^()]*\)[+*]?", lambda m: m[1] or "", pattern)) != pattern:
+        pattern = shorter
+    return re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r" ?\?|>", "", pattern.replace(".*", "somebody")))
+
+
+def test_each_signature_finds_its_text(spark):
+    texts = [(label, example(pattern)) for signatures, _, _ in license_scan.SIGNATURES for label, patterns in signatures.items() for pattern in patterns]
+    assert len(texts) >= 200
+    found = license_scan.scan_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string"))
+    scores = {r.doc_id: r for r in found.collect()}
+    assert not [text for i, (_, text) in enumerate(texts) if not scores[i].score]
+
+
+def test_licenses_in_long_texts(spark):
+    """Suppression looks at near detections alone, so time grows with the text."""
+    long_text = "the standard version of the package holiday. " + "mit license, " * 50_000 + "This software is provided by the copyright holders and contributors 'as is' and any express or implied warranties"
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, long_text)], "doc_id long, text string")).first()
+    assert (found.n_base, found.labels) == (50_000, "bsd,mit")
+
+
+def test_long_chunks_are_not_remembered():
+    memo = common.Memo(len)
+    assert [memo["a" * n] for n in (3, 5000)] == [3, 5000] and list(memo) == ["aaa"]
+
+
 def test_toxicity_is_learned(spark):
     """Insults are made up for the test, with endings that the training texts lack."""
     text = lambda toxic, ending: " ".join(rng.choice(VOCABULARY) if rng.random() > 0.1 or not toxic else f"grumblor{ending}" for _ in range(80))
