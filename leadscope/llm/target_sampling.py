@@ -6,17 +6,18 @@ documents do; a document's weight is the mean gain of its features.  Noise from
 a hash of the doc_id makes the highest scores a random draw in which likelier
 documents have better chances.
 
-Most features of a corpus are a few frequent ones.  For those, the CRC state of
-a word and the bucket of a pair are computed once and sent to all tasks; all
-others are hashed where they occur.  Which features count as frequent decides
-about speed alone.
+Most features of a corpus are a few frequent ones.  The CRC states of frequent
+words, and the buckets of all pairs of the most frequent ones, are computed once
+and sent to all tasks; everything else is hashed where it occurs.  Which words
+count as frequent decides about speed alone.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
+from collections.abc import Iterator
 from heapq import nlargest
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -24,84 +25,102 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadscope.llm.common import documents, lower_ascii, texts
+from leadscope.llm.common import documents, texts
 from leadscope.session import checkpoint_root
 
-#: Words of texts in lower case: ASCII letters and digits, and all characters beyond ASCII.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: UTF-8 bytes of words: letters and digits, ASCII ones in lower case, and all bytes beyond ASCII.  All others part words.
+WORD_BYTES = bytes(x if x > 127 or chr(x).isalnum() else 32 for x in bytes(range(256)).lower())
 
-#: Frequent features that are sent to all tasks, and the longest word among them: a few MB.
-MOST_FREQUENT, LONGEST = 50_000, 40
+#: Frequent words that are sent to all tasks, the longest of them in bytes, and how many have a bucket for each pair: about 10 MB in all.
+MOST_FREQUENT, LONGEST, PAIRED = 50_000, 40, 2_000
 
 
-class FrequentFeatures(Counter):
-    """Counts features in bounded memory, so that frequent ones are never lost (Misra and Gries, 1982)."""
+def words_of(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
+    return (text.as_py().translate(WORD_BYTES).split() for text in batch["text"].cast(pa.binary()))
 
-    def add(self, words: list[str]) -> None:
+
+class FrequentWords(Counter):
+    """Counts words in bounded memory, so that frequent ones are never lost (Misra and Gries, 1982)."""
+
+    def add(self, words: list[bytes]) -> None:
         self.update(words)
-        self.update(zip(words, words[1:]))
         if len(self) > 8 * MOST_FREQUENT:
             self.prune(2 * MOST_FREQUENT)
 
     def prune(self, most: int) -> None:
-        """Keep ``most`` features, less the count of the next one."""
+        """Keep ``most`` words, less the count of the next one."""
         if len(self) > most:
             kept = nlargest(most + 1, self.items(), key=lambda x: x[1])
             self.clear()
             self.update({key: n - kept[-1][1] for key, n in kept if n > kept[-1][1]})
 
 
-class WordStates(dict):
-    """The CRC state after each frequent word; others are computed when asked for."""
-
-    def __missing__(self, word: str) -> int:
-        return crc32(word.encode())
-
-
-class PairBuckets(dict):
-    """The bucket of each frequent pair; others are computed from the state of their first word."""
-
-    def __init__(self, pairs, states: WordStates, buckets: int):
-        self.states, self.buckets = states, buckets
-        super().__init__({pair: self[pair] for pair in pairs})
-
-    def __missing__(self, pair: tuple[str, str]) -> int:
-        return crc32(b" " + pair[1].encode(), self.states[pair[0]]) % self.buckets
-
-
-def features(text: str, pairs: PairBuckets) -> np.ndarray:
-    """The buckets of a text's words, then those of its pairs."""
-    words = WORD.findall(text)
-    single = np.fromiter(map(pairs.states.__getitem__, words), np.int64, len(words)) % pairs.buckets
-    return np.append(single, np.fromiter(map(pairs.__getitem__, zip(words, words[1:])), np.int64, max(len(words) - 1, 0)))
-
-
-def frequent_features(rows: DataFrame) -> list[tuple[str, ...]]:
-    """The most frequent words and pairs over all texts: at most ``MOST_FREQUENT``, without those with very long words."""
+def frequent_words(rows: DataFrame) -> list[bytes]:
+    """The most frequent words over all texts, without very long ones."""
 
     def counted(batches):
-        found = FrequentFeatures()
+        found = FrequentWords()
         for batch in batches:
-            for text in batch["text"]:
-                found.add(WORD.findall(text.as_py()))
+            for words in words_of(batch):
+                found.add(words)
         found.prune(MOST_FREQUENT)
-        split = [(key, n) if isinstance(key, tuple) else ((key, None), n) for key, n in found.items()]
-        split = [x for x in split if all(len(word or "") <= LONGEST for word in x[0])]
-        yield pa.RecordBatch.from_arrays([pa.array([x[0][0] for x in split], pa.string()), pa.array([x[0][1] for x in split], pa.string()), pa.array([x[1] for x in split], pa.int64())], ["word", "next", "n"])
+        short = [x for x in found.items() if len(x[0]) <= LONGEST]
+        yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in short], pa.binary()), pa.array([x[1] for x in short], pa.int64())], ["word", "n"])
+
+    counts = rows.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [bytes(r.word) for r in counts.orderBy(F.col("n").desc(), "word").limit(MOST_FREQUENT).collect()]
 
-    counts = rows.select("text").mapInArrow(counted, "word string, next string, n long").groupBy("word", "next").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.col("n").desc(), "word", "next").limit(MOST_FREQUENT).collect()
-    return [(r.word,) if r.next is None else (r.word, r.next) for r in top]
 
+class Features:
+    """Words and pairs of neighbouring words as numbers of buckets.
 
-def bucket_totals(rows: DataFrame, pairs, buckets: int) -> np.ndarray:
+    The CRC of a pair follows from the CRC state after its first word and the
+    CRC of the rest: each byte of the state changes the result in a way that
+    depends only on how many bytes follow (``moved``).
+    """
+
+    def __init__(self, frequent: list[bytes], buckets: int):
+        self.buckets = buckets
+        self.index = {word: i for i, word in enumerate(frequent)}
+        self.moved = np.array([[[crc32(bytes(size), byte << 8 * place) ^ crc32(bytes(size)) for byte in range(256)] for place in range(4)] for size in range(LONGEST + 2)], np.uint32)
+        # state after the word, and CRC and length of a space and the word; the last row stands for words that aren't frequent
+        self.states, self.spaced, self.sizes = np.array([*map(self.hashes, frequent), (0, 0, 0)], np.uint32).T.copy()
+        top = np.arange(min(PAIRED, len(frequent)))
+        self.pairs = np.array([self.continued(self.states[top], self.spaced[i], self.sizes[i]) % buckets for i in top], np.uint32).reshape(len(top), len(top)).astype(np.min_scalar_type(buckets))
+
+    @staticmethod
+    def hashes(word: bytes) -> tuple[int, int, int]:
+        return crc32(word), crc32(b" " + word), min(len(word), LONGEST + 1) + 1
+
+    def continued(self, states, rest, sizes) -> np.ndarray:
+        """CRCs of what led to ``states``, followed by as many bytes as ``sizes`` says, which have the CRC ``rest``."""
+        return rest ^ self.moved[sizes, 0, states & 255] ^ self.moved[sizes, 1, states >> 8 & 255] ^ self.moved[sizes, 2, states >> 16 & 255] ^ self.moved[sizes, 3, states >> 24]
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        """The buckets of a text's words, then those of its pairs."""
+        index = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        states, spaced, sizes = self.states[index], self.spaced[index], self.sizes[index]
+        for i in np.flatnonzero(index < 0).tolist():
+            states[i], spaced[i], sizes[i] = self.hashes(words[i])
+        top = (index >= 0) & (index < len(self.pairs))
+        known, short = top[1:] & top[:-1], sizes[1:] <= LONGEST + 1
+        pairs = np.zeros(len(known), np.int64)
+        pairs[known] = self.pairs[index[1:][known], index[:-1][known]]
+        rest = np.flatnonzero(~known & short)
+        pairs[rest] = self.continued(states[rest], spaced[rest + 1], sizes[rest + 1]) % self.buckets
+        for i in np.flatnonzero(~short).tolist():
+            pairs[i] = crc32(b" " + words[i + 1], int(states[i])) % self.buckets
+        return np.append(states % self.buckets, pairs)
+
+
+def bucket_totals(rows: DataFrame, features, buckets: int) -> np.ndarray:
     """How many features of all texts fall into each bucket."""
 
     def counted(batches):
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(features(text.as_py(), pairs.value), minlength=buckets)
+            for words in words_of(batch):
+                total += np.bincount(features.value(words), minlength=buckets)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
 
@@ -132,17 +151,13 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    rows = texts(docs).withColumn("text", lower_ascii(F.col("text")))
-    wanted = target.select(lower_ascii(F.coalesce("text", F.lit(""))).alias("text"))
-
-    frequent = frequent_features(rows)
-    states = WordStates({x[0]: crc32(x[0].encode()) for x in frequent if len(x) == 1})
-    pairs = spark.sparkContext.broadcast(PairBuckets([x for x in frequent if len(x) == 2], states, buckets))
-    gain = gains(bucket_totals(rows, pairs, buckets), bucket_totals(wanted, pairs, buckets))
+    rows = texts(docs)
+    features = spark.sparkContext.broadcast(Features(frequent_words(rows), buckets))
+    gain = gains(bucket_totals(rows, features, buckets), bucket_totals(target.select(F.coalesce("text", F.lit("")).alias("text")), features, buckets))
 
     def weighted(batches):
         for batch in batches:
-            found = [features(text.as_py(), pairs.value) for text in batch["text"]]
+            found = [features.value(words) for words in words_of(batch)]
             weights = [int(gain[x].sum()) // max(len(x), 1) for x in found]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(map(len, found), pa.int64()), pa.array(weights, pa.int64())], ["doc_id", "n_features", "weight"])
 
@@ -157,6 +172,7 @@ def _ranked(scored: DataFrame, percent: int) -> DataFrame:
     """Number the drawn rows in order.  Places within sorted partitions and the partitions' sizes give the numbers, so no task sees all rows."""
     row_bits = 33  # of monotonically_increasing_id; the partition's number is above them
     order = [F.col("long_enough").desc(), F.col("score").desc(), F.col("doc_id").asc_nulls_first()]
+    scored = scored.checkpoint()  # sorting reads its input twice
     placed = scored.orderBy(*order).withColumn("place", F.monotonically_increasing_id()).checkpoint()
     sizes = placed.groupBy(F.shiftright("place", row_bits).alias("part")).agg(F.count(F.lit(1)).alias("size"), F.count_if("long_enough").alias("drawable")).orderBy("part").collect()
     before = np.cumsum([0, *[r["size"] for r in sizes]])

@@ -52,13 +52,13 @@ def test_draw_equals_the_definition(spark, docs, monkeypatch, most_frequent):
     assert sorted(map(list, found.collect()), key=repr) == sorted(plain([(r.doc_id, r.text) for r in docs.collect()], target, 25, 20, 500), key=repr)
 
 
-def test_frequent_features_survive_pruning(monkeypatch):
+def test_frequent_words_survive_pruning(monkeypatch):
     monkeypatch.setattr(target_sampling, "MOST_FREQUENT", 10)
-    counts = target_sampling.FrequentFeatures()
+    counts = target_sampling.FrequentWords()
     for i in range(500):
-        counts.add(["often", f"once{i}", f"never{i}"])
+        counts.add([b"often", b"once%d" % i, b"never%d" % i])
     counts.prune(10)
-    assert counts["often"] > 300 and len(counts) <= 10
+    assert counts[b"often"] > 300 and len(counts) <= 10
 
 
 def test_empty_tables(spark, docs):
