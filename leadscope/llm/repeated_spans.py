@@ -14,7 +14,9 @@ first.  Level by level this finds the places in the suffix array where neighbour
 neighbours share 400 bytes or more.
 
 An anchor with contexts in very many texts would not fit into a task.  Its windows
-are counted one by one, by a 128-bit hash.
+are told apart by where the anchor stands in them: those of one half of the places
+share more text than the anchor, and only windows with the same text there stay
+together.  Halving goes on, down to whole windows, until each group is small.
 
 The same works on words instead of bytes: each word is then one letter, a 64-bit
 number, and a window is a run of words, however many bytes these have.
@@ -25,13 +27,14 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadscope.llm.common import Memo, documents, texts
+from leadscope.llm.common import Memo, documents, sent_if_few, texts
 from leadscope.llm.ngram_join import mixed
 from leadscope.session import checkpoint_root
 
@@ -72,10 +75,14 @@ def hashes(data: np.ndarray, size: int, seed: int = 0x9E3779B97F4A7C15) -> np.nd
             length *= 2
 
 
-def anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of a text: hash, and the first and last start of the windows that have it."""
+def anchor_size(window: int, by_word: bool) -> int:
+    return min(WORD_GRAM if by_word else GRAM, window)
+
+
+def anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of a text: hash, the first and last start of the windows that have it, and its own start."""
     found = []
-    gram = min(GRAM if data.dtype == np.uint8 else WORD_GRAM, window)
+    gram = anchor_size(window, data.dtype != np.uint8)
     width = window - gram + 1
     for start in range(0, len(data) - window + 1, STRETCH):
         part = data[start:start + STRETCH + window - 1]
@@ -87,8 +94,8 @@ def anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.n
         count = len(part) - window + 1
         at = (np.minimum(behind[:count], ahead[width - 1:width - 1 + count]) & low).astype(np.int64)
         first = np.flatnonzero(np.diff(at, prepend=-1))
-        found.append((grams[at[first]].view(np.int64), first + start, np.append(first[1:], count) - 1 + start))
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
+        found.append((grams[at[first]].view(np.int64), first + start, np.append(first[1:], count) - 1 + start, at[first] + start))
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 4
 
 
 def repeated_starts(stretches: list[np.ndarray], weights: np.ndarray, window: int) -> np.ndarray:
@@ -192,23 +199,33 @@ def text_key(text):
     return F.unhex(F.md5(text))
 
 
-def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, shard_bytes: int = 1 << 18, by_word: bool = False) -> DataFrame:
-    """doc_id, text -> key, n_removed, n_spans, kept, kept_text: one row per different text that loses bytes.
-
-    ``key`` is :func:`text_key` of the text, ``kept`` has the bytes that are
-    left, and ``kept_text`` is the same without characters cut in half.
-
-    Strings are judged on the input: all copies go, the first too.  They can
-    overlap, lie in one text, and start or end within a character.  Anchors in
-    more than ``most_texts`` different texts have their windows counted by hash.
-
-    With ``by_word``, ``window`` is a number of words.  White space between the
-    words makes no difference; that within a repeated run goes with it.
+def in_small_groups(groups: DataFrame, window: int, most: int, width: int) -> DataFrame:
+    """Split the stretches around an anchor until no group has more than ``most`` different ones.
 
-    Null texts, and texts shorter than ``window``, lose nothing.  Repeated
-    rows are copies of each other.  The doc_id may be null.
+    ``anchor`` names the group, ``place`` is where the anchor stands in the
+    stretch, and ``low`` and ``high`` say how many letters windows can have
+    before it.  A letter has ``width`` bytes.
     """
-    checkpoint_root(docs.sparkSession)
+    small = []
+    while True:
+        large = sent_if_few(groups.where("low < high").groupBy("anchor").agg(F.count_distinct("digest").alias("n")).where(F.col("n") > most).select("anchor"))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, small, groups)
+        small.append(groups.join(large, "anchor", "left_anti"))
+        middle = F.expr("int((low + high) div 2)")
+        halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
+        groups = (
+            groups.join(large, "anchor").withColumn("half", F.explode(halves)).where("half.low <= half.high")
+            .withColumns({"start": F.expr("greatest(0, place - half.high)"), "end": F.expr(f"least(int(octet_length(stretch) div {width}) - {window}, place - half.low)")}).where("start <= end")
+            .selectExpr(
+                f"xxhash64(anchor, half.low, substring(stretch, (place - half.low) * {width} + 1, ({window} - half.high + half.low) * {width})) AS anchor",
+                f"substring(stretch, start * {width} + 1, (end - start + {window}) * {width}) AS stretch",
+                "place - start AS place", "half.low AS low", "half.high AS high", "copies", "key", "first + start AS first")
+            .withColumn("digest", text_key("stretch")).checkpoint())
+
+
+def repeated_runs(docs: DataFrame, window: int, most_texts: int, shard_bytes: int, by_word: bool) -> DataFrame:
+    """doc_id, text -> key, spans: where each different text has letters to remove.  Spans can overlap."""
     rows = texts(docs).withColumns({"key": text_key("text"), "doc": F.coalesce("doc_id", F.lit(-(1 << 63)))})
     long_rows = rows.where(F.octet_length("text") >= window)
 
@@ -226,80 +243,98 @@ def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 20_000, sh
     seen = (
         long_rows.select("key", "doc", "text").mapInArrow(anchors_of, "key binary, doc long, anchor long, times long")
         .groupBy("anchor", "key").agg(F.sum("times").alias("times"), F.min("doc").alias("doc"), F.count(F.lit(1)).alias("copies")).checkpoint())
-    repeated = seen.groupBy("anchor").agg(F.sum("times").alias("places"), F.count(F.lit(1)).alias("texts")).where("places > 1")
-    wanted = (
-        seen.join(repeated.select("anchor", (F.col("texts") > most_texts).alias("frequent")), "anchor")
-        .groupBy("key", "doc", "copies").agg(F.collect_list(F.when(~F.col("frequent"), F.col("anchor"))).alias("rare"), F.collect_list(F.when(F.col("frequent"), F.col("anchor"))).alias("frequent")))
-    candidates = long_rows.select("key", "doc", "text").join(wanted, ["key", "doc"]).dropDuplicates(["key", "doc"]).checkpoint()
+    repeated = seen.groupBy("anchor").agg(F.sum("times").alias("places")).where("places > 1")
+    wanted = seen.join(repeated.select("anchor"), "anchor").groupBy("key", "doc", "copies").agg(F.collect_list("anchor").alias("wanted"))
+    candidates = long_rows.select("key", "doc", "text").join(wanted, ["key", "doc"]).dropDuplicates(["key", "doc"])
 
     def stretches_of(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                found, cut, starts = [], [], []
-                for text, rare in zip(part["text"], part["rare"]):
+                found, cut, starts, places = [], [], [], []
+                for text, wanted in zip(part["text"], part["wanted"]):
                     data = letters(text.as_py().encode(), by_word)
-                    values, first, last = anchors(data, window)
-                    here = np.flatnonzero(np.isin(values, rare.values.to_numpy()))
+                    values, first, last, place = anchors(data, window)
+                    here = np.flatnonzero(np.isin(values, wanted.values.to_numpy()))
                     found.append(values[here])
                     starts.append(first[here])
+                    places.append((place - first)[here])
                     cut += [data[a:b].tobytes() for a, b in zip(first[here].tolist(), (last[here] + window).tolist())]
                 owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(cut, pa.binary()), part["copies"].take(owner), part["key"].take(owner), pa.array(np.concatenate(starts))], ["anchor", "stretch", "copies", "key", "first"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found)), pa.array(cut, pa.binary()), pa.array(np.concatenate(places), pa.int32()), part["copies"].take(owner), part["key"].take(owner), pa.array(np.concatenate(starts))],
+                    ["anchor", "stretch", "place", "copies", "key", "first"])
 
-    stretches = candidates.where(F.size("rare") > 0).select("key", "text", "copies", "rare").mapInArrow(stretches_of, "anchor long, stretch binary, copies long, key binary, first long")
+    stretches = (
+        candidates.select("key", "text", "copies", "wanted").mapInArrow(stretches_of, "anchor long, stretch binary, place int, copies long, key binary, first long")
+        .withColumns({"low": F.lit(0), "high": F.lit(window - anchor_size(window, by_word)), "digest": text_key("stretch")}).checkpoint())
+    stretches = in_small_groups(stretches, window, most_texts, 8 if by_word else 1)
 
     def repeats_in(batches):
-        for _, found, weights in _in_shards(batches, shard_bytes):
+        for _, found, weights, digests in _in_shards(batches, shard_bytes):
             parts = [np.frombuffer(x, np.uint64 if by_word else np.uint8) for x in found]
             again = repeated_starts(parts, np.array(weights), window)
             ends = np.cumsum([len(x) + 1 for x in parts])
             starts = [np.flatnonzero(again[end - len(x) - 1:end]) for x, end in zip(parts, ends)]
             some = [i for i, x in enumerate(starts) if len(x)]
-            yield pa.RecordBatch.from_arrays([pa.array([found[i] for i in some], pa.binary()), pa.array([spans_of(starts[i], window) for i in some], SPANS)], ["stretch", "spans"])
+            yield pa.RecordBatch.from_arrays([pa.array([digests[i] for i in some], pa.binary()), pa.array([spans_of(starts[i], window) for i in some], SPANS)], ["digest", "spans"])
 
-    digest = F.unhex(F.md5("stretch"))
     repeats = (
-        stretches.groupBy("anchor", "stretch").agg(F.sum("copies").alias("copies"))
-        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeats_in, f"stretch binary, spans {SPANS_TYPE}")
-        .select(digest.alias("digest"), "spans"))
-    by_anchor = stretches.select("key", "first", digest.alias("digest")).join(repeats, "digest").select("key", F.explode("spans").alias("span"), "first").select(
-        "key", (F.col("first") + F.col("span.start")).alias("start"), (F.col("first") + F.col("span.end")).alias("end"))
+        stretches.groupBy("anchor", "stretch", "digest").agg(F.sum("copies").alias("copies")).select("anchor", "stretch", "copies", "digest")
+        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeats_in, f"digest binary, spans {SPANS_TYPE}"))
+    return (
+        stretches.select("key", "first", "digest").join(repeats, "digest").select("key", "first", F.explode("spans").alias("span"))
+        .groupBy("key").agg(F.collect_list(F.struct((F.col("first") + F.col("span.start")).alias("start"), (F.col("first") + F.col("span.end")).alias("end"))).alias("spans")))
+
+
+def without_runs(by_word: bool):
+    """A function of a text and its spans: what is left, and how much is gone; null where either is null."""
+
+    @F.arrow_udf("n_removed long, n_spans long, kept binary, kept_text string")
+    def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+        result = []
+        for text, found in zip(text, spans):
+            if not (text.is_valid and found.is_valid):
+                result.append(None)
+                continue
+            data, gone = text.as_py().encode(), []
+            for span in sorted(found.as_py(), key=lambda x: x["start"]):
+                if gone and span["start"] <= gone[-1][1]:
+                    gone[-1][1] = max(gone[-1][1], span["end"])
+                else:
+                    gone.append([span["start"], span["end"]])
+            if by_word:
+                words = [word.span() for word in WORD.finditer(data)]
+                gone = [(words[a][0], words[b - 1][1]) for a, b in gone]
+            kept = b"".join(data[a:b] for a, b in zip([0, *(b for _, b in gone)], [*(a for a, _ in gone), len(data)]))
+            result.append({"n_removed": len(data) - len(kept), "n_spans": len(gone), "kept": kept, "kept_text": kept.decode("utf-8", "ignore")})
+        return pa.array(result, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_text", pa.string())]))
+
+    return cut
+
+
+def cut_repeats(docs: DataFrame, window: int = 400, most_texts: int = 5_000, shard_bytes: int = 1 << 18, by_word: bool = False) -> DataFrame:
+    """doc_id, text, ... -> row, cut: each row of ``docs`` as it was, and what is left of its text.
+
+    ``cut`` has n_removed, n_spans (how many bytes and runs are gone), kept (the
+    bytes that are left) and kept_text (the same without characters cut in
+    half).  It is null where a text loses nothing.
 
-    def windows_of(batches):
-        for batch in batches:
-            for key, text, copies, frequent in zip(batch["key"], batch["text"], batch["copies"], batch["frequent"]):
-                data = letters(text.as_py().encode(), by_word)
-                found, first, last = anchors(data, window)
-                here = np.isin(found, frequent.values.to_numpy())
-                starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(first[here], last[here])])
-                both = [hashes(data, window, seed)[starts].view(np.int64) for seed in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)]
-                yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1]), pa.array(np.repeat(copies.as_py(), len(starts))), pa.array([key.as_py()] * len(starts), pa.binary()), pa.array(starts)], ["a", "b", "copies", "key", "start"])
-
-    windows = candidates.where(F.size("frequent") > 0).select("key", "text", "copies", "frequent").mapInArrow(windows_of, "a long, b long, copies long, key binary, start long")
-    by_hash = windows.join(windows.groupBy("a", "b").agg(F.sum("copies").alias("n")).where("n > 1").select("a", "b"), ["a", "b"]).select("key", "start", (F.col("start") + window).alias("end"))
-
-    def cut(batches):
-        for batch in batches:
-            removed, spans, kept = [], [], []
-            for text, found in zip(batch["text"], batch["spans"]):
-                data, gone = text.as_py().encode(), []
-                for span in sorted(found.as_py(), key=lambda x: x["start"]):
-                    if gone and span["start"] <= gone[-1][1]:
-                        gone[-1][1] = max(gone[-1][1], span["end"])
-                    else:
-                        gone.append([span["start"], span["end"]])
-                if by_word:
-                    words = [word.span() for word in WORD.finditer(data)]
-                    gone = [(words[a][0], words[b - 1][1]) for a, b in gone]
-                kept.append(b"".join(data[a:b] for a, b in zip([0, *(b for _, b in gone)], [*(a for a, _ in gone), len(data)])))
-                removed.append(len(data) - len(kept[-1]))
-                spans.append(len(gone))
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary()), pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string())], ["key", "n_removed", "n_spans", "kept", "kept_text"])
+    Strings are judged on the input: all copies go, the first too.  They can
+    overlap, lie in one text, and start or end within a character.  No task
+    compares more than about ``most_texts`` different stretches around one anchor.
 
-    return (
-        candidates.select("key", "text").join(by_anchor.unionByName(by_hash).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "key")
-        .mapInArrow(cut, "key binary, n_removed long, n_spans long, kept binary, kept_text string"))
+    With ``by_word``, ``window`` is a number of words.  White space between the
+    words makes no difference; that within a repeated run goes with it.
+
+    Null texts, and texts shorter than ``window``, lose nothing.  Repeated
+    rows are copies of each other.  The doc_id may be null.
+    """
+    checkpoint_root(docs.sparkSession)
+    runs = repeated_runs(docs, window, most_texts, shard_bytes, by_word)
+    rows = docs.select(F.struct("*").alias("row"))
+    found = rows.join(runs, text_key(F.coalesce("row.text", F.lit(""))) == runs["key"], "left")
+    return found.select("row", without_runs(by_word)(F.when(F.col("spans").isNotNull(), F.col("row.text")), "spans").alias("cut"))
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -307,9 +342,9 @@ SPANS_TYPE = "array<struct<start:bigint,end:bigint>>"
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document is left without repeated strings of 400 bytes."""
-    docs = documents(spark, folder)
-    changed = cut_repeats(docs).drop("kept_text")
-    rows = texts(docs).select("doc_id", text_key("text").alias("key"), F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256"))
-    changed = changed.select("key", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
-    return rows.join(changed, "key", "left").select("doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"))
+    """What is left of each document without repeated strings of 400 bytes."""
+    text = F.coalesce("row.text", F.lit(""))
+    return cut_repeats(documents(spark, folder)).select(
+        F.col("row.doc_id").cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
+        F.coalesce("cut.n_removed", F.lit(0)).alias("n_removed"), F.coalesce("cut.n_spans", F.lit(0)).alias("n_spans"),
+        F.sha2(F.coalesce("cut.kept", text.cast("binary")), 256).alias("kept_sha256"), F.coalesce("cut.kept_text", text).alias("kept_text"))

@@ -128,10 +128,15 @@ def test_exact_duplicates(docs, content_hash):
     assert rows_of(found) == sorted([(i, keep[lower(t)], len(groups[lower(t)]), i == keep[lower(t)], sha256(lower(t))) for i, t in texts_of(docs)], key=repr)
 
 
-@pytest.mark.parametrize("most_texts", [20_000, 0])
+def cut_texts(found):
+    """What is left of each different text that loses something, by its digest."""
+    return {hashlib.md5((r.row.text or "").encode()).digest(): r.cut for r in found.collect() if r.cut}
+
+
+@pytest.mark.parametrize("most_texts", [20_000, 2, 0])
 def test_repeated_bytes(docs, most_texts):
-    """With 0, every window is counted by hash, as for very frequent anchors."""
-    changed = {bytes(r.key): r for r in repeated_spans.cut_repeats(docs, 400, most_texts).collect()}
+    """With 0 and 2, groups around an anchor are split as very large ones are: down to single windows, or part of the way."""
+    changed = cut_texts(repeated_spans.cut_repeats(docs, 400, most_texts))
     texts = [t.encode() for _, t in texts_of(docs)]
     times = collections.Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
     lost = 0
@@ -149,7 +154,7 @@ def test_repeated_bytes(docs, most_texts):
 
 @pytest.mark.parametrize("most_texts", [20_000, 0])
 def test_repeated_words(docs, most_texts):
-    changed = {bytes(r.key): r for r in repeated_spans.cut_repeats(docs, 51, most_texts, by_word=True).collect()}
+    changed = cut_texts(repeated_spans.cut_repeats(docs, 51, most_texts, by_word=True))
     texts = [(t, list(re.finditer(r"[^\x20\x09-\x0D\u3000-\u9FFF]+|[\u3000-\u9FFF]", t))) for _, t in texts_of(docs)]
     runs = lambda words: [tuple(w[0] for w in words[i:i + 51]) for i in range(len(words) - 50)]
     times = collections.Counter(run for _, words in texts for run in runs(words))
