@@ -9,7 +9,7 @@ from leadscope.llm.common import documents, lower_ascii, tokenizer_path
 from leadscope.llm.exact_dedup import exact_duplicates
 from leadscope.llm.ngram_join import similar_documents
 from leadscope.llm.packing import pack_documents
-from leadscope.llm.repeated_spans import cut_repeats, text_key
+from leadscope.llm.repeated_spans import cut_repeats
 from leadscope.llm.toxicity import train_toxicity, without_toxic
 from leadscope.session import work_dir
 
@@ -38,12 +38,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of over 50 words that occur more than once, and with n_chars to match."""
-    changed = cut_repeats(docs, window=51, by_word=True).select(F.col("key").alias("changed_key"), F.col("kept_text").alias("changed_text"))
-    joined = docs.join(changed, text_key(docs["text"]) == changed["changed_key"], "left")
-    new = {"text": F.coalesce(changed["changed_text"], docs["text"])}
+    found, row = cut_repeats(docs, window=51, by_word=True), F.col("row")
+    new = {"text": F.coalesce("cut.kept_text", row["text"])}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(changed["changed_key"].isNull(), docs["n_chars"]).otherwise(F.char_length(changed["changed_text"])).cast(docs.schema["n_chars"].dataType)
-    return joined.select(*[new.get(name, docs[name]).alias(name) for name in docs.columns])
+        new["n_chars"] = F.when(F.col("cut").isNull(), row["n_chars"]).otherwise(F.char_length("cut.kept_text")).cast(docs.schema["n_chars"].dataType)
+    return found.select(*[new.get(name, row[name]).alias(name) for name in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
