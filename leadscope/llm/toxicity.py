@@ -97,12 +97,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, mo
     vocabulary if at least three of the texts have it and its share differs
     between the two kinds by ``least_difference`` standard errors; of more than
     ``most_features``, those that differ most.  Labels and texts that are null are
-    not used.  Without examples of both kinds, every text has severity 0.
+    not used, and of rows with the same id only the first text in order is.  Without examples of both kinds, every text has severity 0.
     """
     labelled = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     first, second = (labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows // 2) for toxic in (0, 1))
     ids = first.unionByName(second)
-    sample = texts(docs.where("text is not null")).where(F.octet_length("text") <= most_bytes).join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").select("text", "toxic").collect()
+    sample = texts(docs.where("text is not null")).where(F.octet_length("text") <= most_bytes).join(F.broadcast(ids), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id").collect()
     toxic = np.array([row.toxic for row in sample], np.int64)
     if not 0 < toxic.sum() < len(toxic):
         return OrdinalModel({}, np.array([50.0]))
