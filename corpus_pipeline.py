@@ -15,7 +15,11 @@ from leadscope.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model fitted on the labels does not find toxic.  Null texts stay."""
+    """Documents that a model fitted on the labels does not find toxic.
+
+    Null and empty texts stay, as do rows without doc_id if their text isn't
+    toxic.  Repeated rows are judged alike.  Without labels of both kinds all stay.
+    """
     return without_toxic(docs, train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
@@ -31,13 +35,21 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document (the smallest doc_id) of each class of similar ones.  Rows without doc_id stay."""
+    """One document (the smallest doc_id) of each class of similar ones.
+
+    Texts that are null or have no words are similar to nothing and stay, as do
+    rows without doc_id.  Repeated rows share their doc_id and stay or go together.
+    """
     dropped = similar_documents(docs).where("doc_id != class_id").select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages of over 50 words that occur more than once, and with n_chars to match."""
+    """All documents, without the passages of over 50 words that occur more than once, and with n_chars to match.
+
+    Every row stays, even if nothing is left of its text.  Null texts stay null;
+    repeated rows are copies of each other, so both lose their text from 51 words on.
+    """
     found, row = cut_repeats(docs, window=51, by_word=True), F.col("row")
     new = {"text": F.coalesce("cut.kept_text", row["text"])}
     if "n_chars" in docs.columns:
@@ -46,7 +58,11 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents and their places in sequences of 2,048 tokens."""
+    """The pieces of all documents and their places in sequences of 2,048 tokens.
+
+    A null text counts as empty, which is a piece of one token.  Repeated rows
+    and rows without doc_id are packed like any other.
+    """
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
