@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.rules import ModelRule
 from .schemas import BRAND_SETTINGS, CRM_EVENTS, LEAD_PROFILES
@@ -48,6 +49,14 @@ def brand_specs(settings: DataFrame) -> list[BrandSpec]:
     return sorted((BrandSpec(**r.asDict()) for r in rows), key=lambda b: b.brand)
 
 
+def brand_columns(settings: DataFrame, *names: str) -> DataFrame:
+    """dataset and some settings of every brand, from the size-checked table, marked for broadcast joins."""
+    names = ("dataset", *names)
+    rows = [tuple(getattr(s, name) for name in names) for s in brand_specs(settings)]
+    schema = StructType([BRAND_SETTINGS[name] for name in names])
+    return F.broadcast(settings.sparkSession.createDataFrame(rows, schema))
+
+
 def broadcast_brands(settings: DataFrame) -> DataFrame:
     """Settings rows of brands that run broadcasts (broadcast_event not null)."""
     return settings.where(F.col("broadcast_event").isNotNull())

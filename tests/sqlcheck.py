@@ -28,6 +28,7 @@ def _value(x):
     if isinstance(x, dt.date):
         return str(dt.datetime(x.year, x.month, x.day))
     if isinstance(x, float):
+        x = round(x, 6)  # sums of fractions depend on their order in the last digits
         return str(int(x)) if x.is_integer() else f"{x:.6f}"
     if hasattr(x, "item"):
         return _value(x.item())
