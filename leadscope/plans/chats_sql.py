@@ -30,3 +30,14 @@ counts as (
   where coalesce({_business_minutes('a', 'b')}, 0) <= 600 group by all)
 select f.dataset, f.internal_customer_id, timezone(f.zone, f.t_any) as primera_respuesta, coalesce(n, 0) as respuestas_posteriores
 from firsts f left join counts using (dataset, internal_customer_id)"""
+
+#: A minute counts once its end is reached, so the 240th end of an open minute after the start is when the alert is due.
+LATE_REPLY_ALERTS_SQL = f"""
+with waits as materialized (
+  select w.*, s.broadcast_zone as zone, timezone(s.broadcast_zone, espera_desde) as a, coalesce(respondido, (select max(timestamp) from crm_events)) as until
+  from ({CHAT_WAITS_SQL}) w join brand_settings s using (dataset)),
+late as materialized (select * from waits where {_business_minutes('a', 'timezone(zone, until)')} >= 240)
+select dataset, internal_customer_id, espera_desde, timezone(zone, list_filter(
+  generate_series(date_trunc('minute', a) + interval 1 minute, date_trunc('minute', a) + interval 5 day, interval 1 minute),
+  lambda m: isodow(m) <= 5 and m::time > TIME '08:00' and m::time <= TIME '18:00')[240]) as alerta, respondido
+from late"""

@@ -68,3 +68,11 @@ def stream_location(path: str) -> tuple[str, str | None]:
     if "://" not in path and os.path.isfile(path):
         return os.path.dirname(path), os.path.basename(path)
     return path, None
+
+
+def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """CRM events as a stream, in the order in which their files arrived."""
+    pin_settings(spark)
+    folder, file_name = stream_location(path)
+    options = {"pathGlobFilter": file_name, "maxFilesPerTrigger": max_files_per_trigger, "recursiveFileLookup": None if file_name else True}
+    return spark.readStream.schema(SCHEMAS["crm_events"]).options(**{k: v for k, v in options.items() if v is not None}).parquet(folder)
