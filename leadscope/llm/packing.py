@@ -9,6 +9,8 @@ the fullest closes.  A task wastes at most what its last few sequences lack.
 from __future__ import annotations
 
 import json
+import re
+import struct
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
@@ -20,11 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from leadscope.llm.common import Memo, documents, shipped, texts, tokenizer_path
+from leadscope.llm.common import WHITE_SPACE, Memo, documents, shipped, texts, tokenizer_path
 from leadscope.llm.token_counts import CHUNKS, check_tokenizer
 
 SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
+#: Like ``CHUNKS``, but words are parted from the punctuation after them, so that "word", "word," and "word." are one to remember.
+WORDS = re.compile(rf"[{WHITE_SPACE}]*[A-Za-z]++(?=[,.;:!?])|{CHUNKS.pattern}")
+
 
 class BestFit:
     """Open sequences by their free space.  Bit f of ``free`` is set while one with f free places is open."""
@@ -62,12 +67,19 @@ class TokenBytes:
     """Token ids as little-endian unsigned 32-bit numbers.  Texts are tokenized in chunks that no token reaches across, each once."""
 
     def __init__(self, tokenizer: bytes):
-        check_tokenizer(json.loads(tokenizer))
+        spec = json.loads(tokenizer)
+        check_tokenizer(spec)
+        parted = any(re.search("[A-Za-z][,.;:!?]", token["content"]) for token in spec["added_tokens"])  # a special string must stay whole
+        self.split = (CHUNKS if parted else WORDS).findall
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
-        self.chunks = Memo(lambda chunk: np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes(), 600_000)
+        self.chunks = Memo(self.encode, 600_000)
+
+    def encode(self, chunk: str) -> bytes:
+        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str) -> bytes:
-        return b"".join(map(self.chunks.__getitem__, CHUNKS.findall(text)))
+        return b"".join(map(self.chunks.__getitem__, self.split(text)))
 
 
 @lru_cache(maxsize=2)
