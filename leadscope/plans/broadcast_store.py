@@ -77,31 +77,39 @@ class BroadcastLeadStore:
         stored = read_or_empty(self.spark, self.profiles_path, _PROFILES_STORED).where(places)
         return stored.join(touched, KEYS, "left_semi").select(*LEAD_PROFILES.fieldNames())
 
-    def _append_events(self, events: DataFrame) -> None:
+    def _append_events(self, events: DataFrame, customers: DataFrame) -> None:
         batch = customer_bucket(events.select(*CRM_EVENTS.fieldNames()).dropDuplicates(["event_id"]), self.buckets)
-        append_new(batch, self.events_path, ["event_id"], ["dataset", "bucket"], _EVENTS_STORED)
+        append_new(batch, self.events_path, ["event_id"], ["dataset", "bucket"], _EVENTS_STORED, customers)
 
-    def _append_profiles(self, profiles: DataFrame) -> None:
+    def _append_profiles(self, profiles: DataFrame, customers: DataFrame) -> None:
         cols = LEAD_PROFILES.fieldNames()
         batch = customer_bucket(profiles.select(*cols).withColumn("_row", _row_id(cols)).dropDuplicates(["_row"]),
                                 self.buckets)
-        stored = read_or_empty(self.spark, self.profiles_path, _PROFILES_STORED).where(partition_filter(customer_bucket(profiles, self.buckets)))
+        stored = read_or_empty(self.spark, self.profiles_path, _PROFILES_STORED).where(partition_filter(customers))
         known = stored.select("dataset", "bucket", _row_id(cols).alias("_row"))
         new = batch.join(known, ["dataset", "bucket", "_row"], "left_anti").drop("_row")
         rebalanced(new, ["dataset", "bucket"]).write.mode("append").partitionBy("dataset", "bucket") \
             .parquet(self.profiles_path)
 
+    def _touched(self, **given: DataFrame | None) -> DataFrame:
+        """The customers of the new rows with their bucket, and which of the given tables have rows of theirs.
+
+        They tell which stored partitions matter, so the new rows needn't be read again for that.
+        """
+        keys = [rows.select(*KEYS, *[F.lit(name == table).alias(name) for name in given]) for table, rows in given.items() if rows is not None]
+        customers = reduce(DataFrame.unionByName, keys).groupBy(*KEYS).agg(*[F.bool_or(name).alias(name) for name in given])
+        return customer_bucket(customers, self.buckets).checkpoint()
+
     def apply(self, events: DataFrame | None = None, profiles: DataFrame | None = None) -> DataFrame:
         """Merge new rows; returns the stored lead table."""
+        if events is None and profiles is None:
+            return self.read()
+        touched = self._touched(events=events, profiles=profiles)
         if events is not None:
-            self._append_events(events)
+            self._append_events(events, touched.where("events"))
         if profiles is not None:
-            self._append_profiles(profiles)
-        given = [rows.select(*KEYS) for rows in (events, profiles) if rows is not None]
-        if not given:
-            return self.read()
-        touched = reduce(DataFrame.unionByName, given).distinct().checkpoint()
-        places = partition_filter(customer_bucket(touched, self.buckets))
+            self._append_profiles(profiles, touched.where("profiles"))
+        places = partition_filter(touched)
         fresh = bc.broadcast_leads(self._events(touched, places), self._profiles(touched, places), self.settings,
                                    self.since, self.excluded, self.calendar)
         columns = _LEADS_STORED.fieldNames()

@@ -10,6 +10,7 @@ from leadscope.plans.broadcast_store import BroadcastLeadStore
 from leadscope.sources import ingest, tables
 from leadscope.streaming import broadcast_stream, deliveries_stream
 
+from reads import counted
 from sqlcheck import rows
 
 
@@ -66,6 +67,21 @@ def test_broadcast_lead_merges_equal_one_run(spark, small, scratch):
     assert _rows_written(spark, store.leads.path) == written
 
 
+def test_merge_reads_new_rows_twice(spark, small, scratch):
+    """Once to find their customers, once to store them; also where keys and texts are missing and rows come twice."""
+    customer = lambda name: F.when(F.xxhash64(name) % 9 != 0, F.col("internal_customer_id")).alias("internal_customer_id")
+    events = tables.crm_events(spark, small).where("dataset in ('lot_aurora', 'lot_boreal')")
+    events = events.unionByName(events.limit(50)).withColumns({"internal_customer_id": customer("event_id"), "data": F.expr("if(xxhash64(event_id) % 7 = 0, null, data)")})
+    prof = tables.lead_profiles(spark, small)
+    prof = prof.unionByName(prof.limit(50)).withColumn("internal_customer_id", customer("internal_customer_id"))
+    settings = tables.brand_settings(spark, small)
+    (new_events, events_read), (new_profiles, profiles_read) = counted(events), counted(prof)
+    got = BroadcastLeadStore(spark, scratch, settings).apply(new_events, new_profiles)
+    assert (events_read(), profiles_read()) == (2, 2)
+    _same(got, broadcast.broadcast_leads(events, prof, settings))
+    assert got.count() > 0
+
+
 def test_loaders_are_idempotent(spark, small, scratch):
     src = tables.table_path(small, "mail_deliveries")
     table = os.path.join(scratch, "deliveries")
