@@ -16,6 +16,7 @@ import os
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -67,8 +68,10 @@ class BroadcastLeadStore:
         """The stored lead table."""
         return self.leads.read().select(*LEADS_SCHEMA.fieldNames())
 
-    def _events(self, touched: DataFrame, places: Column) -> DataFrame:
-        stored = read_or_empty(self.spark, self.events_path, _EVENTS_STORED).where(places)
+    def _events(self, touched: DataFrame, places: Column, config: bc.BroadcastConfig) -> DataFrame:
+        """Stored broadcasts and replies of the touched customers."""
+        needed = F.col("name").isin(*config.event_names, bc.REPLY_EVENT) & (F.col("timestamp") >= bc.since_instant(self.since))
+        stored = read_or_empty(self.spark, self.events_path, _EVENTS_STORED).where(places & needed)
         return stored.join(touched, KEYS, "left_semi").select(*CRM_EVENTS.fieldNames())
 
     def _profiles(self, touched: DataFrame, places: Column) -> DataFrame:
@@ -102,20 +105,33 @@ class BroadcastLeadStore:
 
     def apply(self, events: DataFrame | None = None, profiles: DataFrame | None = None) -> DataFrame:
         """Merge new rows; returns the stored lead table."""
+        self.merge(events, profiles)
+        return self.read()
+
+    def merge(self, events: DataFrame | None = None, profiles: DataFrame | None = None) -> None:
+        """Merge new rows.
+
+        The leads are computed in several passes over the touched customers'
+        events.  These are kept on the executors' disks meanwhile, so that each
+        merge reads the stored history once.
+        """
         if events is None and profiles is None:
-            return self.read()
+            return
         touched = self._touched(events=events, profiles=profiles)
         if events is not None:
             self._append_events(events, touched.where("events"))
         if profiles is not None:
             self._append_profiles(profiles, touched.where("profiles"))
         places = partition_filter(touched)
-        fresh = bc.broadcast_leads(self._events(touched, places), self._profiles(touched, places), self.settings,
-                                   self.since, self.excluded, self.calendar)
-        columns = _LEADS_STORED.fieldNames()
-        changed = customer_bucket(fresh, self.buckets).select(*columns).subtract(self.leads.read(places).select(*columns))
-        self.leads.append(changed)
-        return self.read()
+        config = bc.BroadcastConfig(self.settings)
+        history = self._events(touched, places, config).persist(StorageLevel.DISK_ONLY)
+        try:
+            fresh = bc.broadcast_leads(history, self._profiles(touched, places), config, self.since, self.excluded, self.calendar)
+            columns = _LEADS_STORED.fieldNames()
+            changed = customer_bucket(fresh, self.buckets).select(*columns).subtract(self.leads.read(places).select(*columns))
+            self.leads.append(changed)
+        finally:
+            history.unpersist()
 
 
 # ---------------------------------------------------------------------------

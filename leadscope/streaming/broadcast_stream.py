@@ -35,7 +35,7 @@ def start_broadcast_leads_stream(spark: SparkSession, events_source: str, store:
     stream = reader.parquet(folder)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        store.apply(events=batch)
+        store.merge(events=batch)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

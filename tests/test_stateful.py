@@ -82,6 +82,17 @@ def test_merge_reads_new_rows_twice(spark, small, scratch):
     assert got.count() > 0
 
 
+def test_merge_reads_stored_events_once(spark, small, scratch, monkeypatch):
+    """The events that leads are computed from are kept during the merge, and only then."""
+    compute, given = broadcast.broadcast_leads, []
+    monkeypatch.setattr(broadcast, "broadcast_leads", lambda events, *rest: given.append((events, events.storageLevel)) or compute(events, *rest))
+    store = BroadcastLeadStore(spark, scratch, tables.brand_settings(spark, small), static_profiles=tables.lead_profiles(spark, small))
+    store.merge(events=tables.crm_events(spark, small).where("dataset = 'lot_aurora'"))
+    ((events, during),) = given
+    assert during.useDisk and not during.useMemory and not events.storageLevel.useDisk
+    assert store.read().count() > 0
+
+
 def test_loaders_are_idempotent(spark, small, scratch):
     src = tables.table_path(small, "mail_deliveries")
     table = os.path.join(scratch, "deliveries")
