late_reply_alerts: read new events twice for each micro-batch, not four times

Symptom: Each micro-batch of events was read four times, with the JSON payloads that alerts never use.
Evidence: Besides storing the messages, one pass each looked for the stored partitions to compare with, the customers who wrote, and the latest time.
Fix: One aggregation finds customers and latest time, and its customers tell the partitions; the stream passes on only the columns that alerts need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1144 -> 868 s, shuffle 1.91 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.03 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3589 -> 2164 s, shuffle 11.42 -> 10.50 GB, spill 0.30 -> 0.46 GB, read 18.60 -> 6.12 GB, longest task 60 -> 38 s, peak JVM execution memory of a task 2049 -> 1780 MB; with hot keys, at 1 GB of input CPU 1177 -> 850 s, shuffle 1.82 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 0.99 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -66,10 +66,17 @@ class ReplyAlerts:
         return found.where(F.col("respondido").isNotNull() | (F.col("alerta") <= F.lit(self.latest())))
 
     def apply(self, events: DataFrame) -> None:
-        """Take in new events; the same ones may come again."""
-        chats = customer_bucket(events.where(F.col("name").isin(MESSAGE_EVENT, bc.REPLY_EVENT))).select(*MESSAGES.fieldNames())
-        append_new(chats.dropDuplicates(["event_id"]), self.messages_path, ["event_id"], PLACE, MESSAGES)
-        touched = chats.select(*KEYS, "bucket").distinct().checkpoint()
+        """Take in new events; the same ones may come again.
+
+        They are read twice: for their customers and latest time, and for the messages to store.
+        """
+        is_chat = F.coalesce(F.col("name").isin(MESSAGE_EVENT, bc.REPLY_EVENT), F.lit(False))
+        # All other events count only with their time, so they share one group.
+        customer = [F.when(is_chat, F.col(name)).alias(name) for name in (*KEYS, "bucket")]
+        seen = customer_bucket(events).groupBy(*customer, is_chat.alias("chat")).agg(F.max("timestamp").alias("latest")).checkpoint()
+        touched = seen.where("chat").select(*KEYS, "bucket")
+        chats = customer_bucket(events.where(is_chat)).select(*MESSAGES.fieldNames())
+        append_new(chats.dropDuplicates(["event_id"]), self.messages_path, ["event_id"], PLACE, MESSAGES, touched)
         if not touched.isEmpty():
             places = partition_filter(touched)
             messages = read_or_empty(self.spark, self.messages_path, MESSAGES).where(places).join(touched, [*KEYS, "bucket"], "left_semi")
@@ -79,7 +86,7 @@ class ReplyAlerts:
             known = self.waits.read(places).select(*KEYS, F.col("esperas").alias("_known"))
             now = touched.join(waits, KEYS, "left").join(known, KEYS, "left").withColumn("esperas", F.coalesce("esperas", none))
             self.waits.append(now.where(F.col("esperas") != F.coalesce("_known", none)))
-        latest, before = events.agg(F.max("timestamp")).first()[0], self.latest()
+        latest, before = seen.agg(F.max("latest")).first()[0], self.latest()
         if latest is not None and (before is None or latest > before):
             self.spark.createDataFrame([(latest,)], LATEST).coalesce(1).write.mode("append").parquet(self.latest_path)
 
@@ -87,7 +94,8 @@ class ReplyAlerts:
 def start_reply_alerts(events: DataFrame, alerts: ReplyAlerts, checkpoint: str, available_now: bool = True):
     """Start the stream, over what is there now or for good; returns the StreamingQuery."""
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return events.writeStream.foreachBatch(lambda batch, _: alerts.apply(batch)).option("checkpointLocation", checkpoint).trigger(**trigger).queryName("reply_alerts").start()
+    needed = events.select("event_id", *KEYS, "timestamp", "name")  # a micro-batch is always read with all its columns
+    return needed.writeStream.foreachBatch(lambda batch, _: alerts.apply(batch)).option("checkpointLocation", checkpoint).trigger(**trigger).queryName("reply_alerts").start()
 
 
 def late_reply_alerts_job(spark: SparkSession, base: str, root: str | None = None, minutes: int = DEFAULT_MINUTES) -> DataFrame:

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadscope.plans import chats_sql
 from leadscope.sources import tables
-from leadscope.streaming.reply_alerts import ReplyAlerts, late_reply_alerts_job, start_reply_alerts
+from leadscope.streaming.reply_alerts import ReplyAlerts, late_reply_alerts_job, long_waits, start_reply_alerts
 
-from sqlcheck import assert_same
+from reads import counted
+from sqlcheck import assert_same, rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -47,3 +49,19 @@ def test_alert_comes_while_waiting_and_goes_with_a_late_answer(spark, small, scr
     assert alert.alerta.astimezone(dt.timezone.utc) == local("2026-01-12 11:00:00") and alert.respondido is None
     send(event(4, local("2026-01-12 10:30:00"), "chat_outbound_message_sent"))
     assert alerts.read().count() == 0
+
+
+def test_new_events_are_read_twice(spark, small, scratch):
+    """Also where customers, names or times are missing and events come twice; nothing to alert about without messages."""
+    events, settings = tables.crm_events(spark, small).where("dataset in ('lot_aurora', 'lot_boreal')"), tables.brand_settings(spark, small)
+    without = lambda name, n: F.when(F.xxhash64("event_id", F.lit(name)) % n != 0, F.col(name)).alias(name)
+    events = events.select("event_id", "dataset", without("internal_customer_id", 9), without("timestamp", 50), without("name", 7), "data")
+    new, times_read = counted(events.unionByName(events.where("xxhash64(event_id) % 5 = 0")))
+    alerts = ReplyAlerts(spark, scratch, settings)
+    alerts.apply(events.where("name = 'page_viewed'").limit(0))
+    assert alerts.read().count() == 0
+    alerts.apply(new)
+    assert times_read() == 2
+    latest = events.agg(F.max("timestamp")).first()[0]
+    expected = long_waits(events, settings).where(F.col("internal_customer_id").isNotNull() & (F.col("respondido").isNotNull() | (F.col("alerta") <= F.lit(latest))))
+    assert rows(alerts.read().toPandas()) == rows(expected.toPandas()) != []
